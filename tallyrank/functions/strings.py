@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 # Characters U+0000 to U+0020: the set stripped from both ends of a token.
 CONTROL_AND_SPACE = "".join(chr(code) for code in range(0x21))
 
-_EMPTY_STRING_ARRAY = F.array().cast("array<string>")
+def empty_string_array() -> Column:
+    """An empty ``array<string>`` literal."""
+    return F.array().cast("array<string>")
 
 
 def split_dropping_trailing(col: Column, delimiter: str) -> Column:
@@ -31,7 +33,7 @@ def split_dropping_trailing(col: Column, delimiter: str) -> Column:
     stripped = F.rtrim(col, F.lit(delimiter))
     return (
         F.when(col == "", F.array(F.lit("")))
-        .when(stripped == "", _EMPTY_STRING_ARRAY)
+        .when(stripped == "", empty_string_array())
         .otherwise(F.split(stripped, re.escape(delimiter), -1))
     )
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from .strings import split_dropping_trailing
+from .strings import empty_string_array, split_dropping_trailing
 
 
 def decode_field(col: Column) -> Column:
@@ -33,7 +33,7 @@ def photo_tags(user_tags: Column, machine_tags: Column) -> Column:
 def machine_tag_list(machine_tags: Column) -> Column:
     """Array of a photo's decoded machine tags; empty field gives no tags."""
     decoded = decode_field(machine_tags)
-    return F.when(decoded == "", F.array().cast("array<string>")).otherwise(
+    return F.when(decoded == "", empty_string_array()).otherwise(
         split_dropping_trailing(decoded, ",")
     )
 

@@ -15,7 +15,11 @@ from pyspark.sql import functions as F
 from ..functions.tags import machine_tag_list, photo_tags, tag_namespace
 from .ranking import rank_within, top_k_overall
 
-TAG_ORDER = [F.desc("n"), F.asc("tag")]
+
+
+def tag_order() -> list:
+    """Count descending, then tag in byte order: a total order within a group."""
+    return [F.desc("n"), F.asc("tag")]
 
 
 def explode_tags(photos: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -43,14 +47,14 @@ def tag_counts(assigned: DataFrame) -> DataFrame:
 
 def rank_tags(counts: DataFrame) -> DataFrame:
     """``code, tag, n, rank``: every tag of each region, by count then tag."""
-    return rank_within(counts, ["code"], TAG_ORDER).select("code", "tag", "n", "rank")
+    return rank_within(counts, ["code"], tag_order()).select("code", "tag", "n", "rank")
 
 
 def top_tags(counts: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` leading tags of each region; ties at the cut are not extended."""
     if k <= 0:
         raise ValueError("k must be positive")
-    return rank_within(counts, ["code"], TAG_ORDER, k).select("code", "tag", "n", "rank")
+    return rank_within(counts, ["code"], tag_order(), k).select("code", "tag", "n", "rank")
 
 
 def top_tags_by_country(assigned: DataFrame, k: int = 5) -> DataFrame:
@@ -72,7 +76,7 @@ def tag_counts_by_year(assigned: DataFrame) -> DataFrame:
 def top_tags_by_year(assigned: DataFrame, k: int = 5) -> DataFrame:
     """``code, year, tag, n, rank`` for the ``k`` leading tags per region and year."""
     counts = tag_counts_by_year(assigned)
-    return rank_within(counts, ["code", "year"], TAG_ORDER, k).select("code", "year", "tag", "n", "rank")
+    return rank_within(counts, ["code", "year"], tag_order(), k).select("code", "year", "tag", "n", "rank")
 
 
 def global_tag_counts(photos: DataFrame) -> DataFrame:
@@ -82,13 +86,13 @@ def global_tag_counts(photos: DataFrame) -> DataFrame:
 
 def top_tags_global(photos: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` most frequent tags overall, with rank."""
-    return top_k_overall(global_tag_counts(photos), TAG_ORDER, k).select("tag", "n", "rank")
+    return top_k_overall(global_tag_counts(photos), tag_order(), k).select("tag", "n", "rank")
 
 
 def user_top_tags(photos: DataFrame, k: int = 3) -> DataFrame:
     """``user_id, tag, n, rank``: each owner's ``k`` most used tags."""
     counts = tags_of(photos, ["user_id"]).groupBy("user_id", "tag").agg(F.count(F.lit(1)).alias("n"))
-    return rank_within(counts, ["user_id"], TAG_ORDER, k).select("user_id", "tag", "n", "rank")
+    return rank_within(counts, ["user_id"], tag_order(), k).select("user_id", "tag", "n", "rank")
 
 
 def tag_photo_counts(assigned: DataFrame) -> DataFrame:
