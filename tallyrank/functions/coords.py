@@ -11,17 +11,22 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A plain decimal number with optional sign, fraction and exponent, or a
-# special floating-point name.
-NUMERIC_PATTERN = r"^([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|[+-]?Infinity)$"
+# Characters a plain decimal number may use, and the special names accepted.
+DECIMAL_CHARACTERS = "0123456789+-.eE"
+SPECIAL_NAMES = ["NaN", "Infinity", "+Infinity", "-Infinity"]
 
 INFINITY = float("inf")
 
 
 def parse_coordinate(col: Column) -> Column:
-    """Double value of a coordinate string, or null when it is not numeric."""
+    """Double value of a coordinate string, or null when it is not numeric.
+
+    The cast rejects malformed numbers; the character check rejects the other
+    spellings a cast accepts (``inf``, hexadecimal, ``d``/``f`` suffixes).
+    """
     trimmed = F.trim(col)
-    return F.when(trimmed.rlike(NUMERIC_PATTERN), trimmed.try_cast("double"))
+    plain = F.translate(trimmed, DECIMAL_CHARACTERS, "") == ""
+    return F.when(plain | trimmed.isin(*SPECIAL_NAMES), trimmed.try_cast("double"))
 
 
 def is_finite(col: Column) -> Column:

@@ -129,7 +129,10 @@ def _with_candidates(points: DataFrame, regions: DataFrame, how: str) -> DataFra
         )
 
     hits = F.transform(F.filter(F.coalesce(F.col("boxes"), F.array()), contains), hit)
-    return joined.withColumn("_hits", hits).drop("_cell_lon", "_cell_lat", "cell_lon", "cell_lat", "boxes")
+    # Produce the hits through a one-row generator: later filters on them stay
+    # above it instead of being pushed into the join condition, where the box
+    # search would run a second time.
+    return joined.select(*points.columns, F.inline_outer(F.array(F.struct(hits.alias("_hits")))))
 
 
 def match_regions(points: DataFrame, regions: DataFrame) -> DataFrame:

@@ -12,6 +12,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..sources.tables import ensure_checkpoint_dir
+
+# Largest offset table (one row per partition and group) that is broadcast.
+BROADCAST_OFFSETS = 1_000_000
+_POSITION_BITS = (1 << 33) - 1
+
 
 def rank_within(
     df: DataFrame,
@@ -34,6 +40,40 @@ def rank_within(
     return ranked
 
 
+def rank_all_within(
+    df: DataFrame,
+    group_by: Sequence[str],
+    order_by: Sequence[Column],
+    rank_col: str = "rank",
+) -> DataFrame:
+    """Rank every row within its group without gathering a group in one task.
+
+    Same result as ``rank_within`` with no cut.  The rows are sorted globally
+    by group and order (range partitioning splits a hot group over many
+    tasks) and saved to the checkpoint folder; a row's rank is its position in
+    its partition plus the rows its group has in earlier partitions.  Only a
+    table of one row per (partition, group) is combined across partitions.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    ordered = df.orderBy(*[F.col(g) for g in group_by], *order_by).checkpoint(eager=True)
+    placed = ordered.withColumn("_pid", F.spark_partition_id()).withColumn(
+        "_pos", F.monotonically_increasing_id().bitwiseAND(F.lit(_POSITION_BITS))
+    )
+    earlier = Window.partitionBy(*group_by).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    spans = (
+        placed.groupBy("_pid", *group_by)
+        .agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
+        .withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+        .drop("_n")
+        .checkpoint(eager=True)
+    )
+    side = F.broadcast(spans) if spans.count() <= BROADCAST_OFFSETS else spans
+    ranked = placed.join(side, ["_pid", *group_by]).withColumn(
+        rank_col, (F.col("_before") + F.col("_pos") - F.col("_first") + 1).cast("int")
+    )
+    return ranked.drop("_pid", "_pos", "_first", "_before")
+
+
 def top_k_overall(df: DataFrame, order_by: Sequence[Column], k: int, rank_col: str = "rank") -> DataFrame:
     """The first ``k`` rows of ``df`` in ``order_by`` order, with their rank.
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.tags import machine_tag_list, photo_tags, tag_namespace
-from .ranking import rank_within, top_k_overall
+from .ranking import rank_all_within, rank_within, top_k_overall
 
 
 
@@ -46,8 +46,12 @@ def tag_counts(assigned: DataFrame) -> DataFrame:
 
 
 def rank_tags(counts: DataFrame) -> DataFrame:
-    """``code, tag, n, rank``: every tag of each region, by count then tag."""
-    return rank_within(counts, ["code"], tag_order()).select("code", "tag", "n", "rank")
+    """``code, tag, n, rank``: every tag of each region, by count then tag.
+
+    Ranked without a per-region window, so a region holding most of the tags
+    is spread over many tasks.
+    """
+    return rank_all_within(counts, ["code"], tag_order()).select("code", "tag", "n", "rank")
 
 
 def top_tags(counts: DataFrame, k: int = 5) -> DataFrame:
@@ -115,24 +119,11 @@ def tag_cooccurrence(assigned: DataFrame) -> DataFrame:
         "code", F.array_sort(F.array_distinct(photo_tags(F.col("user_tags"), F.col("machine_tags")))).alias("tags")
     ).filter(F.size("tags") >= 2)
     weighted = sets.groupBy("code", "tags").agg(F.count(F.lit(1)).alias("rows"))
-    pairs = weighted.select(
-        "code",
-        "rows",
-        F.explode(
-            F.flatten(
-                F.transform(
-                    F.sequence(F.lit(0), F.size("tags") - 2),
-                    lambda i: F.transform(
-                        F.slice("tags", i + 2, F.size("tags")),
-                        lambda b: F.struct(F.element_at("tags", i + 1).alias("tag_a"), b.alias("tag_b")),
-                    ),
-                )
-            )
-        ).alias("pair"),
-    )
-    return pairs.groupBy("code", F.col("pair.tag_a").alias("tag_a"), F.col("pair.tag_b").alias("tag_b")).agg(
-        F.sum("rows").cast("bigint").alias("n")
+    firsts = weighted.select("code", "rows", "tags", F.posexplode("tags").alias("_i", "tag_a"))
+    pairs = firsts.select(
+        "code", "rows", "tag_a", F.explode(F.slice("tags", F.col("_i") + 2, F.size("tags"))).alias("tag_b")
     )
+    return pairs.groupBy("code", "tag_a", "tag_b").agg(F.sum("rows").cast("bigint").alias("n"))
 
 
 def machine_tag_namespaces(photos: DataFrame) -> DataFrame:

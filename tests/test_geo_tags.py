@@ -109,3 +109,25 @@ def test_invalid_coordinates_reasons(spark):
     got = {r.photo_id: r.reason for r in geo.invalid_coordinates(df).collect()}
     assert got == {"1": "missing", "2": "unparseable", "3": "not_finite", "4": "not_finite",
                    "5": "out_of_range", "6": "out_of_range"}
+
+
+def test_full_ranking_spreads_a_hot_group(spark):
+    import random
+
+    from pyspark.sql import Window
+
+    from tallyrank.operators.ranking import rank_all_within
+
+    rng = random.Random(5)
+    # One group holds most rows; counts repeat so ties are broken by tag.
+    rows = [("HOT", f"t{i}", rng.randrange(50)) for i in range(3000)]
+    rows += [(f"G{g}", f"t{i}", rng.randrange(5)) for g in range(20) for i in range(30)]
+    df = spark.createDataFrame(rows, "code string, tag string, n long").repartition(9)
+    order = [F.desc("n"), F.asc("tag")]
+    spark.conf.set("spark.sql.shuffle.partitions", "13")
+    try:
+        got = sorted(tuple(r) for r in rank_all_within(df, ["code"], order).collect())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    want = df.withColumn("rank", F.row_number().over(Window.partitionBy("code").orderBy(*order)))
+    assert got == sorted(tuple(r) for r in want.collect())
