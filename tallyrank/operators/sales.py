@@ -70,3 +70,20 @@ def top_client(sales: DataFrame) -> DataFrame:
 def countries_text(countries: F.Column) -> F.Column:
     """Render a country list as ``[A, B]``."""
     return F.concat(F.lit("["), F.array_join(countries, ", "), F.lit("]"))
+
+
+def top_product_by_revenue(clean: DataFrame) -> DataFrame:
+    """``country, product, revenue``: the product with the largest summed price.
+
+    Input is clean typed purchase rows; ties go to the smallest product name.
+    """
+    revenue = clean.groupBy("country", "product").agg(F.sum("price").alias("revenue"))
+    return top_one_per_group(revenue, ["country"], F.struct(-F.col("revenue"), F.col("product")), ["product", "revenue"])
+
+
+def monthly_purchases(clean: DataFrame) -> DataFrame:
+    """``country, month, purchases, revenue`` per country and calendar month (UTC)."""
+    monthly = clean.withColumn("month", F.date_format(F.col("sold_at"), "yyyy-MM"))
+    return monthly.groupBy("country", "month").agg(
+        F.count(F.lit(1)).alias("purchases"), F.sum("price").alias("revenue")
+    )

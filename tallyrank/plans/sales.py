@@ -74,3 +74,18 @@ def top_product_job(spark: SparkSession, tables_dir: str, output: str | None = N
     best = stage_table(top_product_by_country(spark, tables_dir), output.rstrip("/") + "-rows")
     write_report(best, output, "country", "product")
     return best
+
+
+def clean_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid, typed purchase rows (the ingest job's clean table, not written)."""
+    from ..operators import ingest
+
+    return ingest.clean_purchases(ingest.parse_purchases(purchase_log(spark, tables_dir)))
+
+
+def top_product_by_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ops.top_product_by_revenue(clean_purchases(spark, tables_dir))
+
+
+def monthly_purchases_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ops.monthly_purchases(clean_purchases(spark, tables_dir))

@@ -52,3 +52,28 @@ TOP_CLIENTS_K_SQL = (
     "SELECT client, n, CAST(row_number() OVER (ORDER BY n DESC, client) AS INTEGER) AS rank FROM c "
     "ORDER BY n DESC, client LIMIT 10"
 )
+
+# Clean typed purchases: seven fields, M/D/YY H:MM date, two-decimal price.
+_CLEAN = r"""
+split AS (
+  SELECT CASE WHEN record = '' THEN ['']
+              WHEN rtrim(record, ';') = '' THEN []::VARCHAR[]
+              ELSE string_split(rtrim(record, ';'), ';') END AS f
+  FROM purchase_log
+),
+typed AS (
+  SELECT f, TRY(strptime(f[1], '%m/%d/%y %H:%M')) AS sold_at,
+         CASE WHEN regexp_full_match(f[3], '-?[0-9]+\.[0-9]{2}') THEN TRY_CAST(f[3] AS DECIMAL(12,2)) END AS price
+  FROM split WHERE len(f) = 7 AND regexp_full_match(f[1], '[0-9]{1,2}/[0-9]{1,2}/[0-9]{2} [0-9]{1,2}:[0-9]{2}')
+),
+clean AS (SELECT f[2] AS product, f[7] AS country, sold_at, price FROM typed WHERE sold_at IS NOT NULL AND price IS NOT NULL)"""
+
+TOP_PRODUCT_BY_REVENUE_SQL = (
+    "WITH" + _CLEAN + ",\nr AS (SELECT country, product, sum(price) AS revenue FROM clean GROUP BY country, product)\n"
+    "SELECT country, product, revenue FROM r QUALIFY row_number() OVER (PARTITION BY country ORDER BY revenue DESC, product) = 1"
+)
+
+MONTHLY_PURCHASES_BY_COUNTRY_SQL = (
+    "WITH" + _CLEAN + "\nSELECT country, strftime(sold_at, '%Y-%m') AS month, count(*) AS purchases, sum(price) AS revenue "
+    "FROM clean GROUP BY country, month"
+)
