@@ -9,9 +9,11 @@ from ..sources.photos import PHOTO_FIELDS
 
 
 def _row_digest() -> F.Column:
-    # SHA-256 of the JSON form of all 23 fields: an unambiguous fingerprint of a
-    # version, so versions are compared without shuffling whole rows.
-    return F.sha2(F.to_json(F.struct(*PHOTO_FIELDS)), 256)
+    # A 96-bit fingerprint of all 23 fields from two independent hashes.
+    # Versions are only compared within one photo id, among a handful of
+    # rows, so a collision is practically impossible, and only the id and the
+    # fingerprint are shuffled instead of whole rows.
+    return F.struct(F.xxhash64(*PHOTO_FIELDS).alias("h64"), F.hash(*PHOTO_FIELDS).alias("h32"))
 
 
 def photo_duplicates(photos: DataFrame) -> DataFrame:

@@ -189,3 +189,29 @@ WITH d AS (
 SELECT CASE WHEN strpos(tag, ':') > 0 THEN split_part(tag, ':', 1) ELSE '' END AS namespace, count(*) AS n
 FROM t GROUP BY 1
 """
+
+READ_PHOTOS_SQL = r"""
+WITH s AS (SELECT dump_file, line_no, string_split(regexp_replace(record, '\r$', ''), chr(9)) AS f FROM photo_dumps)
+SELECT dump_file, line_no, f[1] AS photo_id, f[2] AS user_id, f[3] AS user_nickname, f[4] AS date_taken,
+       f[5] AS date_uploaded, f[6] AS capture_device, f[7] AS title, f[8] AS description, f[9] AS user_tags,
+       f[10] AS machine_tags, f[11] AS longitude, f[12] AS latitude, f[13] AS accuracy, f[14] AS page_url,
+       f[15] AS download_url, f[16] AS license_name, f[17] AS license_url, f[18] AS server_id, f[19] AS farm_id,
+       f[20] AS secret, f[21] AS secret_original, f[22] AS extension_original, f[23] AS media_marker
+FROM s
+"""
+
+# The loaded photo table: valid 23-field records, latest delivery per photo id.
+PHOTO_DUMP_INGEST_SQL = r"""
+WITH s AS (
+  SELECT dump_file, line_no, received_at, string_split(regexp_replace(record, '\r$', ''), chr(9)) AS f FROM photo_dumps
+), v AS (
+  SELECT * FROM s WHERE len(f) = 23
+  QUALIFY row_number() OVER (PARTITION BY f[1] ORDER BY received_at DESC, dump_file DESC, line_no DESC) = 1
+)
+SELECT f[1] AS photo_id, f[2] AS user_id, f[3] AS user_nickname, f[4] AS date_taken,
+       f[5] AS date_uploaded, f[6] AS capture_device, f[7] AS title, f[8] AS description, f[9] AS user_tags,
+       f[10] AS machine_tags, f[11] AS longitude, f[12] AS latitude, f[13] AS accuracy, f[14] AS page_url,
+       f[15] AS download_url, f[16] AS license_name, f[17] AS license_url, f[18] AS server_id, f[19] AS farm_id,
+       f[20] AS secret, f[21] AS secret_original, f[22] AS extension_original, f[23] AS media_marker
+FROM v
+"""

@@ -77,3 +77,22 @@ MONTHLY_PURCHASES_BY_COUNTRY_SQL = (
     "WITH" + _CLEAN + "\nSELECT country, strftime(sold_at, '%Y-%m') AS month, count(*) AS purchases, sum(price) AS revenue "
     "FROM clean GROUP BY country, month"
 )
+
+PURCHASE_LOG_INGEST_SQL = r"""
+WITH s AS (
+  SELECT source_file, line_no,
+         CASE WHEN record = '' THEN ['']
+              WHEN rtrim(record, ';') = '' THEN []::VARCHAR[]
+              ELSE string_split(rtrim(record, ';'), ';') END AS f
+  FROM purchase_log
+), t AS (
+  SELECT source_file, line_no, f,
+         CASE WHEN regexp_full_match(f[1], '[0-9]{1,2}/[0-9]{1,2}/[0-9]{2} [0-9]{1,2}:[0-9]{2}')
+              THEN TRY(strptime(f[1], '%m/%d/%y %H:%M')) END AS sold_at,
+         CASE WHEN regexp_full_match(f[3], '-?[0-9]+\.[0-9]{2}') THEN TRY_CAST(f[3] AS DECIMAL(12,2)) END AS price
+  FROM s WHERE len(f) = 7
+)
+SELECT source_file, line_no, sold_at, f[2] AS product, price, f[4] AS payment_type, f[5] AS client,
+       f[6] AS city, f[7] AS country
+FROM t WHERE sold_at IS NOT NULL AND price IS NOT NULL
+"""

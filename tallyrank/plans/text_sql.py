@@ -68,3 +68,13 @@ BOOK_LINE_STATS_SQL = (
     "CAST(max(length(l.line)) AS INTEGER) AS max_chars "
     "FROM lines l LEFT JOIN per_book p ON l.book = p.book GROUP BY l.book"
 )
+
+STREAMING_EMPTY_LINE_COUNT_SQL = (
+    "WITH" + _LINES + "\nSELECT count(*) AS lines, count(*) FILTER (WHERE line = '') AS empty_lines FROM lines"
+)
+
+# The report file read back: one line per word, ascending UTF-8 byte order.
+WORD_COUNT_REPORT_SQL = (
+    "WITH" + _TOKENS + ",\nwc AS (SELECT word, count(*) AS n FROM tokens GROUP BY word)\n"
+    "SELECT row_number() OVER (ORDER BY word) AS line_no, word || chr(9) || CAST(n AS VARCHAR) AS line FROM wc"
+)
