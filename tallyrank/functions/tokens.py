@@ -24,11 +24,17 @@ def line_pieces(line: Column) -> Column:
 
 
 def clean_piece(piece: Column) -> Column:
-    """Turn one raw piece into a token."""
+    """Turn one raw piece into a token.
+
+    Pieces hold no spaces, so only a piece starting or ending with a control
+    character needs stripping; the check on its first and last characters
+    spares the common case the copies a trim makes.
+    """
     without_comma = F.when(
         piece.contains(","), F.regexp_replace(piece, TRAILING_COMMA_PATTERN, "")
     ).otherwise(piece)
-    return strip_control_and_space(without_comma)
+    edges = (F.substring(without_comma, 1, 1) < "!") | (F.substring(without_comma, -1, 1) < "!")
+    return F.when(edges, strip_control_and_space(without_comma)).otherwise(without_comma)
 
 
 def line_tokens(line: Column) -> Column:
