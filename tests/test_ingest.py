@@ -12,6 +12,7 @@ from tallyrank.plans import ingest
 
 
 def _record(photo_id: str, title: str) -> str:
+    # A made-up 23-field photo record for the tests.
     fields = [photo_id, "1@N01", "nick", "2010-01-01 00:00:00.0", "1262304000", "cam", title, "",
               "a,b", "", "1.5", "2.5", "16", "u", "d", "lic", "lu", "1", "2", "s", "", "", "0"]
     return "\t".join(fields)

@@ -12,6 +12,7 @@ from tallyrank.sources.lines import read_text_files
 from tallyrank.sources.reports import read_report, read_shards, write_report, write_sharded
 from tallyrank.sources.staging import stage_table
 
+# Made-up word counts for the tests.
 WORDS = [("", 6), ("Mapper", 3), ("Reducer", 4), ("hadoop", 1), ("word", 2), ("été", 1), ("Zoo", 9)]
 
 
