@@ -54,3 +54,14 @@ def read_photos(dump_lines: DataFrame, record: str = "record") -> DataFrame:
         *keep,
         *[F.get(F.col("_fields"), i).alias(name) for i, name in enumerate(PHOTO_FIELDS)],
     )
+
+
+def read_photo_files(spark, path: str) -> DataFrame:
+    """Scan tab-separated photo files into ``file_name, line_no`` and the 23 fields.
+
+    Files have no header or quoting; one record per line.
+    """
+    from .lines import number_lines
+
+    lines = number_lines(spark, path).select("file_name", "line_no", F.col("line").alias("record"))
+    return read_photos(lines)

@@ -40,3 +40,16 @@ def complete_sales(purchase_log: DataFrame) -> DataFrame:
     """
     parsed = read_sales(purchase_log.select("record"))
     return parsed.filter(F.col("fields") >= 7).select("product", "client", "country")
+
+
+def read_sales_files(spark, path: str) -> DataFrame:
+    """Scan semicolon-separated purchase files into ``source_file, line_no, record``.
+
+    The result feeds ``read_sales``, ``complete_sales`` and the purchase
+    queries exactly as the stored purchase log does.
+    """
+    from .lines import number_lines
+
+    return number_lines(spark, path).select(
+        F.col("file_name").alias("source_file"), "line_no", F.col("line").alias("record")
+    )

@@ -94,3 +94,23 @@ def test_staged_job_restarts_from_saved_counts(spark, data_root, scratch):
         report = handle.read().split("\n")[:-1]
     ordered = sorted(first, key=lambda r: (r.code.encode("utf-8"), r.rank))
     assert report == [f"{r.code}\t{r.tag} : {r.n}" for r in ordered]
+
+
+def test_raw_photo_and_purchase_files(spark, scratch):
+    from tallyrank.sources.photos import PHOTO_FIELDS, read_photo_files
+    from tallyrank.sources.sales import complete_sales, read_sales_files
+
+    os.makedirs(f"{scratch}/photos")
+    os.makedirs(f"{scratch}/sales")
+    # Made-up records for the test: one full photo line, one short line.
+    full = "\t".join(f"v{i}" for i in range(23))
+    with open(f"{scratch}/photos/dump.tsv", "w", encoding="utf-8") as handle:
+        handle.write(full + "\r\n" + "1\t2\n")
+    with open(f"{scratch}/sales/log.txt", "w", encoding="utf-8") as handle:
+        handle.write("1/2/09 6:17;Lampe;1.00;Visa;Zara;M;Russie\n\nshort;line\n")
+    rows = sorted(read_photo_files(spark, f"{scratch}/photos").collect(), key=lambda r: r.line_no)
+    assert [r.photo_id for r in rows] == ["v0", "1"]
+    assert rows[0][PHOTO_FIELDS[-1]] == "v22" and rows[1].date_taken is None
+    log = read_sales_files(spark, f"{scratch}/sales")
+    assert log.count() == 3
+    assert [tuple(r) for r in complete_sales(log).collect()] == [("Lampe", "Zara", "Russie")]
