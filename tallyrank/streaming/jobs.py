@@ -186,9 +186,12 @@ def weekly_tag_counts(dumps: DataFrame, regions: DataFrame, checkpoint: str, out
 
     The event time is the upload time (``date_uploaded``, Unix seconds).  A
     week (Monday to Monday, UTC) is finalised and appended to ``output`` once
-    the watermark, the latest upload seen minus ``lateness``, passes its end;
-    rows arriving for a finalised week are dropped.  The Parquet sink commits
-    each batch exactly once.
+    the watermark, the latest upload seen minus ``lateness``, passes its end.
+    Rows within ``lateness`` of the latest upload are always counted; a row
+    arriving after its week was finalised is dropped (Spark compares it with
+    the previous batch's watermark, so a late row may still join a week that
+    is being finalised in the same batch).  The Parquet sink commits each
+    batch exactly once.
     """
     records = ingest.valid_photo_records(ingest.split_dump_lines(dumps))
     timed = records.withColumn(

@@ -63,3 +63,36 @@ def test_top_client_tracks_leader_changes(spark, scratch):
     everything = spark.createDataFrame([r for b in batches for r in b], schema)
     want = [(r.client, r.n, r.countries) for r in sales_ops.top_client(complete_sales(everything)).collect()]
     assert leader == want == [("Amy", 3, ["A", "C"])]
+
+
+def test_weekly_tag_counts_drop_late_rows(spark, scratch):
+    import datetime as dt
+
+    landing, checkpoint, output = f"{scratch}/in", f"{scratch}/ckpt", f"{scratch}/out"
+    schema = "dump_file string, line_no long, received_at timestamp, record string"
+    regions = spark.createDataFrame(
+        [(0, "ZZ", 0.0, 0.0, 10.0, 10.0, 5.0, 5.0)],
+        "region_id int, code string, min_lon double, min_lat double, max_lon double, max_lat double, centre_lon double, centre_lat double",
+    )
+    monday = int(dt.datetime(2010, 1, 4, tzinfo=dt.timezone.utc).timestamp())
+
+    def record(photo_id: str, day: float, tag: str) -> str:
+        # A made-up photo record uploaded `day` days after a Monday.
+        fields = [photo_id, "1@N01", "", "", str(int(monday + day * 86400)), "", "", "", tag, "", "1", "1",
+                  "16", "", "", "", "", "", "", "", "", "", "0"]
+        return "\t".join(fields)
+
+    batches = [
+        [record("1", 0.5, "a"), record("2", 30.5, "b")],
+        [record("3", 29.5, "b"), record("4", 60.5, "c")],
+        [record("5", 1.5, "a")],  # late: its week was finalised in the batch before
+        [record("6", 90.5, "d")],
+    ]
+    received = dt.datetime(2014, 1, 1)
+    for i, rows in enumerate(batches):
+        _write(spark, [(f"d{i}", j + 1, received, r) for j, r in enumerate(rows)], schema, landing)
+    run_to_completion(jobs.weekly_tag_counts(_stream(spark, schema, landing), regions, checkpoint, output, lateness="7 days"))
+    got = sorted((r.week_start.date().isoformat(), r.tag, r.n) for r in spark.read.parquet(output).collect())
+    # Photo 5 arrives after its week was finalised and is dropped; the week of
+    # day 90 is not final yet.
+    assert got == [("2010-01-04", "a", 1), ("2010-02-01", "b", 2), ("2010-03-01", "c", 1)]
