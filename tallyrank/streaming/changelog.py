@@ -5,12 +5,18 @@ Each micro-batch appends its updated rows under
 a batch with the same rows after a restart, so a replay only adds an identical
 attempt; nothing is overwritten or deleted.  The current table is the row with
 the highest ``batch_id`` per key.
+
+``compact`` folds every complete batch into a snapshot under
+``<output>/<part>-snapshots/upto=<b>/attempt=<uuid>``; readers start from the
+newest complete snapshot and add only the batches after it, so reading cost
+stops growing with the number of batches.
 """
 
 from __future__ import annotations
 
+import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,6 +43,62 @@ def read_changes(spark: SparkSession, output: str, part: str) -> DataFrame | Non
     return spark.read.option("basePath", path).parquet(path).drop("attempt")
 
 
+def _fs(spark: SparkSession, path: str):
+    jvm = spark._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
+def _complete_folders(spark: SparkSession, path: str, key: str) -> dict[int, str]:
+    """``{number: attempt folder}`` for ``<key>=<number>`` folders with a finished attempt."""
+    root, fs = _fs(spark, path)
+    found: dict[int, str] = {}
+    if not fs.exists(root):
+        return found
+    for entry in fs.listStatus(root):
+        match = re.fullmatch(rf"{key}=(\d+)", entry.getPath().getName())
+        if not match or not entry.isDirectory():
+            continue
+        for attempt in fs.listStatus(entry.getPath()):
+            marker = spark._jvm.org.apache.hadoop.fs.Path(attempt.getPath(), "_SUCCESS")
+            if attempt.isDirectory() and fs.exists(marker):
+                found[int(match.group(1))] = attempt.getPath().toString()
+                break
+    return found
+
+
+def current_changes(spark: SparkSession, output: str, part: str) -> DataFrame | None:
+    """Rows with ``batch_id``: the newest snapshot (at its batch) plus later batches."""
+    changes = read_changes(spark, output, part)
+    snapshots = _complete_folders(spark, f"{output}/{part}-snapshots", "upto")
+    if not snapshots:
+        return changes
+    upto = max(snapshots)
+    snapshot = spark.read.parquet(snapshots[upto]).withColumn("batch_id", F.lit(upto).cast("long"))
+    if changes is None:
+        return snapshot
+    later = changes.filter(F.col("batch_id") > upto).withColumn("batch_id", F.col("batch_id").cast("long"))
+    return snapshot.unionByName(later.select(*snapshot.columns))
+
+
+def compact(spark: SparkSession, output: str, part: str, fold: Callable[[DataFrame], DataFrame]) -> int | None:
+    """Fold the newest snapshot and all complete batches into a new snapshot.
+
+    ``fold`` turns rows with ``batch_id`` into the current table (one row per
+    key).  Only batches with a finished attempt are covered; batches run one
+    after another, so every earlier batch is finished too.  Returns the batch
+    the snapshot reaches, or None when there is nothing to fold.
+    """
+    complete = _complete_folders(spark, f"{output}/{part}", "batch_id")
+    if not complete:
+        return None
+    upto = max(complete)
+    rows = current_changes(spark, output, part)
+    rows = rows.filter(F.col("batch_id") <= upto)
+    fold(rows).write.parquet(f"{output}/{part}-snapshots/upto={upto}/attempt={uuid.uuid4().hex}")
+    return upto
+
+
 def latest_by_key(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The row of each key from its highest ``batch_id`` (replayed copies are equal)."""
     values = [c for c in changes.columns if c not in keys and c != "batch_id"]

@@ -18,7 +18,7 @@ from ..operators import text as text_ops
 from ..operators.ranking import rank_within
 from ..sources.lines import read_lines
 from ..sources.sales import complete_sales
-from .changelog import append_batch, latest_batch, latest_by_key, read_changes
+from .changelog import append_batch, compact, current_changes, latest_batch, latest_by_key
 
 TOP_K = 5
 
@@ -42,7 +42,7 @@ def running_word_counts(book_lines: DataFrame, checkpoint: str, output: str, tri
 
 
 def current_word_counts(spark: SparkSession, output: str) -> DataFrame:
-    changes = read_changes(spark, output, "counts")
+    changes = current_changes(spark, output, "counts")
     if changes is None:
         return spark.createDataFrame([], "word string, n long")
     return latest_by_key(changes, ["word"]).select("word", "n")
@@ -112,7 +112,7 @@ def current_top_tags(spark: SparkSession, output: str) -> DataFrame:
 
 
 def current_tag_counts(spark: SparkSession, output: str) -> DataFrame:
-    changes = read_changes(spark, output, "counts")
+    changes = current_changes(spark, output, "counts")
     if changes is None:
         return spark.createDataFrame([], "code string, tag string, n long")
     return latest_by_key(changes, ["code", "tag"]).select("code", "tag", "n")
@@ -167,13 +167,15 @@ def running_photo_ingest(dumps: DataFrame, checkpoint: str, output: str, trigger
 def current_ingested_photos(spark: SparkSession, output: str) -> DataFrame:
     from ..sources.photos import PHOTO_FIELDS
 
-    changes = read_changes(spark, output, "changes")
+    changes = current_changes(spark, output, "changes")
     if changes is None:
         return spark.createDataFrame([], ", ".join(f"{f} string" for f in PHOTO_FIELDS))
     return ingest.latest_per_photo(changes.drop("batch_id")).select(*PHOTO_FIELDS)
 
 
 def current_photo_quarantine(spark: SparkSession, output: str) -> DataFrame:
+    from .changelog import read_changes
+
     changes = read_changes(spark, output, "quarantine")
     if changes is None:
         return spark.createDataFrame([], "dump_file string, line_no long, field_count int, record string")
@@ -208,3 +210,21 @@ def weekly_tag_counts(dumps: DataFrame, regions: DataFrame, checkpoint: str, out
     )
     writer = result.writeStream.outputMode("append").option("checkpointLocation", checkpoint).format("parquet")
     return writer.trigger(**(trigger or {"availableNow": True})).start(output)
+
+
+# ------------------------------------------------------------------ compaction
+
+
+def compact_word_counts(spark: SparkSession, output: str) -> int | None:
+    """Snapshot the running word counts so readers skip old batches."""
+    return compact(spark, output, "counts", lambda rows: latest_by_key(rows, ["word"]))
+
+
+def compact_tag_counts(spark: SparkSession, output: str) -> int | None:
+    """Snapshot the running per-region tag counts."""
+    return compact(spark, output, "counts", lambda rows: latest_by_key(rows, ["code", "tag"]))
+
+
+def compact_ingested_photos(spark: SparkSession, output: str) -> int | None:
+    """Snapshot the streamed photo table (latest record per photo id)."""
+    return compact(spark, output, "changes", lambda rows: ingest.latest_per_photo(rows.drop("batch_id")))

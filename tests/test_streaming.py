@@ -96,3 +96,20 @@ def test_weekly_tag_counts_drop_late_rows(spark, scratch):
     # Photo 5 arrives after its week was finalised and is dropped; the week of
     # day 90 is not final yet.
     assert got == [("2010-01-04", "a", 1), ("2010-02-01", "b", 2), ("2010-03-01", "c", 1)]
+
+
+def test_compaction_keeps_the_current_table(spark, scratch):
+    landing, checkpoint, output = f"{scratch}/in", f"{scratch}/ckpt", f"{scratch}/out"
+    first = [("b", 1, "a b a"), ("b", 2, "")]
+    second = [("b", 3, "a c"), ("b", 4, "d")]
+    third = [("b", 5, "c c")]
+    _write(spark, first, LINE_SCHEMA, landing)
+    _write(spark, second, LINE_SCHEMA, landing)
+    run_to_completion(jobs.running_word_counts(_stream(spark, LINE_SCHEMA, landing), checkpoint, output))
+    assert jobs.compact_word_counts(spark, output) == 1
+    _write(spark, third, LINE_SCHEMA, landing)
+    run_to_completion(jobs.running_word_counts(_stream(spark, LINE_SCHEMA, landing), checkpoint, output))
+    want = {"a": 3, "b": 1, "c": 3, "d": 1, "": 1}
+    assert {r.word: r.n for r in jobs.current_word_counts(spark, output).collect()} == want
+    assert jobs.compact_word_counts(spark, output) == 2
+    assert {r.word: r.n for r in jobs.current_word_counts(spark, output).collect()} == want
