@@ -11,6 +11,11 @@ is written last: it is the commit.  Readers see committed attempts only, so a
 run stopped half-way leaves nothing visible and the next run redoes its files.
 Nothing is ever overwritten or deleted.  The photo table is the latest record
 per photo id over all committed changes (merge on read).
+
+``compact_photo_table`` writes the current table to
+``snapshots/id=<s>/table`` and then the list of runs it covers to
+``snapshots/id=<s>/runs`` (its commit).  Readers start from the snapshot that
+covers most runs and add only the committed runs it does not cover.
 """
 
 from __future__ import annotations
@@ -23,7 +28,7 @@ from pyspark.sql import functions as F
 from ..operators import ingest as ops
 from ..sources.photos import PHOTO_FIELDS
 from ..sources.staging import staged_table_exists
-from ..sources.tables import load_table, new_location
+from ..sources.tables import ensure_checkpoint_dir, load_table, new_location
 
 
 def _committed(spark: SparkSession, work_dir: str) -> DataFrame | None:
@@ -72,16 +77,63 @@ def ingest_photo_dumps(spark: SparkSession, dumps: DataFrame, work_dir: str) ->
     return int(files.agg(F.sum("lines")).first()[0])
 
 
+def _newest_snapshot(spark: SparkSession, work_dir: str) -> tuple[str, DataFrame] | None:
+    """The committed snapshot covering most runs, with its run list."""
+    base = f"{work_dir}/snapshots"
+    if not _exists(spark, base):
+        return None
+    jvm = spark._jvm
+    root = jvm.org.apache.hadoop.fs.Path(base)
+    fs = root.getFileSystem(spark._jsc.hadoopConfiguration())
+    committed = [
+        entry.getPath().toString()
+        for entry in fs.listStatus(root)
+        if fs.exists(jvm.org.apache.hadoop.fs.Path(entry.getPath(), "runs/_SUCCESS"))
+    ]
+    if not committed:
+        return None
+    covered = [spark.read.parquet(f"{path}/runs").withColumn("_snapshot", F.lit(path)) for path in committed]
+    union = covered[0]
+    for more in covered[1:]:
+        union = union.unionByName(more)
+    best = union.groupBy("_snapshot").agg(F.count(F.lit(1)).alias("_runs")).orderBy(F.desc("_runs"), "_snapshot").first()
+    path = best["_snapshot"]
+    return path, spark.read.parquet(f"{path}/runs")
+
+
 def ingested_photos(spark: SparkSession, work_dir: str, with_provenance: bool = False) -> DataFrame:
     """The loaded photo table: one row per photo id over all committed runs."""
     changes = _committed_part(spark, work_dir, "changes")
+    snapshot = _newest_snapshot(spark, work_dir)
     if changes is None:
         schema = ", ".join(f"{f} string" for f in PHOTO_FIELDS)
         return spark.createDataFrame([], schema)
-    latest = ops.latest_per_photo(changes.drop("run", "attempt"))
+    if snapshot is not None:
+        path, runs = snapshot
+        newer = changes.join(F.broadcast(runs), ["run", "attempt"], "left_anti").drop("run", "attempt")
+        changes = spark.read.parquet(f"{path}/table").unionByName(newer.select(*PHOTO_FIELDS, *ops.PROVENANCE))
+    else:
+        changes = changes.drop("run", "attempt")
+    latest = ops.latest_per_photo(changes)
     return latest if with_provenance else latest.select(*PHOTO_FIELDS)
 
 
+def compact_photo_table(spark: SparkSession, work_dir: str) -> str | None:
+    """Write the current photo table as a snapshot; return its folder."""
+    committed = _committed(spark, work_dir)
+    if committed is None:
+        return None
+    # The run list is fixed before the table is computed from the committed
+    # runs of that later moment, so the table covers at least the listed runs.
+    ensure_checkpoint_dir(spark)
+    runs = committed.select("run", "attempt").distinct().checkpoint(eager=True)
+    table = ingested_photos(spark, work_dir, with_provenance=True)
+    path = f"{work_dir}/snapshots/id={uuid.uuid4().hex}"
+    table.write.parquet(f"{path}/table")
+    runs.write.parquet(f"{path}/runs")
+    return path
+
+
 def photo_dump_quarantine(spark: SparkSession, work_dir: str) -> DataFrame:
     """Malformed dump lines of all committed runs."""
     quarantine = _committed_part(spark, work_dir, "quarantine")

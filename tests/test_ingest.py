@@ -82,3 +82,16 @@ def test_purchase_validation(spark):
     clean = ops.clean_purchases(parsed).orderBy("line_no").select(
         F.date_format("sold_at", "yyyy-MM-dd HH:mm").alias("t"), "price").collect()
     assert [(r.t, r.price) for r in clean] == [("2009-01-02 06:17", Decimal("102.45")), ("2008-12-31 23:59", Decimal("5.00"))]
+
+
+def test_snapshot_then_more_runs(spark, scratch):
+    work = f"{scratch}/photos"
+    first = [("d1.tsv", 1, 0, _record("10", "a")), ("d1.tsv", 2, 0, _record("11", "b"))]
+    ingest.ingest_photo_dumps(spark, _dumps(spark, first), work)
+    assert ingest.compact_photo_table(spark, work) is not None
+    second = first + [("d2.tsv", 1, 3, _record("10", "c")), ("d2.tsv", 2, 3, _record("12", "d"))]
+    ingest.ingest_photo_dumps(spark, _dumps(spark, second), work)
+    want = {"10": "c", "11": "b", "12": "d"}
+    assert {r.photo_id: r.title for r in ingest.ingested_photos(spark, work).collect()} == want
+    ingest.compact_photo_table(spark, work)
+    assert {r.photo_id: r.title for r in ingest.ingested_photos(spark, work).collect()} == want
