@@ -131,3 +131,14 @@ def test_full_ranking_spreads_a_hot_group(spark):
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     want = df.withColumn("rank", F.row_number().over(Window.partitionBy("code").orderBy(*order)))
     assert got == sorted(tuple(r) for r in want.collect())
+
+
+def test_top_k_is_a_prefix_of_top_k_plus_one(spark, data_root):
+    from tallyrank.plans import photos as photo_plans
+
+    folder = f"{data_root}/sf0.01"
+    five = sorted(tuple(r) for r in photo_plans.top_tags_by_country(spark, folder, k=5).collect())
+    six = sorted(tuple(r) for r in photo_plans.top_tags_by_country(spark, folder, k=6).collect())
+    assert five == [r for r in six if r[3] <= 5]
+    ranked = sorted(tuple(r) for r in photo_plans.rank_tags(spark, folder).collect())
+    assert six == [r for r in ranked if r[3] <= 6]
