@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .ranking import rank_within, top_k_overall, top_one_per_group
+from .ranking import top_k_overall, top_one_per_group
 
 
 def client_country_counts(sales: DataFrame) -> DataFrame:
