@@ -17,10 +17,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.tags import photo_tags
+from ..sources.tables import ensure_checkpoint_dir
 
 
 @dataclass
@@ -35,18 +36,34 @@ def _tags(photos: DataFrame, keep: list[str]) -> DataFrame:
 
 
 def train(assigned: DataFrame, alpha: float = 1.0) -> TagModel:
-    """Fit on region-assigned photo rows (``code, user_tags, machine_tags``)."""
-    counts = _tags(assigned, ["code"]).groupBy("code", "tag").agg(F.count(F.lit(1)).alias("n"))
-    vocabulary = counts.select("tag").distinct().count()
-    per_region = counts.groupBy("code").agg(F.sum("n").alias("total"))
-    rows = assigned.groupBy("code").agg(F.count(F.lit(1)).alias("rows"))
-    all_rows = rows.agg(F.sum("rows")).first()[0]
-    regions = rows.join(per_region, "code", "left").select(
+    """Fit on region-assigned photo rows (``code, user_tags, machine_tags``).
+
+    One pass counts every (region, tag) and, through a null tag added to each
+    row, the rows of every region; the counts are checkpointed and all model
+    tables are derived from them.
+    """
+    ensure_checkpoint_dir(assigned.sparkSession)
+    tags = F.filter(F.coalesce(photo_tags(F.col("user_tags"), F.col("machine_tags")), F.array()), lambda t: t != "")
+    with_marker = F.concat(F.array(F.lit(None).cast("string")), tags)
+    counts = (
+        assigned.select("code", F.explode(with_marker).alias("tag"))
+        .groupBy("code", "tag")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .checkpoint(eager=True)
+    )
+    tag_counts = counts.filter(F.col("tag").isNotNull())
+    vocabulary = tag_counts.select("tag").distinct().count()
+    per_region = counts.groupBy("code").agg(
+        F.sum(F.when(F.col("tag").isNull(), F.col("n"))).alias("rows"),
+        F.coalesce(F.sum(F.when(F.col("tag").isNotNull(), F.col("n"))), F.lit(0)).alias("total"),
+    )
+    all_rows = F.sum("rows").over(Window.partitionBy())
+    regions = per_region.select(
         "code",
-        F.log(F.col("rows") / F.lit(all_rows)).alias("log_prior"),
-        F.log(F.lit(alpha) / (F.coalesce(F.col("total"), F.lit(0)) + F.lit(alpha * vocabulary))).alias("log_miss"),
+        F.log(F.col("rows") / all_rows).alias("log_prior"),
+        F.log(F.lit(alpha) / (F.col("total") + F.lit(alpha * vocabulary))).alias("log_miss"),
     )
-    gains = counts.select("tag", "code", (F.log(F.col("n") + F.lit(alpha)) - F.log(F.lit(alpha))).alias("gain"))
+    gains = tag_counts.select("tag", "code", (F.log(F.col("n") + F.lit(alpha)) - F.log(F.lit(alpha))).alias("gain"))
     return TagModel(gains=gains, regions=regions)
 
 
@@ -54,10 +71,11 @@ def predict(model: TagModel, photos: DataFrame, key: str = "photo_id") -> DataFr
     """``key, code, score``: the best region for each distinct (key, tags) row.
 
     Rows without a tag seen in training get no prediction.  Ties go to the
-    smallest code.
+    smallest code.  Each distinct tag list is scored once, so lists repeated
+    across many photos (one owner's habitual tags) cost one evaluation.
     """
     # One row per region, bounded by the region table: carried as a literal
-    # array so each photo can evaluate the regions it shares no tag with.
+    # array so the best region without a shared tag is found per tag count.
     region_rows = model.regions.orderBy("code").collect()
     region_array = F.array(*[
         F.struct(F.lit(-i).alias("rank"), F.lit(r.code).alias("code"),
@@ -69,23 +87,34 @@ def predict(model: TagModel, photos: DataFrame, key: str = "photo_id") -> DataFr
         "code string, rank int, log_prior double, log_miss double",
     )
 
-    items = photos.select(key, "user_tags", "machine_tags").distinct()
-    items = items.withColumn("_item", F.xxhash64(key, "user_tags", "machine_tags"))
-    known = _tags(items, ["_item", key]).join(model.gains.select("tag").distinct(), "tag", "left_semi")
-    lengths = known.groupBy("_item", key).agg(F.count(F.lit(1)).alias("L"))
-    matched = known.join(model.gains, "tag").groupBy("_item", "code").agg(F.sum("gain").alias("gains"))
-    scored = matched.join(lengths, "_item").join(F.broadcast(ranks), "code").select(
-        "_item", key,
+    ensure_checkpoint_dir(photos.sparkSession)
+    rows = photos.select(
+        key, F.coalesce("user_tags", F.lit("")).alias("user_tags"), F.coalesce("machine_tags", F.lit("")).alias("machine_tags")
+    ).distinct()
+    # Every distinct tag list gets an id, fixed by the checkpoint so that all
+    # later uses see the same numbering.
+    lists = (
+        rows.select("user_tags", "machine_tags").distinct()
+        .withColumn("_list", F.monotonically_increasing_id())
+        .checkpoint(eager=True)
+    )
+    known = _tags(lists, ["_list"]).join(model.gains.select("tag").distinct(), "tag", "left_semi")
+    lengths = known.groupBy("_list").agg(F.count(F.lit(1)).alias("L"))
+    matched = known.join(model.gains, "tag").groupBy("_list", "code").agg(F.sum("gain").alias("gains"))
+    scored = matched.join(lengths, "_list").join(F.broadcast(ranks), "code").select(
+        "_list",
         F.struct(
             (F.col("log_prior") + F.col("L") * F.col("log_miss") + F.col("gains")).alias("score"),
             "rank", "code",
         ).alias("_c"),
     )
-    fallback = lengths.select(
-        "_item", key,
+    best_without_shared = lengths.select("L").distinct().select(
+        "L",
         F.array_max(F.transform(region_array, lambda r: F.struct(
             (r["log_prior"] + F.col("L") * r["log_miss"]).alias("score"), r["rank"].alias("rank"), r["code"].alias("code")
         ))).alias("_c"),
     )
-    best = scored.unionByName(fallback).groupBy("_item", key).agg(F.max("_c").alias("_b"))
-    return best.select(key, F.col("_b.code").alias("code"), F.col("_b.score").alias("score"))
+    fallback = lengths.join(F.broadcast(best_without_shared), "L").select("_list", "_c")
+    best = scored.unionByName(fallback).groupBy("_list").agg(F.max("_c").alias("_b"))
+    keyed = rows.join(lists, ["user_tags", "machine_tags"])
+    return keyed.join(best, "_list").select(key, F.col("_b.code").alias("code"), F.col("_b.score").alias("score"))

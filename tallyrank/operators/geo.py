@@ -54,6 +54,14 @@ def filter_geotagged(photos: DataFrame, keep: list[str] | None = None) -> DataFr
     return parsed.filter(F.col("lon").isNotNull() & F.col("lat").isNotNull())
 
 
+def without_coordinates(photos: DataFrame) -> DataFrame:
+    """Rows lacking a usable position: a coordinate missing or not numeric."""
+    lon = parse_coordinate(F.col("longitude"))
+    lat = parse_coordinate(F.col("latitude"))
+    usable = (F.col("longitude") != "") & (F.col("latitude") != "") & lon.isNotNull() & lat.isNotNull()
+    return photos.filter(~F.coalesce(usable, F.lit(False)))
+
+
 def invalid_coordinates(photos: DataFrame) -> DataFrame:
     """Rows that are not a valid position, with the first reason that applies."""
     reasons = photos.select(
