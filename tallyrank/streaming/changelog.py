@@ -107,7 +107,16 @@ def latest_by_key(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def latest_batch(spark: SparkSession, output: str, part: str, before: int | None = None) -> DataFrame | None:
-    """Rows of the newest batch of ``part`` (below ``before`` when given)."""
+    """Rows of the newest batch of ``part`` (below ``before`` when given).
+
+    Batches run one after another, so the batch just before ``before`` is
+    read directly when it was published; only otherwise are all published
+    batches listed.
+    """
+    if before is not None:
+        previous = f"{output}/{part}/batch_id={before - 1}"
+        if _exists(spark, previous):
+            return spark.read.parquet(previous).drop("attempt").distinct()
     changes = read_changes(spark, output, part)
     if changes is None:
         return None
