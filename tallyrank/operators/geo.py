@@ -107,8 +107,17 @@ def _joinable_index(regions: DataFrame) -> DataFrame:
     region table, never on the fact data; it is measured here before broadcasting.
     """
     index = region_index(regions)
-    entries = index.agg(F.coalesce(F.sum(F.size("boxes")), F.lit(0)).alias("n")).first()["n"]
-    return F.broadcast(index) if entries <= BROADCAST_INDEX_ENTRIES else index
+    return F.broadcast(index) if index_entries(regions) <= BROADCAST_INDEX_ENTRIES else index
+
+
+def index_entries(regions: DataFrame) -> int:
+    """Number of (cell, box) entries the grid index will hold, from the boxes alone."""
+    boxes = usable_boxes(regions)
+    cells = (
+        (_cell(F.col("max_lon"), LON_CELLS) - _cell(F.col("min_lon"), LON_CELLS) + 1).cast("long")
+        * (_cell(F.col("max_lat"), LAT_CELLS) - _cell(F.col("min_lat"), LAT_CELLS) + 1).cast("long")
+    )
+    return int(boxes.agg(F.coalesce(F.sum(cells), F.lit(0))).first()[0])
 
 
 def _with_candidates(points: DataFrame, regions: DataFrame, how: str) -> DataFrame:

@@ -142,3 +142,12 @@ def test_top_k_is_a_prefix_of_top_k_plus_one(spark, data_root):
     assert five == [r for r in six if r[3] <= 5]
     ranked = sorted(tuple(r) for r in photo_plans.rank_tags(spark, folder).collect())
     assert six == [r for r in ranked if r[3] <= 6]
+
+
+def test_index_size_bound_is_exact(spark, data_root):
+    from tallyrank.plans import photos as photo_plans
+
+    for tables in ("sf0.01", "odd"):
+        regions = photo_plans.regions(spark, f"{data_root}/{tables}")
+        built = geo.region_index(regions).agg(F.sum(F.size("boxes"))).first()[0]
+        assert geo.index_entries(regions) == built
