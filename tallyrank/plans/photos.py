@@ -15,10 +15,12 @@ FLAGSHIP_K = 5
 
 
 def photos(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored photo listing (23 string columns)."""
     return load_table(spark, tables_dir, "photos")
 
 
 def regions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The region box table."""
     return load_table(spark, tables_dir, "regions")
 
 
@@ -30,59 +32,72 @@ def assigned_photos(spark: SparkSession, tables_dir: str, keep: list[str] | None
 
 
 def read_photos(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw dump lines split into ``dump_file, line_no`` and the 23 fields."""
     return split_photo_records(load_table(spark, tables_dir, "photo_dumps").select("dump_file", "line_no", "record"))
 
 
 def filter_geotagged(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows with numeric coordinates: ``photo_id, user_id, user_tags, machine_tags, lon, lat``."""
     return geo.filter_geotagged(photos(spark, tables_dir))
 
 
 def explode_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``photo_id, pos, tag`` for every tag occurrence of every row."""
     return tags.explode_tags(photos(spark, tables_dir).select("photo_id", "user_tags", "machine_tags"))
 
 
 def match_regions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every containing box of each geotagged row, with the distance to its centre."""
     points = geo.filter_geotagged(photos(spark, tables_dir), keep=["photo_id"])
     return geo.match_regions(points, regions(spark, tables_dir))
 
 
 def assign_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each geotagged row with its nearest containing box; unmatched rows drop."""
     return assigned_photos(spark, tables_dir, keep=["photo_id", "user_id"]).select(
         "photo_id", "user_id", "lon", "lat", "region_id", "code"
     )
 
 
 def unmatched_photos(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Geotagged rows inside no box, NaN and infinite positions included."""
     points = geo.filter_geotagged(photos(spark, tables_dir), keep=["photo_id"])
     return geo.unmatched_points(points, regions(spark, tables_dir))
 
 
 def invalid_coordinates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows without a valid position and the first reason that applies."""
     return geo.invalid_coordinates(photos(spark, tables_dir).select("photo_id", "longitude", "latitude"))
 
 
 def region_box_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Point, inverted and centre-outside flags for every box."""
     return geo.region_box_audit(regions(spark, tables_dir))
 
 
 def region_overlap_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Geotagged rows inside two or more boxes, with whether the nearest centre is tied."""
     points = geo.filter_geotagged(photos(spark, tables_dir), keep=["photo_id"])
     return geo.overlap_points(points, regions(spark, tables_dir))
 
 
 def region_overlap_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of boxes that share at least one point."""
     return geo.region_overlap_pairs(regions(spark, tables_dir))
 
 
 def observed_region_extents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per region: matched rows, their bounding box and mean position."""
     return geo.observed_region_extents(assigned_photos(spark, tables_dir, keep=[]))
 
 
 def tag_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``code, tag, n``: tag occurrences per region."""
     return tags.tag_counts(assigned_photos(spark, tables_dir, keep=["user_tags", "machine_tags"]))
 
 
 def rank_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``code, tag, n, rank``: every tag of every region in rank order."""
     return tags.rank_tags(tag_counts(spark, tables_dir))
 
 
@@ -92,54 +107,67 @@ def top_tags_by_country(spark: SparkSession, tables_dir: str, k: int = FLAGSHIP_
 
 
 def tag_counts_by_country_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``code, year, tag, n`` over rows with a usable year taken."""
     return tags.tag_counts_by_year(assigned_photos(spark, tables_dir, keep=["date_taken", "user_tags", "machine_tags"]))
 
 
 def top_tags_by_country_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five leading tags per region and year taken."""
     return tags.top_tags_by_year(assigned_photos(spark, tables_dir, keep=["date_taken", "user_tags", "machine_tags"]))
 
 
 def top_tags_global(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 most frequent tags over all rows."""
     return tags.top_tags_global(photos(spark, tables_dir).select("user_tags", "machine_tags"), k=20)
 
 
 def user_top_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each owner's three most used tags."""
     return tags.user_top_tags(photos(spark, tables_dir).select("user_id", "user_tags", "machine_tags"), k=3)
 
 
 def tag_photo_counts_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct photos and owners per region and tag."""
     return tags.tag_photo_counts(assigned_photos(spark, tables_dir))
 
 
 def tag_cooccurrence_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per region, matched rows carrying both tags of a pair."""
     return tags.tag_cooccurrence(assigned_photos(spark, tables_dir, keep=["user_tags", "machine_tags"]))
 
 
 def machine_tag_namespaces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Machine tags counted by namespace."""
     return tags.machine_tag_namespaces(photos(spark, tables_dir).select("machine_tags"))
 
 
 def photo_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Photo ids listed more than once, with row and version counts."""
     return photo_ops.photo_duplicates(photos(spark, tables_dir))
 
 
 def latest_photo_version(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per photo id (deterministic choice among versions)."""
     return photo_ops.latest_photo_version(photos(spark, tables_dir))
 
 
 def media_type_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Photo and video row counts per region."""
     return photo_ops.media_type_by_country(assigned_photos(spark, tables_dir, keep=["media_marker"]))
 
 
 def photos_per_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Matched rows and distinct photo ids per region."""
     return photo_ops.photos_per_country(assigned_photos(spark, tables_dir, keep=["photo_id"]))
 
 
 def users_per_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct owners per region."""
     return photo_ops.users_per_country(assigned_photos(spark, tables_dir, keep=["user_id"]))
 
 
 def sample_photos_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """About 1% of each region's matched rows, at least one per region."""
     assigned = assigned_photos(spark, tables_dir, keep=["photo_id", "user_id", "user_tags", "machine_tags"])
     return photo_ops.sample_per_region(assigned, fraction=0.01).select("photo_id", "code")
 

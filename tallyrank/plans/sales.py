@@ -13,6 +13,7 @@ from ..sources.tables import load_table, new_location
 
 
 def purchase_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored raw purchase lines."""
     return load_table(spark, tables_dir, "purchase_log")
 
 
@@ -22,6 +23,7 @@ def sales(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def read_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Purchase lines split into the seven named fields."""
     return split_sale_records(purchase_log(spark, tables_dir)).drop("fields")
 
 
@@ -34,26 +36,32 @@ def malformed_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def client_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``client, n, countries`` per client."""
     return ops.client_activity(sales(spark, tables_dir))
 
 
 def client_country_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``client, country, n``."""
     return ops.client_country_counts(sales(spark, tables_dir))
 
 
 def top_product_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The product with most records in each country."""
     return ops.top_product_by_country(sales(spark, tables_dir))
 
 
 def top_client(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The client with most records, with their countries."""
     return ops.top_client(sales(spark, tables_dir))
 
 
 def product_counts_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``country, product, n``."""
     return ops.product_counts_by_country(sales(spark, tables_dir))
 
 
 def top_clients_k(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The ten clients with most records, with rank."""
     return ops.top_clients(sales(spark, tables_dir), k)
 
 
@@ -84,8 +92,10 @@ def clean_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_product_by_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The product with the largest summed price in each country."""
     return ops.top_product_by_revenue(clean_purchases(spark, tables_dir))
 
 
 def monthly_purchases_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid purchases and revenue per country and month."""
     return ops.monthly_purchases(clean_purchases(spark, tables_dir))

@@ -19,18 +19,22 @@ def lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def read_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every stored line: ``book, line_no, line`` (one trailing CR removed)."""
     return lines(spark, tables_dir)
 
 
 def tokenize(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``book, line_no, pos, word`` for every token of every line."""
     return ops.tokenize(lines(spark, tables_dir))
 
 
 def drop_empty_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines that are not empty; lines of spaces or tabs stay."""
     return ops.drop_empty_lines(lines(spark, tables_dir))
 
 
 def word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``word, n`` over the whole corpus, the empty token included."""
     return ops.word_count(lines(spark, tables_dir).select("line"))
 
 
@@ -44,30 +48,37 @@ def word_count_nonempty(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def count_empty_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row: the number of empty lines."""
     return ops.count_empty_lines(lines(spark, tables_dir).select("line"))
 
 
 def most_frequent_word(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row: the most frequent token and its count (smallest word on a tie)."""
     return ops.most_frequent_word(lines(spark, tables_dir).select("line"))
 
 
 def word_count_by_book(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``book, word, n``: token counts per book."""
     return ops.word_count_by_book(lines(spark, tables_dir))
 
 
 def top_words_by_book(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``book, word, n, rank``: each book's ten most frequent tokens."""
     return ops.top_words_by_book(lines(spark, tables_dir), k=10)
 
 
 def empty_lines_by_book(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``book, lines, empty_lines`` per book."""
     return ops.empty_lines_by_book(lines(spark, tables_dir))
 
 
 def vocabulary_size(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row: ``tokens`` and ``distinct_words`` of the corpus."""
     return ops.vocabulary_size(lines(spark, tables_dir).select("line"))
 
 
 def book_line_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``book, lines, tokens, max_chars`` per book."""
     return ops.book_line_stats(lines(spark, tables_dir))
 
 
