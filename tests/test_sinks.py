@@ -114,3 +114,25 @@ def test_raw_photo_and_purchase_files(spark, scratch):
     log = read_sales_files(spark, f"{scratch}/sales")
     assert log.count() == 3
     assert [tuple(r) for r in complete_sales(log).collect()] == [("Lampe", "Zara", "Russie")]
+
+
+def test_staged_job_resumes_after_stage_one(spark, data_root, scratch):
+    folder = f"{data_root}/sf0.001"
+    work = f"{scratch}/resume"
+    # A stopped run that completed only stage one.
+    stage_table(photo_plans.tag_counts(spark, folder), f"{work}/counts")
+    before = sorted(os.listdir(f"{work}/counts"))
+    ranked = photo_plans.country_top_tags_staged_job(spark, folder, work)
+    assert sorted(os.listdir(f"{work}/counts")) == before
+    assert sorted(ranked.collect()) == sorted(photo_plans.top_tags_by_country(spark, folder).collect())
+    assert os.path.exists(f"{work}/report/_SUCCESS")
+
+
+def test_nonempty_job_reports_skipped_lines(spark, data_root, scratch):
+    from tallyrank.plans import text as text_plans
+
+    folder = f"{data_root}/sf0.01"
+    result = text_plans.run_word_count_nonempty_job(spark, folder, f"{scratch}/nonempty")
+    assert result.empty_lines == text_plans.count_empty_lines(spark, folder).first().empty_lines
+    written = {r.word: r.n for r in text_plans.word_count_nonempty_job(spark, folder, f"{scratch}/again").collect()}
+    assert written == {r.word: r.n for r in text_plans.word_count_nonempty(spark, folder).collect()}
