@@ -3,7 +3,9 @@
     spark-submit --py-files tallyrank.zip -m tallyrank.cli <job> <tables_dir> <output> [--k K]
 
 or ``python -m tallyrank.cli ...`` with PySpark installed.  ``tables_dir``
-holds the input tables as ``<name>.parquet``; ``output`` must not exist yet.
+holds the input tables as ``<name>.parquet``.  Report jobs refuse an
+existing ``output``; the ingest jobs and the staged top-tags job reuse their
+folder, so running them again loads only new files or resumes saved stages.
 The session's ``spark.checkpoint.dir`` must name a folder every executor can
 reach.
 """
