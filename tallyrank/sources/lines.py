@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.strings import drop_one_trailing_cr
+from .tables import ensure_checkpoint_dir
 
 
 def read_lines(book_lines: DataFrame) -> DataFrame:
@@ -30,14 +31,22 @@ def read_text_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+# Largest per-split offset table that is broadcast (one row per input split).
+BROADCAST_SPLITS = 1_000_000
+
+
 def number_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read text files as ``file_path, file_name, line_no, line`` in file order.
 
-    Each input split is read in order, so a line's position is the number of
-    lines in earlier splits of the same file plus its rank inside its own split.
-    Only the per-split line counts (one row per split) are combined across
-    splits; the lines themselves never leave their split's task.
+    Each input split is read in order and ``monotonically_increasing_id``
+    numbers a task's rows consecutively, so a line's position is the number of
+    lines in earlier splits of its file plus its distance from the first line
+    of its own split.  Only a table of one row per split (its line count and
+    first id) is computed and joined back; it is checkpointed, counted and
+    broadcast when within ``BROADCAST_SPLITS``, so the lines themselves are
+    never shuffled.
     """
+    ensure_checkpoint_dir(spark)
     raw = spark.read.text(path).select(
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_name").alias("file_name"),
@@ -45,22 +54,18 @@ def number_lines(spark: SparkSession, path: str) -> DataFrame:
         F.monotonically_increasing_id().alias("seq"),
         F.col("value").alias("line"),
     )
-    per_split = raw.groupBy("file_path", "block_start").agg(F.count(F.lit(1)).alias("lines"))
-    offsets = per_split.select(
-        "file_path",
-        "block_start",
-        (
-            F.sum("lines").over(
-                Window.partitionBy("file_path")
-                .orderBy("block_start")
-                .rowsBetween(Window.unboundedPreceding, -1)
-            )
-        ).alias("before"),
-    ).fillna(0, subset=["before"])
-    in_split = Window.partitionBy("file_path", "block_start").orderBy("seq")
-    return raw.join(offsets, ["file_path", "block_start"]).select(
+    earlier = Window.partitionBy("file_path").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
+    splits = (
+        raw.groupBy("file_path", "block_start")
+        .agg(F.count(F.lit(1)).alias("lines"), F.min("seq").alias("first_seq"))
+        .withColumn("before", F.coalesce(F.sum("lines").over(earlier), F.lit(0)))
+        .drop("lines")
+        .checkpoint(eager=True)
+    )
+    side = F.broadcast(splits) if splits.count() <= BROADCAST_SPLITS else splits
+    return raw.join(side, ["file_path", "block_start"]).select(
         "file_path",
         "file_name",
-        (F.col("before") + F.row_number().over(in_split)).cast("bigint").alias("line_no"),
+        (F.col("before") + F.col("seq") - F.col("first_seq") + 1).cast("bigint").alias("line_no"),
         "line",
     )
