@@ -74,7 +74,7 @@ def ingest_photo_dumps(spark: SparkSession, dumps: DataFrame, work_dir: str) ->
     ops.photo_quarantine(split).write.parquet(f"{work_dir}/quarantine/{suffix}")
     files = new_lines.groupBy("dump_file").agg(F.count(F.lit(1)).alias("lines"))
     files.write.parquet(f"{work_dir}/manifest/{suffix}")
-    return int(files.agg(F.sum("lines")).first()[0])
+    return int(spark.read.parquet(f"{work_dir}/manifest/{suffix}").agg(F.sum("lines")).first()[0])
 
 
 def _newest_snapshot(spark: SparkSession, work_dir: str) -> tuple[str, DataFrame] | None:
