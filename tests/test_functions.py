@@ -69,3 +69,27 @@ def test_machine_tag_list(spark):
     df = spark.createDataFrame([("geo%3Ak%3D1,upload%3Ab",), ("",), ("%zz",)], "m string")
     got = [r.t for r in df.select(machine_tag_list(F.col("m")).alias("t")).collect()]
     assert got == [["geo:k=1", "upload:b"], [], None]
+
+
+def token_rule(line: str) -> list[str]:
+    """The corpus tokenizing rule in plain Python."""
+    import re
+
+    tokens = []
+    for piece in split_rule(line, " "):
+        piece = re.sub(r"[ \t\n\x0b\f\r]*,[ \t\n\x0b\f\r]*$", "", piece, count=1)
+        tokens.append(piece.strip("".join(chr(c) for c in range(0x21))))
+    return tokens
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.lists(st.text(alphabet="ab ,\t\x0b\r\x01é\xa0", max_size=14), min_size=1, max_size=30))
+def test_tokenizer_matches_the_rule(spark, lines):
+    from tallyrank.operators.text import tokenize
+
+    df = spark.createDataFrame([("b", i, t) for i, t in enumerate(lines)], "book string, line_no long, line string")
+    got = {}
+    for r in tokenize(df).collect():
+        got.setdefault(r.line_no, []).append((r.pos, r.word))
+    for i, line in enumerate(lines):
+        assert [w for _, w in sorted(got.get(i, []))] == token_rule(line), repr(line)
