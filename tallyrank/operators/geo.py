@@ -104,7 +104,11 @@ def _joinable_index(regions: DataFrame) -> DataFrame:
     """The grid index, marked for broadcast when its checked size allows it.
 
     The grid has a fixed number of cells, so the index size depends only on the
-    region table, never on the fact data; it is measured here before broadcasting.
+    region table, never on the fact data; it is measured here before
+    broadcasting.  Beyond the limit the points are shuffled on their cell, and
+    a cell holding a large share of the points (a popular place) is split by
+    adaptive execution's skew-join handling, which replicates that cell's
+    index row to every piece.
     """
     index = region_index(regions)
     return F.broadcast(index) if index_entries(regions) <= BROADCAST_INDEX_ENTRIES else index
