@@ -113,3 +113,35 @@ def test_compaction_keeps_the_current_table(spark, scratch):
     assert {r.word: r.n for r in jobs.current_word_counts(spark, output).collect()} == want
     assert jobs.compact_word_counts(spark, output) == 2
     assert {r.word: r.n for r in jobs.current_word_counts(spark, output).collect()} == want
+
+
+def test_top_tags_follow_rising_tags(spark, scratch):
+    from tallyrank.operators import geo, tags
+    from tallyrank.sources.photos import PHOTO_FIELDS
+
+    landing, checkpoint, output = f"{scratch}/in", f"{scratch}/ckpt", f"{scratch}/out"
+    schema = ", ".join(f"{f} string" for f in PHOTO_FIELDS)
+    regions = spark.createDataFrame(
+        [(0, "ZZ", 0.0, 0.0, 10.0, 10.0, 5.0, 5.0), (1, "YY", 20.0, 20.0, 30.0, 30.0, 25.0, 25.0)],
+        "region_id int, code string, min_lon double, min_lat double, max_lon double, max_lat double, centre_lon double, centre_lat double",
+    )
+
+    def photo(i: int, lon: str, user_tags: str) -> tuple:
+        # A made-up photo row for the test.
+        values = {f: "" for f in PHOTO_FIELDS}
+        values.update(photo_id=str(i), longitude=lon, latitude=lon, user_tags=user_tags)
+        return tuple(values[f] for f in PHOTO_FIELDS)
+
+    batches = [
+        [photo(1, "1", "a,a,a,b,b,c"), photo(2, "21", "x")],
+        [photo(3, "2", "c,c,c")],  # c rises above b, then above a
+        [photo(4, "3", "b,b,b,b,b"), photo(5, "22", "y,y")],  # b leads, y passes x
+    ]
+    for rows in batches:
+        _write(spark, rows, schema, landing)
+    run_to_completion(jobs.running_top_tags(_stream(spark, schema, landing), regions, checkpoint, output, k=2))
+    got = sorted(tuple(r) for r in jobs.current_top_tags(spark, output).collect())
+    everything = spark.createDataFrame([r for b in batches for r in b], schema)
+    assigned = geo.assign_region(geo.filter_geotagged(everything), regions)
+    want = sorted(tuple(r) for r in tags.top_tags_by_country(assigned, k=2).collect())
+    assert got == want == [("YY", "x", 1, 2), ("YY", "y", 2, 1), ("ZZ", "b", 7, 1), ("ZZ", "c", 4, 2)]
