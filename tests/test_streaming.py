@@ -145,3 +145,25 @@ def test_top_tags_follow_rising_tags(spark, scratch):
     assigned = geo.assign_region(geo.filter_geotagged(everything), regions)
     want = sorted(tuple(r) for r in tags.top_tags_by_country(assigned, k=2).collect())
     assert got == want == [("YY", "x", 1, 2), ("YY", "y", 2, 1), ("ZZ", "b", 7, 1), ("ZZ", "c", 4, 2)]
+
+
+def test_streamed_photo_ingest_with_compaction(spark, scratch):
+    import datetime as dt
+
+    landing, checkpoint, output = f"{scratch}/in", f"{scratch}/ckpt", f"{scratch}/out"
+    schema = "dump_file string, line_no long, received_at timestamp, record string"
+
+    def record(photo_id: str, title: str) -> str:
+        # A made-up 23-field photo record for the test.
+        return "\t".join([photo_id, "u", "", "", "0", "", title] + [""] * 16)
+
+    first = [("d1", 1, dt.datetime(2014, 1, 1), record("1", "old")), ("d1", 2, dt.datetime(2014, 1, 1), "bad\tline")]
+    second = [("d2", 1, dt.datetime(2014, 2, 1), record("1", "new")), ("d2", 2, dt.datetime(2014, 2, 1), record("2", "b"))]
+    _write(spark, first, schema, landing)
+    run_to_completion(jobs.running_photo_ingest(_stream(spark, schema, landing), checkpoint, output))
+    assert jobs.compact_ingested_photos(spark, output) == 0
+    _write(spark, second, schema, landing)
+    run_to_completion(jobs.running_photo_ingest(_stream(spark, schema, landing), checkpoint, output))
+    table = {r.photo_id: r.title for r in jobs.current_ingested_photos(spark, output).collect()}
+    assert table == {"1": "new", "2": "b"}
+    assert [(r.dump_file, r.field_count) for r in jobs.current_photo_quarantine(spark, output).collect()] == [("d1", 2)]
