@@ -114,7 +114,7 @@ def predict(model: TagModel, photos: DataFrame, key: str = "photo_id") -> DataFr
             (r["log_prior"] + F.col("L") * r["log_miss"]).alias("score"), r["rank"].alias("rank"), r["code"].alias("code")
         ))).alias("_c"),
     )
-    fallback = lengths.join(F.broadcast(best_without_shared), "L").select("_list", "_c")
+    fallback = lengths.join(best_without_shared, "L").select("_list", "_c")
     best = scored.unionByName(fallback).groupBy("_list").agg(F.max("_c").alias("_b"))
     keyed = rows.join(lists, ["user_tags", "machine_tags"])
     return keyed.join(best, "_list").select(key, F.col("_b.code").alias("code"), F.col("_b.score").alias("score"))

@@ -61,7 +61,8 @@ def sample_per_region(assigned: DataFrame, fraction: float = 0.01, seed: int = 7
     A row is kept when a hash of its content and ``seed`` falls below
     ``fraction``; each region also keeps its row with the smallest hash, so a
     small region is never left out.  The hash makes the sample repeatable when
-    tasks are retried.
+    tasks are retried.  The per-region minimum table holds one row per region,
+    bounded by the region table, and is broadcast.
     """
     if not 0 < fraction <= 1:
         raise ValueError("fraction must be in (0, 1]")
