@@ -45,6 +45,11 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def _committed_part(spark: SparkSession, work_dir: str, part: str) -> DataFrame | None:
+    """Rows of ``part`` from committed attempts only.
+
+    The run list holds one row per completed run (it grows with job runs, not
+    with data) and is broadcast to filter the data without a shuffle.
+    """
     committed = _committed(spark, work_dir)
     if committed is None or not _exists(spark, f"{work_dir}/{part}"):
         return None
