@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ..operators import text as ops
 from ..sources.lines import read_lines as normalise_lines
+from ..sources.lines import scan_text_files
 from ..sources.reports import read_report, read_shards, write_report, write_sharded
 from ..sources.tables import load_table, new_location
 
@@ -47,6 +48,11 @@ def word_count_nonempty(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.word_count_nonempty(lines(spark, tables_dir).select("line"), Observation("skipped_lines"))
 
 
+def word_count_files(spark: SparkSession, path: str) -> DataFrame:
+    """``word, n`` over a corpus delivered as plain text files under ``path``."""
+    return ops.word_count(scan_text_files(spark, path).select("line"))
+
+
 def count_empty_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row: the number of empty lines."""
     return ops.count_empty_lines(lines(spark, tables_dir).select("line"))

@@ -17,6 +17,18 @@ def read_lines(book_lines: DataFrame) -> DataFrame:
     return book_lines.select("book", "line_no", drop_one_trailing_cr(F.col("line")).alias("line"))
 
 
+def scan_text_files(spark: SparkSession, path: str) -> DataFrame:
+    """Scan text files into ``book, line`` rows when positions are not needed.
+
+    ``book`` is the file's name.  One trailing carriage return is removed;
+    empty lines are kept.  Cheaper than ``read_text_files`` (no numbering).
+    """
+    return spark.read.text(path).select(
+        F.col("_metadata.file_name").alias("book"),
+        drop_one_trailing_cr(F.col("value")).alias("line"),
+    )
+
+
 def read_text_files(spark: SparkSession, path: str) -> DataFrame:
     """Scan text files into ``book, line_no, line`` rows, keeping empty lines.
 

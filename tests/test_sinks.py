@@ -136,3 +136,16 @@ def test_nonempty_job_reports_skipped_lines(spark, data_root, scratch):
     assert result.empty_lines == text_plans.count_empty_lines(spark, folder).first().empty_lines
     written = {r.word: r.n for r in text_plans.word_count_nonempty_job(spark, folder, f"{scratch}/again").collect()}
     assert written == {r.word: r.n for r in text_plans.word_count_nonempty(spark, folder).collect()}
+
+
+def test_word_count_over_text_files(spark, scratch):
+    from tallyrank.plans import text as text_plans
+
+    os.makedirs(f"{scratch}/corpus")
+    # Made-up book files for the test; one uses CRLF line ends.
+    with open(f"{scratch}/corpus/a.txt", "w", encoding="utf-8", newline="") as handle:
+        handle.write("The the\r\n\r\na,,  b\r\n")
+    with open(f"{scratch}/corpus/b.txt", "w", encoding="utf-8", newline="") as handle:
+        handle.write("the\n\n \n")
+    got = {r.word: r.n for r in text_plans.word_count_files(spark, f"{scratch}/corpus").collect()}
+    assert got == {"The": 1, "the": 2, "": 3, "a,": 1, "b": 1}
