@@ -130,3 +130,28 @@ def machine_tag_namespaces(photos: DataFrame) -> DataFrame:
     """``namespace, n``: machine tags counted by the text before the first colon."""
     tags = photos.select(F.explode(machine_tag_list(F.col("machine_tags"))).alias("tag"))
     return tags.groupBy(tag_namespace(F.col("tag")).alias("namespace")).agg(F.count(F.lit(1)).alias("n"))
+
+
+def tag_trends(assigned: DataFrame, k: int = 5) -> DataFrame:
+    """``code, month, tag, n, previous_n, change`` for each region's leading tags by upload month.
+
+    ``month`` is the upload month (UTC, ``yyyy-MM``) from ``date_uploaded``
+    (Unix seconds); rows without a usable upload time are skipped.  For the
+    ``k`` leading tags of every region and month, ``previous_n`` is the tag's
+    count in that region in the calendar month before (0 when absent) and
+    ``change`` is ``n - previous_n``.
+    """
+    uploaded = F.timestamp_seconds(F.col("date_uploaded").try_cast("bigint"))
+    dated = assigned.withColumn("_at", uploaded).filter(F.col("_at").isNotNull()).withColumn(
+        "_month", (F.year("_at") * 12 + F.month("_at") - 1).cast("int")
+    )
+    monthly = tags_of(dated, ["code", "_month"]).groupBy("code", "_month", "tag").agg(F.count(F.lit(1)).alias("n"))
+    leading = rank_within(monthly, ["code", "_month"], tag_order(), k)
+    before = monthly.select(
+        "code", "tag", (F.col("_month") + 1).alias("_month"), F.col("n").alias("previous_n")
+    )
+    joined = leading.join(before, ["code", "tag", "_month"], "left").fillna(0, subset=["previous_n"])
+    month = F.format_string("%04d-%02d", F.floor(F.col("_month") / 12).cast("int"), (F.col("_month") % 12 + 1).cast("int"))
+    return joined.select(
+        "code", month.alias("month"), "tag", "n", "previous_n", (F.col("n") - F.col("previous_n")).alias("change")
+    )

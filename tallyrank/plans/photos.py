@@ -225,3 +225,9 @@ def stage_tag_counts(spark: SparkSession, tables_dir: str, output: str | None =
     """Save the full per-region tag count table and return it read back."""
     output = output or new_location(spark, "tag-counts")
     return stage_table(tag_counts(spark, tables_dir), output)
+
+
+def tag_trends_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each region's five leading tags per upload month, against the month before."""
+    assigned = assigned_photos(spark, tables_dir, keep=["date_uploaded", "user_tags", "machine_tags"])
+    return tags.tag_trends(assigned, k=5)

@@ -215,3 +215,14 @@ SELECT f[1] AS photo_id, f[2] AS user_id, f[3] AS user_nickname, f[4] AS date_ta
        f[20] AS secret, f[21] AS secret_original, f[22] AS extension_original, f[23] AS media_marker
 FROM v
 """
+
+TAG_TRENDS_BY_COUNTRY_SQL = (
+    "WITH" + _GEO + ",\ndated AS (SELECT *, to_timestamp(TRY_CAST(date_uploaded AS BIGINT)) AS uploaded_at FROM assigned),\n"
+    "dated_ok AS (SELECT *, CAST(year(uploaded_at AT TIME ZONE 'UTC') * 12 + month(uploaded_at AT TIME ZONE 'UTC') - 1 AS INTEGER) AS m "
+    "FROM dated WHERE uploaded_at IS NOT NULL),"
+    + _tags_from("dated_ok", "code, m")
+    + ",\nmonthly AS (SELECT code, m, tag, count(*) AS n FROM tags_dated_ok GROUP BY code, m, tag),\n"
+    "top_monthly AS (SELECT * FROM monthly QUALIFY row_number() OVER (PARTITION BY code, m ORDER BY n DESC, tag) <= 5)\n"
+    "SELECT l.code, printf('%04d-%02d', l.m // 12, l.m % 12 + 1) AS month, l.tag, l.n, coalesce(p.n, 0) AS previous_n, "
+    "l.n - coalesce(p.n, 0) AS change FROM top_monthly l LEFT JOIN monthly p ON p.code = l.code AND p.tag = l.tag AND p.m = l.m - 1"
+)
