@@ -32,3 +32,16 @@ def test_top_client_reads_one_column(spark, data_root):
     plan = _plan(sales.top_client(spark, f"{data_root}/sf0.01"))
     assert "ReadSchema: struct<record:string>" in plan
     assert "TakeOrderedAndProject" in plan or "TopK" in plan or "limit" in plan.lower()
+
+
+def test_line_numbering_does_not_shuffle_lines(spark, scratch):
+    import os
+
+    from tallyrank.sources.lines import number_lines
+
+    os.makedirs(f"{scratch}/t")
+    with open(f"{scratch}/t/a.txt", "w", encoding="utf-8") as handle:
+        handle.write("\n".join(f"line {i}" for i in range(500)))
+    plan = _plan(number_lines(spark, f"{scratch}/t"))
+    assert "BroadcastHashJoin" in plan
+    assert "hashpartitioning(file_path" not in plan
