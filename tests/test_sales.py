@@ -53,3 +53,16 @@ def test_read_sales_fields(spark):
 def test_empty_input_gives_no_leader(spark):
     empty = spark.createDataFrame([], "product string, client string, country string")
     assert sales.top_client(empty).collect() == []
+
+
+def test_ties_go_to_the_smallest_name(spark):
+    # Made-up purchases with equal counts.
+    rows = [("P2", "bob", "X"), ("P1", "bob", "X"), ("P2", "Bob", "Y"), ("P1", "Bob", "Y"),
+            ("Zed", "al", "Z"), ("Abe", "al", "Z"), (" Abe", "al", "Z")]
+    s = spark.createDataFrame(rows, "product string, client string, country string")
+    leader = [(r.client, r.n) for r in sales.top_client(s).collect()]
+    assert leader == [("al", 3)]
+    tie = spark.createDataFrame(rows[:4], "product string, client string, country string")
+    assert [(r.client, r.n) for r in sales.top_client(tie).collect()] == [("Bob", 2)]
+    best = {r.country: r.product for r in sales.top_product_by_country(s).collect()}
+    assert best == {"X": "P1", "Y": "P1", "Z": " Abe"}
