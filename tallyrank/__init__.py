@@ -10,6 +10,7 @@ Layout:
     operators  DataFrame -> DataFrame building blocks
     plans      whole jobs and table-level queries over a folder of tables
     streaming  Structured Streaming versions of the running jobs
+    cli        command-line runner for the batch jobs
 """
 
 __version__ = "0.1.0"
