@@ -155,3 +155,18 @@ def tag_trends(assigned: DataFrame, k: int = 5) -> DataFrame:
     return joined.select(
         "code", month.alias("month"), "tag", "n", "previous_n", (F.col("n") - F.col("previous_n")).alias("change")
     )
+
+
+def top_tags_by_week(assigned: DataFrame, k: int = 5) -> DataFrame:
+    """``code, week, tag, n, rank``: the ``k`` leading tags per region and upload week.
+
+    ``week`` is the Monday (UTC, ``yyyy-MM-dd``) starting the week of the
+    upload time ``date_uploaded`` (Unix seconds); rows without a usable upload
+    time are skipped.
+    """
+    uploaded = F.timestamp_seconds(F.col("date_uploaded").try_cast("bigint"))
+    dated = assigned.withColumn("_at", uploaded).filter(F.col("_at").isNotNull()).withColumn(
+        "week", F.date_format(F.date_trunc("week", F.col("_at")), "yyyy-MM-dd")
+    )
+    counts = tags_of(dated, ["code", "week"]).groupBy("code", "week", "tag").agg(F.count(F.lit(1)).alias("n"))
+    return rank_within(counts, ["code", "week"], tag_order(), k).select("code", "week", "tag", "n", "rank")

@@ -231,3 +231,9 @@ def tag_trends_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each region's five leading tags per upload month, against the month before."""
     assigned = assigned_photos(spark, tables_dir, keep=["date_uploaded", "user_tags", "machine_tags"])
     return tags.tag_trends(assigned, k=5)
+
+
+def top_tags_by_country_week(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five leading tags per region and upload week (Monday start, UTC)."""
+    assigned = assigned_photos(spark, tables_dir, keep=["date_uploaded", "user_tags", "machine_tags"])
+    return tags.top_tags_by_week(assigned, k=5)

@@ -226,3 +226,13 @@ TAG_TRENDS_BY_COUNTRY_SQL = (
     "SELECT l.code, printf('%04d-%02d', l.m // 12, l.m % 12 + 1) AS month, l.tag, l.n, coalesce(p.n, 0) AS previous_n, "
     "l.n - coalesce(p.n, 0) AS change FROM top_monthly l LEFT JOIN monthly p ON p.code = l.code AND p.tag = l.tag AND p.m = l.m - 1"
 )
+
+TOP_TAGS_BY_COUNTRY_WEEK_SQL = (
+    "WITH" + _GEO + ",\ndated AS (SELECT *, to_timestamp(TRY_CAST(date_uploaded AS BIGINT)) AS uploaded_at FROM assigned),\n"
+    "dated_ok AS (SELECT *, strftime(date_trunc('week', uploaded_at AT TIME ZONE 'UTC'), '%Y-%m-%d') AS week "
+    "FROM dated WHERE uploaded_at IS NOT NULL),"
+    + _tags_from("dated_ok", "code, week")
+    + ",\nweekly AS (SELECT code, week, tag, count(*) AS n FROM tags_dated_ok GROUP BY code, week, tag)\n"
+    "SELECT code, week, tag, n, CAST(row_number() OVER (PARTITION BY code, week ORDER BY n DESC, tag) AS INTEGER) AS rank "
+    "FROM weekly QUALIFY rank <= 5"
+)
