@@ -1,12 +1,13 @@
-"""Connected components of a co-occurrence graph, as rounds of DataFrame joins.
+"""Connected components of a graph, as rounds of DataFrame joins.
 
 The algorithm alternates the large-star and small-star operations of Kiveris
 et al., "Connected Components in MapReduce and Beyond" (SoCC 2014): every
 round links each node to the smallest node it knows of, and the graph
 converges to one star per component, centred on the component's smallest
 node, in O(log^2 n) rounds.  Each round is an aggregate and a join on node
-ids; hub nodes are handled by partial aggregation and adaptive skew joins.
-The edge table is checkpointed between rounds to keep lineage short.
+ids; the joins let adaptive execution split a hub's edges over several tasks
+(see ``operators.joins``).  The edge table is checkpointed between rounds to
+keep lineage short.
 """
 
 from __future__ import annotations
@@ -15,59 +16,61 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..sources.tables import ensure_checkpoint_dir
-
-MAX_ROUNDS = 64
-
-
-def _symmetric(edges: DataFrame) -> DataFrame:
-    return edges.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
-        edges.select(F.col("b").alias("u"), F.col("a").alias("v"))
-    )
+from .joins import join_per_key
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link every larger neighbour of ``u`` to the smallest node around ``u``."""
-    sym = _symmetric(edges)
+    sym = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
     smallest = sym.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m"))
-    return sym.join(smallest, "u").filter(F.col("v") > F.col("u")).select(
-        F.col("v").alias("a"), F.col("m").alias("b")
-    ).distinct()
+    joined = join_per_key(sym, smallest, ["u"]).filter(F.col("v") > F.col("u"))
+    return joined.select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link ``u`` and its smaller neighbours to the smallest of them."""
-    oriented = edges.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
-    smallest = oriented.groupBy("u").agg(F.min("v").alias("m"))
-    joined = oriented.join(smallest, "u")
-    neighbours = joined.filter(F.col("v") != F.col("m")).select(F.col("v").alias("a"), F.col("m").alias("b"))
-    centre = joined.select(F.col("u").alias("a"), F.col("m").alias("b"))
-    return neighbours.unionByName(centre).distinct()
+    smallest = edges.groupBy("u").agg(F.min("v").alias("m"))
+    joined = join_per_key(edges, smallest, ["u"])
+    neighbours = joined.filter(F.col("v") != F.col("m")).select(F.col("v").alias("u"), F.col("m").alias("v"))
+    return neighbours.unionByName(smallest.select("u", F.col("m").alias("v"))).distinct()
 
 
 def _is_star_forest(edges: DataFrame) -> bool:
-    """True when no edge's smaller end is itself the larger end of another edge."""
-    oriented = edges.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
-    inner = oriented.join(oriented.select(F.col("u").alias("v")).distinct(), "v", "left_semi")
-    return inner.limit(1).count() == 0
+    """True when every node has one centre at most, and no centre has one itself."""
+    ends = edges.select(F.col("u").alias("node"), F.lit(1).alias("out"), F.lit(0).alias("centre")).unionByName(
+        edges.select(F.col("v").alias("node"), F.lit(0).alias("out"), F.lit(1).alias("centre"))
+    )
+    unsettled = ends.groupBy("node").agg(F.sum("out").alias("out"), F.max("centre").alias("centre")).filter(
+        (F.col("out") > 1) | ((F.col("out") > 0) & (F.col("centre") > 0))
+    )
+    return unsettled.isEmpty()
+
 
+def component_leaders(edges: DataFrame) -> DataFrame:
+    """``node, component`` for every node that has an edge to another one.
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+    ``edges`` has ``a`` and ``b`` (undirected; self-loops and repeats allowed).
+    The component is its smallest node, which is itself left out.
+    """
+    ensure_checkpoint_dir(edges.sparkSession)
+    current = (
+        edges.filter(F.col("a") != F.col("b"))
+        .select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
+        .distinct()
+        .checkpoint(eager=True)
+    )
+    while not _is_star_forest(current):
+        current = _small_star(_large_star(current)).checkpoint(eager=True)
+    return current.select(F.col("u").alias("node"), F.col("v").alias("component"))
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``node, component``: each node with the smallest node of its component.
 
     ``nodes`` has a ``node`` column; ``edges`` has ``a`` and ``b`` (undirected,
     self-loops and repeats allowed).  Nodes without edges are their own
     component.
     """
-    ensure_checkpoint_dir(nodes.sparkSession)
-    current = edges.filter(F.col("a") != F.col("b")).select("a", "b").distinct().checkpoint(eager=True)
-    for _ in range(max_rounds):
-        current = _small_star(_large_star(current)).checkpoint(eager=True)
-        if _is_star_forest(current):
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    leaders = current.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("component"))
-    leaders = leaders.groupBy("node").agg(F.min("component").alias("component"))
-    return nodes.select("node").distinct().join(leaders, "node", "left").select(
+    return nodes.select("node").distinct().join(component_leaders(edges), "node", "left").select(
         "node", F.coalesce("component", "node").alias("component")
     )
