@@ -9,6 +9,8 @@ under the MIT License." stand on a line of their own.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,15 +52,24 @@ KNOWN = [
 ]
 
 
+def _where(signs: list[str], pattern: str, common: str):
+    """Replace ``pattern`` in a text that holds one of ``signs``; searching for these is cheap."""
+
+    def step(text: Column) -> Column:
+        present = reduce(Column.__or__, [F.contains(text, F.lit(s)) for s in signs])
+        return F.when(present, F.regexp_replace(text, pattern, common)).otherwise(text)
+
+    return step
+
+
 def canonical_lines(text: Column) -> Column:
     """The text's lines in canonical form: words parted by single spaces."""
-    out = F.lower(text)
-    marked = F.contains(out, F.lit("copyright")) | F.contains(out, F.lit("©")) | F.contains(out, F.lit("(c)")) | F.contains(out, F.lit("all rights"))
-    out = F.when(marked, F.regexp_replace(out, COPYRIGHT_LINE, "")).otherwise(out)
-    for sign, pattern, common in SPELLINGS:
-        out = F.when(F.contains(out, F.lit(sign)), F.regexp_replace(out, pattern, common)).otherwise(out)
-    out = F.regexp_replace(F.regexp_replace(out, r"[^\p{L}\p{N}\n]+", " "), r" ?\n ?", "\n")
-    return F.split(F.trim(out), "\n")
+    out = F.array(F.lower(text))
+    steps = [_where(["copyright", "©", "(c)", "all rights"], COPYRIGHT_LINE, "")]
+    for step in steps + [_where([sign], pattern, common) for sign, pattern, common in SPELLINGS]:
+        out = F.transform(out, step)
+    out = F.transform(out, lambda t: F.regexp_replace(F.regexp_replace(t, r"[^\p{L}\p{N}\n]+", " "), r" ?\n ?", "\n"))
+    return F.split(F.trim(F.get(out, F.lit(0))), "\n")
 
 
 def _digest(lines: Column) -> Column:
