@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Distinct parts that a task remembers with their ids before it starts afresh.
-REMEMBERED = 300_000
+REMEMBERED = 200_000
 
 
 def read_ranks(spark: SparkSession, path: str) -> list[tuple[bytes, int]]:
@@ -86,54 +86,31 @@ class Coder(dict):
 
 
 def encode(text: Column, ranks: list[tuple[bytes, int]]) -> Column:
-    """The token ids of a text column, as an array; null and empty give an empty one."""
-    shared = SparkSession.active().sparkContext.broadcast(ranks)
-
-    def ids(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        coder = Coder(shared.value)
-        for batch in texts:
-            rows = [coder.encode(text.as_py()) for text in batch]
-            ends = np.cumsum([0, *(len(r) // 4 for r in rows)], dtype=np.int32)
-            yield pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(rows), "<i4"))
-
-    return F.arrow_udf(ids, "array<int>")(text)
+    """``struct(ids, decoded)`` of a text column; null counts as empty.
 
-
-def decode(ids: Column, ranks: list[tuple[bytes, int]]) -> Column:
-    """The bytes that an array of token ids stands for; null gives no bytes."""
+    ``ids`` holds the token ids as little-endian unsigned 32-bit integers, the
+    form in which training jobs read them, and ``decoded`` the bytes that these
+    ids stand for.
+    """
     shared = SparkSession.active().sparkContext.broadcast(ranks)
 
-    def texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def coded(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        coder = Coder(shared.value)
         token = {i: t for t, i in shared.value}.__getitem__
-        for batch in batches:
-            yield pa.array([b"".join(map(token, row.as_py() or ())) for row in batch], pa.binary())
-
-    return F.arrow_udf(texts, "binary")(ids)
-
-
-def _id_bytes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    for batch in batches:
-        yield pa.array([row.values.to_numpy(zero_copy_only=False).astype("<u4").tobytes() for row in batch], pa.binary())
-
-
-def encoded_documents(docs: DataFrame, ranks: list[tuple[bytes, int]], id_col: str = "doc_id", text_col: str = "text", keep: list[str] = []) -> DataFrame:
-    """``id, ids, decoded`` of every document: its token ids and the text read back from them.
-
-    Columns named in ``keep`` come in between.
-    """
-    ids = docs.select(id_col, *keep, encode(F.col(text_col), ranks).alias("ids"))
-    return ids.select(id_col, *keep, "ids", decode(F.col("ids"), ranks).alias("decoded"))
+        for batch in texts:
+            ids = [coder.encode(text.as_py()) for text in batch]
+            decoded = [b"".join(map(token, np.frombuffer(row, "<u4").tolist())) for row in ids]
+            yield pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(decoded, pa.binary())], ["ids", "decoded"])
 
+    return F.arrow_udf(coded, "struct<ids: binary, decoded: binary>")(text)
 
-def token_digests(encoded: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """``id, n_tokens, ids_sha256, decoded_sha256`` of encoded documents.
 
-    The first digest is over the ids as little-endian unsigned 32-bit integers.
-    """
-    packed = F.arrow_udf(_id_bytes, "binary")
-    return encoded.select(
+def token_digests(docs: DataFrame, ranks: list[tuple[bytes, int]], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``id, n_tokens, ids_sha256, decoded_sha256`` of every document."""
+    coded = docs.select(id_col, encode(F.col(text_col), ranks).alias("coded"))
+    return coded.select(
         id_col,
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(packed("ids"), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        (F.octet_length("coded.ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("coded.ids", 256).alias("ids_sha256"),
+        F.sha2("coded.decoded", 256).alias("decoded_sha256"),
     )

@@ -82,4 +82,4 @@ def document_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: token count and digests of its ids and of the text decoded from them."""
     docs = load_table(spark, tables_dir, "documents")
-    return byte_bpe.token_digests(byte_bpe.encoded_documents(docs, vocabulary(spark)))
+    return byte_bpe.token_digests(docs, vocabulary(spark))
