@@ -48,9 +48,10 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """``doc_id, ids, n_tokens, intact``: token ids, and whether they decode to the text."""
-    encoded = byte_bpe.encoded_documents(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")), vocabulary(spark), keep=["text"])
-    return encoded.select("doc_id", "ids", F.size("ids").alias("n_tokens"), (F.col("decoded") == F.col("text").cast("binary")).alias("intact"))
+    """``doc_id, n_tokens, ids, intact``: token ids as bytes, and whether they decode to the text."""
+    coded = docs.select("doc_id", "text", byte_bpe.encode(F.col("text"), vocabulary(spark)).alias("coded"))
+    intact = F.col("coded.decoded") == F.coalesce("text", F.lit("")).cast("binary")
+    return coded.select("doc_id", (F.octet_length("coded.ids") / 4).cast("long").alias("n_tokens"), F.col("coded.ids").alias("ids"), intact.alias("intact"))
 
 
 STAGES = [
