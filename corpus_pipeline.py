@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyrank.llm import byte_bpe, decontamination, language, near_duplicates, secrets
 from tallyrank.llm.queries import secret_ratios, vocabulary
+from tallyrank.operators.joins import keep_ids
 from tallyrank.sources.staging import stage_table
 from tallyrank.sources.tables import load_table, new_location
 
@@ -26,14 +27,13 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies."""
-    kept = near_duplicates.near_duplicates(docs).filter("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    return keep_ids(docs, near_duplicates.near_duplicates(docs).filter("NOT kept").select("doc_id"), "left_anti")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents of which a twentieth or more stands in benchmark items."""
     found = decontamination.contamination(docs, load_table(spark, tables_dir, "benchmark"))
-    return docs.join(found.filter("contaminated").select("doc_id"), "doc_id", "left_anti")
+    return keep_ids(docs, found.filter("contaminated").select("doc_id"), "left_anti")
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
