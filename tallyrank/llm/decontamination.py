@@ -19,6 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
+from ..operators.joins import keep_ids
+
 SPAN = 13
 GRAM = 5
 WINDOW = SPAN - GRAM + 1
@@ -70,8 +72,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
         rows, wanted = texts, items.filter(F.size("words") == length if length < SPAN else F.size("words") >= SPAN)
         if length == SPAN:
             shared = _fingerprints(wanted, "item").select("fingerprint").distinct()
-            found = _fingerprints(texts, "id").join(shared, "fingerprint").select("id").distinct()
-            rows = texts.join(found, "id")
+            rows = keep_ids(texts, _fingerprints(texts, "id").join(shared, "fingerprint").select("id"))
         keyed = _windows(wanted, "item", length).groupBy("key1", "key2").agg(F.collect_set("item").alias("items"))
         part = _windows(rows, "id", length).join(keyed, ["key1", "key2"]).select("id", "start", "length", "items")
         hits = part if hits is None else hits.unionByName(part)

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.graph import component_leaders
-from ..operators.joins import join_per_key
+from ..operators.joins import join_per_key, keep_ids
 from ..sources.staging import stage_table
 from ..sources.tables import ensure_checkpoint_dir, new_location
 from . import shingles
@@ -36,8 +36,6 @@ from .textbytes import StretchHasher, chunks
 PERCENT = 75
 #: Bits in which sketches of linked sets differ: 32 expected at 0.75, deviation 5.3.
 MAX_BITS_APART = 68
-#: Ids of this many rows (8 bytes each) may be sent to every executor.
-BROADCAST_IDS = 2_000_000
 _WORDS = [f"bits{i}" for i in range(shingles.BINS // 64)]
 _PROFILE = "id long, n_shingles long, set1 long, set2 long, " + ", ".join(f"{w} long" for w in _WORDS) + ", bands array<long>"
 
@@ -84,9 +82,7 @@ def _plausible(a: str, b: str):
 
 def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs ``a, b`` whose full shingle sets are similar enough."""
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct().checkpoint(eager=True)
-    # Texts without a pair need not be shuffled if the ids are few enough to send out.
-    wanted = texts.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, "id", "left_semi")
+    wanted = keep_ids(texts, pairs.select(F.explode(F.array("a", "b")).alias("id")))
     similar = F.arrow_udf(_similar, "boolean")
     return (
         pairs.join(wanted.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
