@@ -8,8 +8,8 @@ linked; a group is what links connect.
    Texts with equal sets are folded into the one with the smallest id.
 2. Each band bucket compares its members with its smallest one.  A large group
    of near copies thereby costs a few comparisons for each member.
-3. Only buckets whose members are still in different groups compare the rest,
-   and only pairs from different groups.
+3. Buckets whose members are still in different groups compare those outside
+   the largest of these with all members of other groups.
 
 A pair of similarity 0.75 shares no band with a probability of about 1e-6.
 Before a comparison, set sizes and the sketches' low bits rule out hopeless
@@ -123,12 +123,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     groups = component_leaders(links)
 
     placed = members.join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
-    split = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
-    rest = join_per_key(placed.filter("id != leader"), split.select("band"), ["band"]).join(sketches, "id").checkpoint(eager=True)
+    sizes = placed.groupBy("band", "component").agg(F.count(F.lit(1)).alias("n"))
+    split = sizes.groupBy("band").agg(F.max(F.struct("n", "component")).alias("main"), F.count(F.lit(1)).alias("groups")).filter("groups > 1")
+    rest = join_per_key(placed, split.select("band", F.col("main.component").alias("main")), ["band"]).join(sketches, "id").checkpoint(eager=True)
+    # Members of a bucket's largest group need no comparison with each other.
+    x, y = rest.filter("component != main").alias("x"), rest.alias("y")
     more = (
-        rest.alias("x")
-        .join(rest.alias("y"), (F.col("x.band") == F.col("y.band")) & (F.col("x.component") < F.col("y.component")) & _plausible("x", "y"))
-        .select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
+        x.join(y, (F.col("x.band") == F.col("y.band")) & (F.col("x.component") != F.col("y.component")) & _plausible("x", "y"))
+        .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"))
         .distinct()
         .checkpoint(eager=True)
     )
