@@ -62,16 +62,18 @@ def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _similar(pairs: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
     hasher = StretchHasher(fold=True)
-    for texts_a, texts_b in pairs:
-        out = []
-        for a, b in zip(texts_a, texts_b):
-            sets = []
-            for text in (a, b):
-                for _, _, data, offsets in chunks(pa.array([text.as_py()], pa.string())):
-                    sets.append(shingles.shingle_sets(data, offsets, hasher)[1])
-            both = np.intersect1d(*sets, assume_unique=True).size
-            out.append(100 * both >= PERCENT * (sets[0].size + sets[1].size - both))
-        yield pa.array(out, pa.bool_())
+    for sides in pairs:
+        parts, sizes = [], []
+        for texts in sides:
+            own = [(first, *shingles.shingle_sets(data, offsets, hasher)) for first, _, data, offsets in chunks(texts)]
+            parts += [(row + first, value) for first, row, value in own]
+            sizes.append(sum(np.bincount(row + first, minlength=len(texts)) for first, row, _ in own))
+        row, value = (np.concatenate(p) for p in zip(*parts))
+        order = np.lexsort((value, row))
+        row, value = row[order], value[order]
+        shared = row[1:][(row[1:] == row[:-1]) & (value[1:] == value[:-1])]  # a set holds a shingle once
+        both = np.bincount(shared, minlength=len(sides[0]))
+        yield pa.array(100 * both >= PERCENT * (sizes[0] + sizes[1] - both))
 
 
 def _plausible(a: str, b: str):
