@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from ..functions.tags import photo_tags
 from ..sources.tables import ensure_checkpoint_dir
+from .joins import join_per_key
 
 
 @dataclass
@@ -98,9 +99,10 @@ def predict(model: TagModel, photos: DataFrame, key: str = "photo_id") -> DataFr
         .withColumn("_list", F.monotonically_increasing_id())
         .checkpoint(eager=True)
     )
-    known = _tags(lists, ["_list"]).join(model.gains.select("tag").distinct(), "tag", "left_semi")
+    per_tag = model.gains.groupBy("tag").agg(F.collect_list(F.struct("code", "gain")).alias("_gains"))  # a region each at most
+    known = join_per_key(_tags(lists, ["_list"]), per_tag, ["tag"])
     lengths = known.groupBy("_list").agg(F.count(F.lit(1)).alias("L"))
-    matched = known.join(model.gains, "tag").groupBy("_list", "code").agg(F.sum("gain").alias("gains"))
+    matched = known.select("_list", F.inline("_gains")).groupBy("_list", "code").agg(F.sum("gain").alias("gains"))
     scored = matched.join(lengths, "_list").join(F.broadcast(ranks), "code").select(
         "_list",
         F.struct(

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.coords import coordinate_problem, is_finite, parse_coordinate
+from .joins import join_per_key
 
 # Grid cell size in degrees, and the cell range kept on each axis.  Cells of
 # points and boxes beyond the range are clamped to its ends, which keeps the
@@ -130,11 +131,8 @@ def _with_candidates(points: DataFrame, regions: DataFrame, how: str) -> DataFra
         "_cell_lat", F.when(finite, _cell(F.col("lat"), LAT_CELLS))
     )
     index = _joinable_index(regions)
-    joined = keyed.join(
-        index,
-        (keyed["_cell_lon"] == index["cell_lon"]) & (keyed["_cell_lat"] == index["cell_lat"]),
-        how,
-    )
+    cells = index.select(F.col("cell_lon").alias("_cell_lon"), F.col("cell_lat").alias("_cell_lat"), "boxes")
+    joined = join_per_key(keyed, cells, ["_cell_lon", "_cell_lat"], how)
     lon, lat = F.col("lon"), F.col("lat")
 
     def contains(b: Column) -> Column:

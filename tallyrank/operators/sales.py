@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.dates import utc_date
 from .ranking import top_k_overall, top_one_per_group
 
 
@@ -83,7 +84,27 @@ def top_product_by_revenue(clean: DataFrame) -> DataFrame:
 
 def monthly_purchases(clean: DataFrame) -> DataFrame:
     """``country, month, purchases, revenue`` per country and calendar month (UTC)."""
-    monthly = clean.withColumn("month", F.date_format(F.col("sold_at"), "yyyy-MM"))
+    monthly = clean.withColumn("month", F.date_format(utc_date(F.unix_seconds("sold_at")), "yyyy-MM"))
     return monthly.groupBy("country", "month").agg(
         F.count(F.lit(1)).alias("purchases"), F.sum("price").alias("revenue")
     )
+
+
+def repeat_clients(clean: DataFrame) -> DataFrame:
+    """``country, client, months``: clients with purchases in two or more months there (UTC)."""
+    month = F.trunc(utc_date(F.unix_seconds("sold_at")), "month")
+    months = clean.select("country", "client", month.alias("month")).distinct()
+    return months.groupBy("country", "client").agg(F.count(F.lit(1)).alias("months")).filter("months > 1")
+
+
+def client_retention(clean: DataFrame) -> DataFrame:
+    """``first_month, months_later, clients``: who of a month's new clients bought again later.
+
+    A client's months are few, so they are kept in one array instead of
+    joining each purchase with the client's first month.
+    """
+    month = F.trunc(utc_date(F.unix_seconds("sold_at")), "month")
+    months = clean.groupBy("client").agg(F.collect_set(month).alias("months"))
+    pairs = months.select(F.array_min("months").alias("first_month"), F.explode("months").alias("month"))
+    later = (F.year("month") - F.year("first_month")) * 12 + F.month("month") - F.month("first_month")
+    return pairs.groupBy("first_month", later.cast("int").alias("months_later")).agg(F.count(F.lit(1)).alias("clients"))

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.dates import utc_date
 from ..functions.tags import machine_tag_list, photo_tags, tag_namespace
 from .ranking import rank_all_within, rank_within, top_k_overall
 
@@ -141,7 +142,7 @@ def tag_trends(assigned: DataFrame, k: int = 5) -> DataFrame:
     count in that region in the calendar month before (0 when absent) and
     ``change`` is ``n - previous_n``.
     """
-    uploaded = F.timestamp_seconds(F.col("date_uploaded").try_cast("bigint"))
+    uploaded = utc_date(F.col("date_uploaded").try_cast("bigint"))
     dated = assigned.withColumn("_at", uploaded).filter(F.col("_at").isNotNull()).withColumn(
         "_month", (F.year("_at") * 12 + F.month("_at") - 1).cast("int")
     )
@@ -164,9 +165,9 @@ def top_tags_by_week(assigned: DataFrame, k: int = 5) -> DataFrame:
     upload time ``date_uploaded`` (Unix seconds); rows without a usable upload
     time are skipped.
     """
-    uploaded = F.timestamp_seconds(F.col("date_uploaded").try_cast("bigint"))
+    uploaded = utc_date(F.col("date_uploaded").try_cast("bigint"))
     dated = assigned.withColumn("_at", uploaded).filter(F.col("_at").isNotNull()).withColumn(
-        "week", F.date_format(F.date_trunc("week", F.col("_at")), "yyyy-MM-dd")
+        "week", F.date_format(F.trunc("_at", "week"), "yyyy-MM-dd")
     )
     counts = tags_of(dated, ["code", "week"]).groupBy("code", "week", "tag").agg(F.count(F.lit(1)).alias("n"))
     return rank_within(counts, ["code", "week"], tag_order(), k).select("code", "week", "tag", "n", "rank")

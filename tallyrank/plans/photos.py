@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ..operators import geo, photos as photo_ops, tags
 from ..sources.photos import read_photos as split_photo_records
 from ..sources.reports import write_report
-from ..sources.staging import stage_table, staged_table_exists
+from ..sources.staging import require_new, stage_table, staged_table_exists
 from ..sources.tables import load_table, new_location
 
 FLAGSHIP_K = 5
@@ -189,8 +189,8 @@ def country_top_tags_job(
     into an existing ``output`` fails.
     """
     output = output or new_location(spark, "country-top-tags")
-    ranked = top_tags_by_country(spark, tables_dir, k)
-    staged = stage_table(ranked, output.rstrip("/") + "-ranked")
+    require_new(spark, output)
+    staged = stage_table(top_tags_by_country(spark, tables_dir, k), new_location(spark, "top-tags-ranked"))
     write_report(staged, output, "code", tag_report_line(), order_by=["code", "rank"])
     return staged
 

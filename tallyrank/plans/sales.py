@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ..operators import sales as ops
 from ..sources.reports import write_report
 from ..sources.sales import complete_sales, read_sales as split_sale_records
-from ..sources.staging import stage_table
+from ..sources.staging import require_new, stage_table
 from ..sources.tables import load_table, new_location
 
 
@@ -71,7 +71,8 @@ def top_client_job(spark: SparkSession, tables_dir: str, output: str | None = No
     Short records are skipped instead of failing the job.
     """
     output = output or new_location(spark, "top-client")
-    leader = stage_table(top_client(spark, tables_dir), output.rstrip("/") + "-row")
+    require_new(spark, output)
+    leader = stage_table(top_client(spark, tables_dir), new_location(spark, "top-client-row"))
     write_report(leader, output, "client", ops.countries_text(F.col("countries")))
     return leader
 
@@ -79,7 +80,8 @@ def top_client_job(spark: SparkSession, tables_dir: str, output: str | None = No
 def top_product_job(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Write ``country<TAB>product`` lines sorted by country and return the rows."""
     output = output or new_location(spark, "top-product")
-    best = stage_table(top_product_by_country(spark, tables_dir), output.rstrip("/") + "-rows")
+    require_new(spark, output)
+    best = stage_table(top_product_by_country(spark, tables_dir), new_location(spark, "top-product-rows"))
     write_report(best, output, "country", "product")
     return best
 
@@ -99,3 +101,13 @@ def top_product_by_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
 def monthly_purchases_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid purchases and revenue per country and month."""
     return ops.monthly_purchases(clean_purchases(spark, tables_dir))
+
+
+def repeat_clients_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clients who bought in a country in at least two calendar months."""
+    return ops.repeat_clients(clean_purchases(spark, tables_dir))
+
+
+def client_retention_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Of the clients new in a month, how many bought again in each later month."""
+    return ops.client_retention(clean_purchases(spark, tables_dir))

@@ -96,3 +96,16 @@ SELECT source_file, line_no, sold_at, f[2] AS product, price, f[4] AS payment_ty
        f[6] AS city, f[7] AS country
 FROM t WHERE sold_at IS NOT NULL AND price IS NOT NULL
 """
+
+REPEAT_CLIENTS_BY_COUNTRY_SQL = (
+    "WITH" + _CLEAN + "\nSELECT country, client, count(DISTINCT strftime(sold_at, '%Y-%m')) AS months "
+    "FROM clean GROUP BY country, client HAVING months > 1"
+)
+
+CLIENT_RETENTION_BY_MONTH_SQL = (
+    "WITH" + _CLEAN + """,
+m AS (SELECT DISTINCT client, CAST(date_trunc('month', sold_at) AS DATE) AS month FROM clean),
+f AS (SELECT client, min(month) AS first_month FROM m GROUP BY client)
+SELECT first_month, CAST(date_diff('month', first_month, month) AS INT) AS months_later, count(*) AS clients
+FROM m JOIN f USING (client) GROUP BY 1, 2"""
+)

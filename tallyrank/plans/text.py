@@ -11,6 +11,7 @@ from ..operators import text as ops
 from ..sources.lines import read_lines as normalise_lines
 from ..sources.lines import scan_text_files
 from ..sources.reports import read_report, read_shards, write_report, write_sharded
+from ..sources.staging import require_new, stage_table
 from ..sources.tables import load_table, new_location
 
 
@@ -130,13 +131,16 @@ def run_word_count_nonempty_job(spark: SparkSession, tables_dir: str, output: st
     The empty lines are counted by an observation on the same scan that feeds
     the counts: the counts are first saved to a staging table (the action that
     completes the observation), then the report is written from that table.
+    The number of skipped lines is written beside it, in ``<output>-skipped``.
     """
     observation = Observation("skipped_lines")
     counts = ops.word_count_nonempty(lines(spark, tables_dir).select("line"), observation)
-    staging = output.rstrip("/") + "-counts"
-    counts.write.parquet(staging)
+    skipped = output.rstrip("/") + "-skipped"
+    require_new(spark, output, skipped)
+    staged = stage_table(counts, new_location(spark, "nonempty-counts"))
     empty = int(observation.get["empty_lines"])
-    write_report(spark.read.parquet(staging), output, "word", "n")
+    write_report(staged, output, "word", "n")
+    write_report(spark.createDataFrame([("empty_lines", empty)], "name string, n long"), skipped, "name", "n")
     return NonEmptyWordCount(output=output, empty_lines=empty)
 
 
@@ -180,4 +184,4 @@ def _key_value(line: str, key: str, value: str) -> list:
 
 
 def _report_rows(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.text(path).select(*_key_value("value", "word", "n"))
+    return spark.read.option("lineSep", "\n").text(path).select(*_key_value("value", "word", "n"))

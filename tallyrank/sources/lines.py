@@ -23,7 +23,7 @@ def scan_text_files(spark: SparkSession, path: str) -> DataFrame:
     ``book`` is the file's name.  One trailing carriage return is removed;
     empty lines are kept.  Cheaper than ``read_text_files`` (no numbering).
     """
-    return spark.read.text(path).select(
+    return spark.read.option("lineSep", "\n").text(path).select(
         F.col("_metadata.file_name").alias("book"),
         drop_one_trailing_cr(F.col("value")).alias("line"),
     )
@@ -56,16 +56,17 @@ def number_lines(spark: SparkSession, path: str) -> DataFrame:
     of its own split.  Only a table of one row per split (its line count and
     first id) is computed and joined back; it is checkpointed, counted and
     broadcast when within ``BROADCAST_SPLITS``, so the lines themselves are
-    never shuffled.
+    never shuffled.  The lines are saved with their ids first: a second scan
+    could be split differently.  Only a line feed ends a line.
     """
     ensure_checkpoint_dir(spark)
-    raw = spark.read.text(path).select(
+    raw = spark.read.option("lineSep", "\n").text(path).select(
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_name").alias("file_name"),
         F.col("_metadata.file_block_start").alias("block_start"),
         F.monotonically_increasing_id().alias("seq"),
         F.col("value").alias("line"),
-    )
+    ).checkpoint(eager=True)
     earlier = Window.partitionBy("file_path").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
     splits = (
         raw.groupBy("file_path", "block_start")

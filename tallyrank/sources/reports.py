@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .lines import number_lines
+from .staging import require_new
 from .tables import ensure_checkpoint_dir
 
 
@@ -39,6 +40,7 @@ def write_report(
     single task then streams the already ordered partitions into the one file,
     so no task sorts the whole table.
     """
+    require_new(df.sparkSession, path)
     ordering = order_by if order_by is not None else [key]
     ensure_checkpoint_dir(df.sparkSession)
     lines = df.select(*[(_sort_key(c)).alias(f"_k{i}") for i, c in enumerate(ordering)],
@@ -67,6 +69,7 @@ def write_sharded(
     """
     if shards < 1:
         raise ValueError("shards must be positive")
+    require_new(df.sparkSession, path)
     key_col = _sort_key(key)
     lines = df.select(key_col.alias("_k"), report_line(key, value).alias("value"))
     (

@@ -2,9 +2,18 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
+def require_new(spark: SparkSession, *paths: str) -> None:
+    """Fail if something is at one of the paths, before any work is done."""
+    for path in paths:
+        location = spark._jvm.org.apache.hadoop.fs.Path(path)
+        if location.getFileSystem(spark._jsc.hadoopConfiguration()).exists(location):
+            raise AnalysisException(message=f"{path} exists")
+
+
 def stage_table(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as Parquet at ``path`` and return the table read back.
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.dates import utc_date
 from ..operators import geo, ingest, tags
 from ..operators import text as text_ops
 from ..operators.ranking import rank_within
@@ -184,32 +185,37 @@ def current_photo_quarantine(spark: SparkSession, output: str) -> DataFrame:
 
 def weekly_tag_counts(dumps: DataFrame, regions: DataFrame, checkpoint: str, output: str,
                       lateness: str = "14 days", trigger: dict | None = None):
-    """Tag counts per region and upload week, with a lateness limit.
-
-    The event time is the upload time (``date_uploaded``, Unix seconds).  A
-    week (Monday to Monday, UTC) is finalised and appended to ``output`` once
-    the watermark, the latest upload seen minus ``lateness``, passes its end.
-    Rows within ``lateness`` of the latest upload are always counted; a row
-    arriving after its week was finalised is dropped (Spark compares it with
-    the previous batch's watermark, so a late row may still join a week that
-    is being finalised in the same batch).  The Parquet sink commits each
-    batch exactly once.
+    """Tag counts per region and upload week, with a lateness limit on deliveries.
+
+    A row is late if its dump arrived (``received_at``) on a day that ended more
+    than ``lateness`` before the latest arrival seen in earlier batches; such
+    rows are dropped.  Old photos in a punctual dump count.  State is kept per
+    day of delivery and cleared with it; weeks are published from the start.
     """
     records = ingest.valid_photo_records(ingest.split_dump_lines(dumps))
-    timed = records.withColumn(
-        "uploaded_at", F.timestamp_seconds(F.col("date_uploaded").try_cast("bigint"))
-    ).filter(F.col("uploaded_at").isNotNull())
-    points = geo.filter_geotagged(timed, keep=["uploaded_at", "user_tags", "machine_tags"])
+    week = F.trunc(utc_date(F.col("date_uploaded").try_cast("bigint")), "week")
+    timed = records.withColumn("week_start", week).filter(F.col("week_start").isNotNull())
+    points = geo.filter_geotagged(timed, keep=["received_at", "week_start", "user_tags", "machine_tags"])
     assigned = geo.assign_region(points, regions)
-    exploded = tags.tags_of(assigned.withWatermark("uploaded_at", lateness), ["code", "uploaded_at"])
-    weekly = exploded.groupBy("code", F.window("uploaded_at", "7 days", "7 days", "4 days").alias("week"), "tag").agg(
+    exploded = tags.tags_of(assigned.withWatermark("received_at", lateness), ["code", "received_at", "week_start"])
+    daily = exploded.groupBy(F.window("received_at", "1 day").alias("delivery"), "code", "week_start", "tag").agg(
         F.count(F.lit(1)).alias("n")
     )
-    result = weekly.select(
-        "code", F.col("week.start").alias("week_start"), F.col("week.end").alias("week_end"), "tag", "n"
-    )
-    writer = result.writeStream.outputMode("append").option("checkpointLocation", checkpoint).format("parquet")
-    return writer.trigger(**(trigger or {"availableNow": True})).start(output)
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        append_batch(batch, output, "weekly", batch_id)
+
+    counts = daily.select(F.col("delivery.start").alias("delivery"), "code", "week_start", "tag", "n")
+    return _start(counts, checkpoint, "update", publish, trigger)
+
+
+def current_weekly_tag_counts(spark: SparkSession, output: str) -> DataFrame:
+    """``code, week_start, tag, n`` over all punctual deliveries so far."""
+    changes = current_changes(spark, output, "weekly")
+    if changes is None:
+        return spark.createDataFrame([], "code string, week_start date, tag string, n long")
+    latest = latest_by_key(changes, ["delivery", "code", "week_start", "tag"])
+    return latest.groupBy("code", "week_start", "tag").agg(F.sum("n").alias("n"))
 
 
 # ------------------------------------------------------------------ compaction

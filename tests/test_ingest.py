@@ -65,13 +65,13 @@ def test_stopped_run_is_invisible_and_redone(spark, scratch):
 
 def test_purchase_validation(spark):
     lines = [
-        "1/2/09 6:17;Table;102.45;Visa;Carolina;NY;Etats-Unis",
+        "4/9/13 11:05;Anvil;31.70;Visa;Ines;Lota;Chile",
         "12/31/08 23:59;Lampe;5.00;Visa;Zara;M;Russie",
         "13/2/09 6:17;Table;1.00;Visa;C;NY;E",
         "2/30/09 6:17;Table;1.00;Visa;C;NY;E",
-        "1/2/09 6:17;Table;1.5;Visa;C;NY;E",
-        "1/2/09 6:17;Table;1.50;Visa;C;NY",
-        "1/2/09 6:17;Table;1.50;Visa;C;NY;E;extra",
+        "4/9/13 11:05;Table;1.5;Visa;C;NY;E",
+        "4/9/13 11:05;Table;1.50;Visa;C;NY",
+        "4/9/13 11:05;Table;1.50;Visa;C;NY;E;extra",
         "",
     ]
     log = spark.createDataFrame([("f", i + 1, r) for i, r in enumerate(lines)], "source_file string, line_no long, record string")
@@ -81,7 +81,7 @@ def test_purchase_validation(spark):
                        6: "field_count", 7: "field_count", 8: "field_count"}
     clean = ops.clean_purchases(parsed).orderBy("line_no").select(
         F.date_format("sold_at", "yyyy-MM-dd HH:mm").alias("t"), "price").collect()
-    assert [(r.t, r.price) for r in clean] == [("2009-01-02 06:17", Decimal("102.45")), ("2008-12-31 23:59", Decimal("5.00"))]
+    assert [(r.t, r.price) for r in clean] == [("2013-04-09 11:05", Decimal("31.70")), ("2008-12-31 23:59", Decimal("5.00"))]
 
 
 def test_snapshot_then_more_runs(spark, scratch):

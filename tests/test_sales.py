@@ -5,24 +5,25 @@ from __future__ import annotations
 from tallyrank.operators import sales
 from tallyrank.sources.sales import complete_sales, read_sales
 
-# (rows, product, client, country); invented records.
+# (rows, product, client, country); made up for the test: a client who leads
+# by purchases in one country, one with several countries, and a shared product.
 FIXTURE = [
-    (1, "Table", "Carolina", "Etats-Unis"),
-    (1, "Chaise", "Vania", "Bulgarie"),
-    (1, "Miroir", "Olivier", "France"),
-    (1, "Lampe", "Daniel", "Egypte"),
-    (7, "Lampe", "Zara", "Russie"),
-    (8, "Lampe", "Vania", "France"),
-    (1, "Lampe", "Zara", "Italie"),
+    (1, "Anvil", "Ines", "Chile"),
+    (1, "Kettle", "Pavel", "Latvia"),
+    (1, "Rope", "Noor", "Malta"),
+    (1, "Tent", "Tariq", "Oman"),
+    (7, "Tent", "Yuki", "Japan"),
+    (8, "Tent", "Pavel", "Malta"),
+    (1, "Tent", "Yuki", "Ghana"),
 ]
 
 
 def _log(spark, extra=()):
     records = []
     for rows, product, client, country in FIXTURE:
-        records += [f"1/2/09 6:17;{product};102.45;Visa;{client};NY;{country}"] * rows
-    # Put one France row of another product first, so the first product seen is not the answer.
-    records = ["1/2/09 6:17;Miroir;1.00;Visa;Olivier;NY;France"] + records
+        records += [f"4/9/13 11:05;{product};31.70;Visa;{client};NY;{country}"] * rows
+    # Put one Malta row of another product first, so the first product seen is not the answer.
+    records = ["4/9/13 11:05;Rope;1.00;Visa;Noor;NY;Malta"] + records
     records += list(extra)
     return spark.createDataFrame(
         [("f.txt", i + 1, r) for i, r in enumerate(records)], "source_file string, line_no long, record string"
@@ -33,12 +34,12 @@ def test_top_client_and_products(spark):
     log = _log(spark, extra=["", "a;b;c", "x;y;z;w;Short;c;"])
     s = complete_sales(log)
     leader = sales.top_client(s).collect()
-    assert [(r.client, r.n, r.countries) for r in leader] == [("Vania", 9, ["Bulgarie", "France"])]
+    assert [(r.client, r.n, r.countries) for r in leader] == [("Pavel", 9, ["Latvia", "Malta"])]
     best = {r.country: (r.product, r.n) for r in sales.top_product_by_country(s).collect()}
-    assert best == {"Bulgarie": ("Chaise", 1), "Egypte": ("Lampe", 1), "Etats-Unis": ("Table", 1),
-                    "France": ("Lampe", 8), "Italie": ("Lampe", 1), "Russie": ("Lampe", 7)}
+    assert best == {"Latvia": ("Kettle", 1), "Oman": ("Tent", 1), "Chile": ("Anvil", 1),
+                    "Malta": ("Tent", 8), "Ghana": ("Tent", 1), "Japan": ("Tent", 7)}
     top = [(r.client, r.n, r.rank) for r in sales.top_clients(s, 2).orderBy("rank").collect()]
-    assert top == [("Vania", 9, 1), ("Zara", 8, 2)]
+    assert top == [("Pavel", 9, 1), ("Yuki", 8, 2)]
 
 
 def test_read_sales_fields(spark):

@@ -13,7 +13,7 @@ from tallyrank.sources.reports import read_report, read_shards, write_report, wr
 from tallyrank.sources.staging import stage_table
 
 # Made-up word counts for the tests.
-WORDS = [("", 6), ("Mapper", 3), ("Reducer", 4), ("hadoop", 1), ("word", 2), ("été", 1), ("Zoo", 9)]
+WORDS = [("", 6), ("Kelp", 3), ("Osprey", 4), ("tin\rcan", 1), ("moss", 2), ("été", 1), ("Zoo", 9)]
 
 
 def _counts(spark, rows=WORDS):
@@ -25,7 +25,7 @@ def test_report_is_one_file_sorted_by_utf8_bytes(spark, scratch):
     write_report(_counts(spark), path, "word", "n")
     files = [f for f in os.listdir(path) if f.startswith("part-")]
     assert len(files) == 1
-    with open(os.path.join(path, files[0]), encoding="utf-8") as handle:
+    with open(os.path.join(path, files[0]), encoding="utf-8", newline="") as handle:
         lines = handle.read().split("\n")[:-1]
     expected = sorted(WORDS, key=lambda r: r[0].encode("utf-8"))
     assert lines == [f"{w}\t{n}" for w, n in expected]

@@ -82,20 +82,18 @@ def test_weekly_tag_counts_drop_late_rows(spark, scratch):
                   "16", "", "", "", "", "", "", "", "", "", "0"]
         return "\t".join(fields)
 
+    day = lambda n: dt.datetime(2014, 1, 1) + dt.timedelta(days=n)
     batches = [
-        [record("1", 0.5, "a"), record("2", 30.5, "b")],
-        [record("3", 29.5, "b"), record("4", 60.5, "c")],
-        [record("5", 1.5, "a")],  # late: its week was finalised in the batch before
-        [record("6", 90.5, "d")],
+        (day(0), [record("1", 0.5, "a"), record("2", 30.5, "b")]),
+        (day(30), [record("3", 1.5, "a"), record("4", 60.5, "c")]),  # old photos in a punctual dump
+        (day(31), [record("5", 2.5, "a")]),
+        (day(2), [record("6", 1.5, "a")]),  # delivered weeks late
     ]
-    received = dt.datetime(2014, 1, 1)
-    for i, rows in enumerate(batches):
+    for i, (received, rows) in enumerate(batches):
         _write(spark, [(f"d{i}", j + 1, received, r) for j, r in enumerate(rows)], schema, landing)
     run_to_completion(jobs.weekly_tag_counts(_stream(spark, schema, landing), regions, checkpoint, output, lateness="7 days"))
-    got = sorted((r.week_start.date().isoformat(), r.tag, r.n) for r in spark.read.parquet(output).collect())
-    # Photo 5 arrives after its week was finalised and is dropped; the week of
-    # day 90 is not final yet.
-    assert got == [("2010-01-04", "a", 1), ("2010-02-01", "b", 2), ("2010-03-01", "c", 1)]
+    got = sorted((r.week_start.isoformat(), r.tag, r.n) for r in jobs.current_weekly_tag_counts(spark, output).collect())
+    assert got == [("2010-01-04", "a", 3), ("2010-02-01", "b", 1), ("2010-03-01", "c", 1)]
 
 
 def test_compaction_keeps_the_current_table(spark, scratch):
