@@ -66,7 +66,7 @@ typed AS (
          CASE WHEN regexp_full_match(f[3], '-?[0-9]+\.[0-9]{2}') THEN TRY_CAST(f[3] AS DECIMAL(12,2)) END AS price
   FROM split WHERE len(f) = 7 AND regexp_full_match(f[1], '[0-9]{1,2}/[0-9]{1,2}/[0-9]{2} [0-9]{1,2}:[0-9]{2}')
 ),
-clean AS (SELECT f[2] AS product, f[7] AS country, sold_at, price FROM typed WHERE sold_at IS NOT NULL AND price IS NOT NULL)"""
+clean AS (SELECT f[2] AS product, f[5] AS client, f[7] AS country, sold_at, price FROM typed WHERE sold_at IS NOT NULL AND price IS NOT NULL)"""
 
 TOP_PRODUCT_BY_REVENUE_SQL = (
     "WITH" + _CLEAN + ",\nr AS (SELECT country, product, sum(price) AS revenue FROM clean GROUP BY country, product)\n"
