@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +18,8 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, as named by ``spark.checkpoint.dir``.
 
     Jobs write intermediate tables and reports below it, so every executor can
-    reach them.  The setting is read from the session; it is never invented here.
+    reach them.  Only a session that runs on one machine may leave it unset; it
+    then gets a new temporary folder.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -24,6 +27,9 @@ def shared_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):  # one machine: any folder is shared
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tallyrank-"))
+        return spark.sparkContext.getCheckpointDir().rstrip("/")
     raise RuntimeError(
         "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
     )
