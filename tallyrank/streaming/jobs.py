@@ -194,7 +194,9 @@ def weekly_tag_counts(dumps: DataFrame, regions: DataFrame, checkpoint: str, out
     """
     records = ingest.valid_photo_records(ingest.split_dump_lines(dumps))
     week = F.trunc(utc_date(F.col("date_uploaded").try_cast("bigint")), "week")
-    timed = records.withColumn("week_start", week).filter(F.col("week_start").isNotNull())
+    timed = records.withColumn("week_start", week).filter(F.col("week_start").isNotNull()).withColumn(
+        "received_at", F.col("received_at").cast("timestamp")
+    )
     points = geo.filter_geotagged(timed, keep=["received_at", "week_start", "user_tags", "machine_tags"])
     assigned = geo.assign_region(points, regions)
     exploded = tags.tags_of(assigned.withWatermark("received_at", lateness), ["code", "received_at", "week_start"])
