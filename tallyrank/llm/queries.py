@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import load_table
-from . import byte_bpe, decontamination, language, licences, near_duplicates, near_vectors, secrets, toxicity
+from . import byte_bpe, decontamination, language, licences, near_duplicates, near_vectors, repeated_passages, secrets, toxicity
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 #: Documents, on average, whose strings train the secret models.
@@ -61,6 +61,11 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
 
 
+def document_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: the bytes that earlier documents hold already, and a digest of the rest."""
+    return repeated_passages.remove_repeated(load_table(spark, tables_dir, "documents")).drop("kept")
+
+
 def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: words shared with benchmark items, and whether they are too many."""
     return decontamination.contamination(load_table(spark, tables_dir, "documents"), load_table(spark, tables_dir, "benchmark"))
