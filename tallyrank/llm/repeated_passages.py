@@ -6,17 +6,18 @@ document with a smaller id.
 1. Every run of ``SPAN`` bytes has an anchor, its run of ``GRAM`` bytes with the
    smallest hash, so equal strings have equal anchors.  All strings around one
    anchor lie in its context, up to ``SPAN - GRAM`` bytes on either side.
-2. Anchors that stand only once are left out.  A context that an earlier
-   document holds as well is removed whole.
-3. Where one anchor has different contexts (at the edges of copied passages),
+2. A string reaches at least ``HALF`` bytes beyond its anchor on one side.  Only
+   anchors that stand elsewhere with the same bytes on such a side go on.
+3. A context that an earlier document holds as well is removed whole.
+4. Where one anchor has different contexts (at the edges of copied passages),
    suffix arrays of the contexts' first documents group equal strings
    (``suffix_groups``).  Anchors with more than ``LARGE`` such contexts would
    fill a task; Spark groups their strings by hash instead.
 
-A filter of a fixed ``1 << FILTER_BITS`` bits is sent to all tasks to keep most
-other anchors out of the shuffles.  It only lets through too much, never too
-little, so results do not depend on it.  Contexts and strings are compared
-by 128-bit hashes or by their bytes.
+Two filters of a fixed ``1 << FILTER_BITS`` bits, sent to all tasks, make the
+choices of steps 2 and 4.  They only let through too much, never too little, so
+results do not depend on them; over very large inputs more anchors are shuffled.
+Contexts and strings are compared by 128-bit hashes or by their bytes.
 """
 
 from __future__ import annotations
@@ -31,16 +32,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.joins import join_per_key
-from ..sources.staging import stage_table
-from ..sources.tables import ensure_checkpoint_dir, new_location
+from ..sources.tables import ensure_checkpoint_dir
 from .suffix_groups import suffix_array
 from .textbytes import StretchHasher, byte_view, chunks, mix
 
 SPAN = 50
 GRAM = 16
 _SIDE = SPAN - GRAM
+HALF = _SIDE // 2
 LARGE = 500
-FILTER_BITS = 27
+FILTER_BITS = 28
+#: Keys that one task packs together.
+PACKED_KEYS = 1 << 22
 #: Bytes of contexts in one suffix array.
 BLOCK_BYTES = 1 << 17
 _U = np.uint64
@@ -55,9 +58,14 @@ def _sliding(values: np.ndarray, width: int, pick) -> np.ndarray:
 
 
 def _anchors(data: np.ndarray, offsets: np.ndarray, hasher: StretchHasher) -> tuple[np.ndarray, ...]:
-    """``row, gram, context, start, stop`` of every anchor; the last two in ``data``."""
+    """``row, gram, context, start, at, stop, halves`` of every anchor; places are in ``data``.
+
+    ``halves`` holds two keys, of the anchor with the bytes before and after it;
+    where the row has too few of these, the other key stands twice.
+    """
     if data.size < SPAN:
-        return np.zeros(0, np.int64), np.zeros(0, _U), np.zeros(0, _U), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        none, hashes = np.zeros(0, np.int64), np.zeros(0, _U)
+        return none, hashes, hashes, none, none, none, np.zeros((0, 2), _U)
     prefix = hasher.prefix(data)
     grams = mix((prefix[GRAM:] - prefix[:-GRAM]) * hasher.down[: data.size - GRAM + 1])
     lowest = _sliding(grams, _SIDE + 1, np.minimum)
@@ -70,27 +78,62 @@ def _anchors(data: np.ndarray, offsets: np.ndarray, hasher: StretchHasher) -> tu
     row = np.searchsorted(offsets, at, "right") - 1
     start, stop = np.maximum(at - _SIDE, offsets[row]), np.minimum(at + SPAN, offsets[row + 1])
     context = hasher.stretches(prefix, start, stop) + mix((at - start).astype(_U) + _U(7))
-    return row, grams[at], context, start, stop
+    before = hasher.stretches(prefix, np.maximum(at - HALF, start), at + GRAM)
+    after = hasher.stretches(prefix, at, np.minimum(at + GRAM + HALF, stop)) + _U(1)
+    halves = np.stack([np.where(at - start < HALF, after, before), np.where(stop - at < GRAM + HALF, before, after)], axis=1)
+    return row, grams[at], context, start, at, stop, halves
 
 
-def _distinct_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    hasher = StretchHasher()
+def _packed(keys: list[np.ndarray]) -> pa.RecordBatch:
+    """``part, low``: the low 16 bits of 32-bit keys, by their high bits."""
+    keys = np.sort(np.concatenate(keys))
+    part = keys >> np.uint32(16)
+    first = np.flatnonzero(np.r_[True, part[1:] != part[:-1]][: part.size])
+    low = pa.py_buffer(keys.astype(np.uint16).tobytes())
+    offsets = pa.py_buffer((np.r_[first, keys.size] * 2).astype(np.int32).tobytes())
+    return pa.record_batch([pa.array(part[first].astype(np.int32)), pa.Array.from_buffers(pa.binary(), first.size, [None, offsets, low])], names=["part", "low"])
+
+
+def _half_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    hasher, waiting, n = StretchHasher(), [], 0
     for batch in batches:
         for _, _, data, offsets in chunks(batch.column(1)):
-            row, gram, *_ = _anchors(data, offsets, hasher)
-            order = np.lexsort((gram, row))
-            row, gram = row[order], gram[order]
-            new = np.r_[True, (row[1:] != row[:-1]) | (gram[1:] != gram[:-1])][: row.size]
-            yield pa.record_batch([pa.array(gram[new].view(np.int64))], names=["gram"])
-
-
-def _filter_of(keys: DataFrame) -> np.ndarray:
-    """A fixed number of bits, of which those of all ``keys`` (one column of hashes) are set."""
-    slot = F.col(keys.columns[0]).bitwiseAND(F.lit((1 << FILTER_BITS) - 1))
-    parts = keys.select(F.shiftright(slot, 15).alias("part"), slot.bitwiseAND(F.lit(32767)).alias("bit"))
-    bits = np.zeros((1 << FILTER_BITS - 15, 4096), np.uint8)
-    for part, found in parts.groupBy("part").agg(F.bitmap_construct_agg("bit")).toLocalIterator():
-        bits[part] = np.frombuffer(found, np.uint8)
+            halves = _anchors(data, offsets, hasher)[-1].astype(np.uint32)
+            waiting += [halves[:, 0], halves[halves[:, 0] != halves[:, 1], 1]]
+            n += halves.size
+            if n >= PACKED_KEYS:
+                yield _packed(waiting)
+                waiting, n = [], 0
+    if waiting:
+        yield _packed(waiting)
+
+
+def _repeated_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``slot, bits``: the filter's bits of keys seen more than once; parts arrive in order."""
+    slot = part = None
+    bits = once = np.zeros(1 << 16, bool)
+    pack = lambda: pa.record_batch([pa.array([slot], pa.int32()), pa.array([np.packbits(bits, bitorder="little").tobytes()])], names=["slot", "bits"])
+    for batch in batches:
+        for new_slot, new_part, low in zip(*(c.to_pylist() for c in batch.columns)):
+            if new_slot != slot:
+                if slot is not None:
+                    yield pack()
+                slot, bits = new_slot, np.zeros(1 << 16, bool)
+            if new_part != part:
+                part, once = new_part, np.zeros(1 << 16, bool)
+            keys = np.frombuffer(low, np.uint16)
+            bits[keys[once[keys]]] = True
+            bits[keys[1:][keys[1:] == keys[:-1]]] = True
+            once[keys] = True
+    if slot is not None:
+        yield pack()
+
+
+def _filter_of(parts: DataFrame) -> np.ndarray:
+    """The filter from its parts ``slot, bits``; its size is fixed."""
+    bits = np.zeros((1 << FILTER_BITS - 16, 1 << 13), np.uint8)
+    for slot, part in parts.toLocalIterator():
+        bits[slot] = np.frombuffer(part, np.uint8)
     return bits.ravel()
 
 
@@ -99,35 +142,32 @@ def _passes(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return (bits[slot >> _U(3)] >> (slot & _U(7)).astype(np.uint8)) & 1 > 0
 
 
-def _shared_anchors(shared):
+def _chosen_anchors(shared, owners=None):
+    """Anchors that pass the filter ``shared``; with ``owners``, those of it and their contexts' bytes."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = StretchHasher()
         for batch in batches:
+            ids = batch.column(0).to_numpy()
             for first, _, data, offsets in chunks(batch.column(1)):
                 found = _anchors(data, offsets, hasher)
-                row, gram, context, start, stop = (x[_passes(shared.value, found[1])] for x in found)
-                yield pa.record_batch(
-                    [batch.column(0).take(pa.array(row + first)), pa.array(gram.view(np.int64)), pa.array(context.view(np.int64)),
-                     pa.array((start - offsets[row]).astype(np.int32)), pa.array((stop - offsets[row]).astype(np.int32))],
-                    names=["id", "gram", "context", "start", "stop"],
-                )
+                wanted = _passes(shared.value, found[-1]).any(axis=1)
+                if owners is not None:
+                    wanted &= _passes(owners.value, found[2] ^ ids[found[0] + first].astype(_U))
+                row, gram, context, start, at, stop, _ = (x[wanted] for x in found)
+                columns = {"id": ids[row + first], "gram": gram.view(np.int64), "start": (start - offsets[row]).astype(np.int32)}
+                if owners is None:
+                    columns |= {"stop": (stop - offsets[row]).astype(np.int32), "context": context.view(np.int64)}
+                else:
+                    own = [data[a:b].tobytes() for a, b in zip(start, stop)]
+                    columns |= {"anchor": (at - start).astype(np.int32), "bytes": pa.array(own, pa.binary())}
+                yield pa.record_batch(list(map(pa.array, columns.values())), names=list(columns))
     return run
 
 
-def _context_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bytes of each of a text's ``parts``."""
-    for batch in batches:
-        data, offsets = byte_view(batch.column(1))
-        parts = batch.column(2)
-        row = np.repeat(np.arange(len(parts)), pc.list_value_length(parts).to_numpy(zero_copy_only=False))
-        gram, start, stop = parts.flatten().flatten()
-        own = [data[a:b].tobytes() for a, b in zip(offsets[row] + start.to_numpy(), offsets[row] + stop.to_numpy())]
-        yield pa.record_batch([batch.column(0).take(pa.array(row)), gram, start, pa.array(own, pa.binary())], names=["id", "gram", "start", "bytes"])
-
-
-def _held_earlier(ids: np.ndarray, starts: np.ndarray, texts: pa.Array) -> pa.RecordBatch:
+def _held_earlier(contexts: pa.Table) -> pa.RecordBatch:
     """``id, start, stop`` of the strings that a smaller id holds as well."""
-    data, offsets = byte_view(texts)
+    ids, starts = contexts["id"].to_numpy(), contexts["start"].to_numpy()
+    data, offsets = byte_view(contexts["bytes"].combine_chunks())
     sizes = np.diff(offsets)
     row = np.repeat(np.arange(sizes.size), sizes + 1)  # a 0 ends each context
     joined = np.zeros(row.size, np.int64)
@@ -148,6 +188,21 @@ def _held_earlier(ids: np.ndarray, starts: np.ndarray, texts: pa.Array) -> pa.Re
     return pa.record_batch([pa.array(ids[row[found]]), pa.array(start), pa.array(start + np.int32(SPAN))], names=["id", "start", "stop"])
 
 
+def _with_partner(part: pa.Table) -> pa.Table:
+    """The contexts that share their anchor and ``HALF`` bytes on a side with another one."""
+    data, offsets = byte_view(part["bytes"].combine_chunks())
+    hasher = StretchHasher()
+    start, stop = offsets[:-1] - offsets[0], offsets[1:] - offsets[0]
+    at = start + part["anchor"].to_numpy()
+    prefix = hasher.prefix(data[offsets[0] : offsets[-1]])
+    keep = np.zeros(at.size, bool)
+    for a, b in ((at - HALF, at + GRAM), (at, at + GRAM + HALF)):
+        whole = np.flatnonzero((a >= start) & (b <= stop))
+        _, group, n = np.unique(hasher.stretches(prefix, a[whole], b[whole]), return_inverse=True, return_counts=True)
+        keep[whole[n[group] > 1]] = True
+    return part.filter(pa.array(keep)).combine_chunks()
+
+
 def _group_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """``_held_earlier`` for runs of whole anchors, which arrive in order."""
     rest = None
@@ -160,13 +215,12 @@ def _group_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         while ends.size and first < ends[-1]:
             reach = np.searchsorted(volume, (volume[first - 1] if first else 0) + BLOCK_BYTES)
             end = int(ends[max(np.searchsorted(ends, reach, "right") - 1, np.searchsorted(ends, first, "right"))])
-            part = table.slice(first, end - first).combine_chunks()
-            yield _held_earlier(part["id"].to_numpy(), part["start"].to_numpy(), part["bytes"].combine_chunks())
+            yield _held_earlier(_with_partner(table.slice(first, end - first)))
             first = end
         left = table.slice(first).combine_chunks().to_batches()
         rest = left[0] if left else None
     if rest is not None:
-        yield _held_earlier(rest["id"].to_numpy(), rest["start"].to_numpy(), rest["bytes"])
+        yield _held_earlier(_with_partner(pa.Table.from_batches([rest])))
 
 
 def _group_strings(contexts: DataFrame) -> DataFrame:
@@ -204,20 +258,23 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    grams = texts.mapInArrow(_distinct_grams, "gram long").groupBy("gram").agg(F.count(F.lit(1)).alias("n"))
-    shared = spark.sparkContext.broadcast(_filter_of(grams.filter("n > 1").select("gram")))
-    entries = texts.mapInArrow(_shared_anchors(shared), "id long, gram long, context long, start int, stop int")
-    entries = stage_table(entries, new_location(spark, "shared-anchors"))
-
-    firsts = entries.groupBy("gram", "context").agg(F.min("id").alias("first_id")).checkpoint(eager=True)
-    contexts = firsts.groupBy("gram").agg(F.count(F.lit(1)).alias("contexts")).filter("contexts > 1")
-    mixed = join_per_key(firsts, contexts, ["gram"])
-    known = join_per_key(entries, firsts, ["gram", "context"])
-    copied = known.filter("id > first_id").select("id", "start", "stop")
-
-    own = join_per_key(entries, mixed, ["gram", "context"]).filter("id = first_id")
-    parts = own.groupBy("id").agg(F.collect_list(F.struct("gram", "start", "stop")).alias("parts"))
-    edges = texts.join(parts, "id").mapInArrow(_context_bytes, "id long, gram long, start int, bytes binary").checkpoint(eager=True)
+    slots = (1 << FILTER_BITS - 16) - 1
+    keys = texts.mapInArrow(_half_keys, "part int, low binary").select(F.col("part").bitwiseAND(F.lit(slots)).alias("slot"), "part", "low")
+    repeated = keys.repartition("slot").sortWithinPartitions("slot", "part").mapInArrow(_repeated_keys, "slot int, bits binary")
+    shared = spark.sparkContext.broadcast(_filter_of(repeated))
+    entries = texts.mapInArrow(_chosen_anchors(shared), "id long, gram long, start int, stop int, context long")
+
+    firsts = entries.groupBy("gram", "context").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id")).checkpoint(eager=True)
+    copies = firsts.filter("last_id > first_id").select("gram", "context", "first_id")
+    copied = join_per_key(entries, copies, ["gram", "context"]).filter("id > first_id").select("id", "start", "stop")
+
+    several = firsts.groupBy("gram").agg(F.count(F.lit(1)).alias("contexts")).filter("contexts > 1").select("gram")
+    owner = F.col("context").bitwiseXOR(F.col("first_id")).bitwiseAND(F.lit((1 << FILTER_BITS) - 1))
+    owner_keys = join_per_key(firsts, several, ["gram"]).select(F.shiftright(owner, 16).cast("int").alias("slot"), owner.bitwiseAND(F.lit(65535)).alias("key"))
+    halves = owner_keys.groupBy("slot", F.shiftright("key", 15).alias("half")).agg(F.bitmap_construct_agg(F.col("key").bitwiseAND(F.lit(32767))).alias("bits"))
+    side = lambda i: F.coalesce(F.max(F.when(F.col("half") == i, F.col("bits"))), F.lit(bytes(4096)))
+    owners = spark.sparkContext.broadcast(_filter_of(halves.groupBy("slot").agg(F.concat(side(0), side(1)).alias("bits"))))
+    edges = texts.mapInArrow(_chosen_anchors(shared, owners), "id long, gram long, start int, anchor int, bytes binary").checkpoint(eager=True)
     large = edges.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > LARGE).select("gram").checkpoint(eager=True)
     few = edges.join(large, "gram", "left_anti").repartition("gram").sortWithinPartitions("gram")
     grouped = few.mapInArrow(_group_suffixes, "id long, start int, stop int")
