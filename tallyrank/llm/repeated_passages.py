@@ -32,7 +32,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.joins import join_per_key
-from ..sources.tables import ensure_checkpoint_dir
+from ..sources.staging import stage_table
+from ..sources.tables import ensure_checkpoint_dir, new_location
 from .suffix_groups import suffix_array
 from .textbytes import StretchHasher, byte_view, chunks, mix
 
@@ -41,7 +42,7 @@ GRAM = 16
 _SIDE = SPAN - GRAM
 HALF = _SIDE // 2
 LARGE = 500
-FILTER_BITS = 28
+FILTER_BITS = 26
 #: Keys that one task packs together.
 PACKED_KEYS = 1 << 22
 #: Bytes of contexts in one suffix array.
@@ -264,8 +265,9 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     shared = spark.sparkContext.broadcast(_filter_of(repeated))
     entries = texts.mapInArrow(_chosen_anchors(shared), "id long, gram long, start int, stop int, context long")
 
-    firsts = entries.groupBy("gram", "context").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id")).checkpoint(eager=True)
-    copies = firsts.filter("last_id > first_id").select("gram", "context", "first_id")
+    owned = entries.groupBy("gram", "context").agg(F.min("id").alias("first_id"), (F.max("id") > F.min("id")).alias("copied"))
+    firsts = stage_table(owned, new_location(spark, "passage-contexts"))
+    copies = firsts.filter("copied").drop("copied")
     copied = join_per_key(entries, copies, ["gram", "context"]).filter("id > first_id").select("id", "start", "stop")
 
     several = firsts.groupBy("gram").agg(F.count(F.lit(1)).alias("contexts")).filter("contexts > 1").select("gram")
@@ -274,7 +276,8 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     halves = owner_keys.groupBy("slot", F.shiftright("key", 15).alias("half")).agg(F.bitmap_construct_agg(F.col("key").bitwiseAND(F.lit(32767))).alias("bits"))
     side = lambda i: F.coalesce(F.max(F.when(F.col("half") == i, F.col("bits"))), F.lit(bytes(4096)))
     owners = spark.sparkContext.broadcast(_filter_of(halves.groupBy("slot").agg(F.concat(side(0), side(1)).alias("bits"))))
-    edges = texts.mapInArrow(_chosen_anchors(shared, owners), "id long, gram long, start int, anchor int, bytes binary").checkpoint(eager=True)
+    edges = texts.mapInArrow(_chosen_anchors(shared, owners), "id long, gram long, start int, anchor int, bytes binary")
+    edges = stage_table(edges, new_location(spark, "passage-edges"))
     large = edges.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > LARGE).select("gram").checkpoint(eager=True)
     few = edges.join(large, "gram", "left_anti").repartition("gram").sortWithinPartitions("gram")
     grouped = few.mapInArrow(_group_suffixes, "id long, start int, stop int")
