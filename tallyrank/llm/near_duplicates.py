@@ -8,8 +8,11 @@ linked; a group is what links connect.
    Texts with equal sets are folded into the one with the smallest id.
 2. Each band bucket compares its members with its smallest one.  A large group
    of near copies thereby costs a few comparisons for each member.
-3. Buckets whose members are still in different groups compare those outside
-   the largest of these with all members of other groups.
+3. Where a bucket's members are still in different groups, each one outside the
+   largest of these is compared with the most similar of that group's spokesmen,
+   a random member from each bucket.
+4. Buckets that are still split then compare the members outside the largest
+   group with all members of other groups.
 
 A pair of similarity 0.75 shares no band with a probability of about 1e-6.
 Before a comparison, set sizes and the sketches' low bits rule out hopeless
@@ -76,10 +79,13 @@ def _similar(pairs: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         yield pa.array(100 * both >= PERCENT * (sizes[0] + sizes[1] - both))
 
 
+def _bits_apart(a: str, b: str):
+    return sum((F.bit_count(F.col(f"{a}.{w}").bitwiseXOR(F.col(f"{b}.{w}"))) for w in _WORDS), F.lit(0))
+
+
 def _plausible(a: str, b: str):
-    apart = sum((F.bit_count(F.col(f"{a}.{w}").bitwiseXOR(F.col(f"{b}.{w}"))) for w in _WORDS), F.lit(0))
     sizes = 100 * F.least(f"{a}.n_shingles", f"{b}.n_shingles") >= PERCENT * F.greatest(f"{a}.n_shingles", f"{b}.n_shingles")
-    return sizes & (apart <= MAX_BITS_APART)
+    return sizes & (_bits_apart(a, b) <= MAX_BITS_APART)
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -95,6 +101,16 @@ def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     )
 
 
+def _split_buckets(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """Members of buckets with several groups: ``band, id, component``, the largest group and its spokesman."""
+    placed = members.join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
+    random = F.min(F.struct(F.xxhash64("band", "id"), "id"))["id"]
+    sizes = placed.groupBy("band", "component").agg(F.count(F.lit(1)).alias("n"), random.alias("spokesman"))
+    largest = F.max(F.struct("n", "component", "spokesman"))
+    split = sizes.groupBy("band").agg(largest.alias("largest"), F.count(F.lit(1)).alias("groups")).filter("groups > 1")
+    return join_per_key(placed, split.select("band", F.col("largest.component").alias("main"), "largest.spokesman"), ["band"])
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id, n_shingles, component_id, kept`` for every row of ``docs``.
 
@@ -124,10 +140,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     links = _confirmed(with_sketches(led).filter(_plausible("sa", "sb")).select("a", "b").checkpoint(eager=True), texts)
     groups = component_leaders(links)
 
-    placed = members.join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
-    sizes = placed.groupBy("band", "component").agg(F.count(F.lit(1)).alias("n"))
-    split = sizes.groupBy("band").agg(F.max(F.struct("n", "component")).alias("main"), F.count(F.lit(1)).alias("groups")).filter("groups > 1")
-    rest = join_per_key(placed, split.select("band", F.col("main.component").alias("main")), ["band"]).join(sketches, "id").checkpoint(eager=True)
+    outside = _split_buckets(members, groups).filter("component != main").select(F.col("spokesman").alias("a"), F.col("id").alias("b"), "main").distinct()
+    closest = with_sketches(outside).filter(_plausible("sa", "sb")).groupBy("b", "main").agg(F.min(F.struct(_bits_apart("sa", "sb"), "a"))["a"].alias("a"))
+    links = links.unionByName(_confirmed(closest.select("a", "b").checkpoint(eager=True), texts))
+    groups = component_leaders(links)
+
+    rest = _split_buckets(members, groups).drop("spokesman").join(sketches, "id").checkpoint(eager=True)
     # Members of a bucket's largest group need no comparison with each other.
     x, y = rest.filter("component != main").alias("x"), rest.alias("y")
     more = (
