@@ -1,15 +1,18 @@
 """Known licence texts, found by the digest of their canonical form.
 
-Case, punctuation, spacing, copyright lines and equivalent spellings do not
-change a licence.  With these normalised, a text that is a licence has the
-same SHA-256 digest as the known text, so one hash join finds it.  The whole
-document is looked up, and so is each of its lines: notices such as "Released
-under the MIT License." stand on a line of their own.
+Case, punctuation, spacing, copyright lines, equivalent spellings and the names
+of the parties do not change a licence.  With these normalised, a text that is a
+licence has the same SHA-256 digest as the known text, so one hash join finds
+it.  The whole document is looked up, and so are runs of its lines, however they
+are wrapped: notices and licences at the head of a file stand on lines of their
+own.  ``licence_texts.jsonl`` holds the known texts and where they come from.
 """
 
 from __future__ import annotations
 
+import json
 from functools import reduce
+from importlib.resources import files
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,40 +21,45 @@ from pyspark.sql import functions as F
 SPELLINGS = [
     ("licence", r"\blicence", "license"),
     ("sub", r"\bsub-?licen[cs]e", "sublicense"),
-    ("non-", r"\bnon-commercial", "noncommercial"),
+    ("non-", r"\bnon-\W*commercial", "noncommercial"),
     ("://", r"https?://(?:www\.)?", ""),
     ("&", "&", " and "),
+    # The parties that BSD-like texts name, the numbers of their clauses, and the address in older GNU texts.
+    ("neither", r"neither\W+the\W+names?\W+of\b.{1,200}?\bnor\W+the\W+names\W+of\b.{1,100}?\bcontributors\b", "neither the name of the holder nor its contributors"),
+    ("provided", r"\bprovided\W+by\b.{1,200}?\bas\W+is\b", "provided by the holder as is"),
+    ("liable", r"\bin\W+no\W+event\W+shall\b.{1,200}?\bbe\W+liable\b", "in no event shall the holder be liable"),
+    ("redistributions", r"\b\d[.)]\W+(?=redistributions\b|neither\b)", ""),
+    ("foundation", r"\b(?:51\W+franklin|59\W+temple|675\W+mass)\b.{1,60}?\busa\b", ""),
 ]
-COPYRIGHT_LINE = r"(?m)^\W*(?:copyright\b|\(c\)|©|all rights reserved)[^\n]*$"
-
-_MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:
-
-The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.
-
-THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
-_ISC = """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.
-
-THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE."""
-
-#: SPDX identifier and text of known licences, and of the notices that name one.
-KNOWN = [
-    ("MIT", _MIT),
-    ("MIT", "MIT License\n\n" + _MIT),
-    ("MIT", "The MIT License\n\n" + _MIT),
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "Licensed under the MIT License."),
-    ("ISC", _ISC),
-    ("ISC", "ISC License\n\n" + _ISC),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("Apache-2.0", "Released under the Apache License, Version 2.0."),
-    ("GPL-3.0-only", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0-only", "Licensed under the GNU General Public License, version 3."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
+#: Words that follow "copyright" within the sentences of licences, where a line may begin with it.
+_IN_PROSE = "also|and|are|disclaimer|doctrines|holders?|if|in|interest|laws?|licen[cs]es?|line|notices?|of|on|or|owners?|ownership|patent|permission|resulting|statement|the\\W+(?:library|program|software)|those|treaty"
+COPYRIGHT_LINE = rf"(?m)^\W*(?:copyright\b(?![-.,;)\"'”]|\s*$|\s+(?:{_IN_PROSE})\b)|\(c\)(?=[^\n]*\d{{4}})|©|all rights reserved)[^\n]*$"
+PHRASES = ["Licensed under", "Released under", "Distributed under", "Available under"] + [
+    f"This {what} is {how} under" for what in ("work", "project", "software", "program", "library", "package") for how in ("licensed", "released", "distributed")
 ]
 
 
+def known_texts() -> list[tuple[str, str]]:
+    """SPDX identifier and text of known licences, and of the notices that name one.
+
+    Licences are listed with and without their titles and appendices, names in
+    the sentences and tags that usually state them.
+    """
+    out = []
+    for row in map(json.loads, (files(__package__) / "licence_texts.jsonl").read_text("utf-8").splitlines()):
+        licence = row["licence"]
+        if "names" in row:
+            out.append((licence, f"SPDX-License-Identifier: {licence}"))
+            out += [(licence, f"{phrase} {the}{name}.") for name in row["names"] for phrase in PHRASES for the in ("", "the ")]
+            continue
+        texts = [row["text"]] + [row["text"].split(ending)[0] for ending in row.get("endings", [])]
+        out += [(licence, start + text) for start in [f"{title}\n\n" for title in row.get("titles", [])] + [""] for text in texts]
+    return out
+
+
+KNOWN = known_texts()
+
+
 def _where(signs: list[str], pattern: str, common: str):
     """Replace ``pattern`` in a text that holds one of ``signs``; searching for these is cheap."""
 
@@ -66,7 +74,7 @@ def canonical_lines(text: Column) -> Column:
     """The text's lines in canonical form: words parted by single spaces."""
     out = F.array(F.lower(text))
     steps = [_where(["copyright", "©", "(c)", "all rights"], COPYRIGHT_LINE, "")]
-    for step in steps + [_where([sign], pattern, common) for sign, pattern, common in SPELLINGS]:
+    for step in steps + [_where([sign], f"(?s){pattern}", common) for sign, pattern, common in SPELLINGS]:
         out = F.transform(out, step)
     out = F.transform(out, lambda t: F.regexp_replace(F.regexp_replace(t, r"[^\p{L}\p{N}\n]+", " "), r" ?\n ?", "\n"))
     return F.split(F.trim(F.get(out, F.lit(0))), "\n")
@@ -76,10 +84,37 @@ def _digest(lines: Column) -> Column:
     return F.sha2(F.array_join(F.array_remove(lines, ""), " "), 256)
 
 
-def known_licences(spark: SparkSession, texts: list[tuple[str, str]] = KNOWN) -> DataFrame:
-    """``digest, licence`` of known texts; each digest once."""
-    rows = spark.createDataFrame(texts, "licence string, text string")
-    return rows.groupBy(_digest(canonical_lines(F.col("text"))).alias("digest")).agg(F.min("licence").alias("licence"))
+def _start(line: Column) -> Column:
+    return F.substring_index(line, " ", 2)
+
+
+def known_licences(spark: SparkSession, texts: list[tuple[str, str]] | None = None) -> DataFrame:
+    """``digest, licence, start, length`` of known texts, by default ``KNOWN``; each digest once.
+
+    ``start`` is the canonical text's first two words, ``length`` its characters.
+    """
+    rows = spark.createDataFrame(KNOWN if texts is None else texts, "licence string, text string")
+    text = rows.select("licence", F.array_join(F.array_remove(canonical_lines(F.col("text")), ""), " ").alias("text"))
+    return text.groupBy(F.sha2("text", 256).alias("digest")).agg(
+        F.min("licence").alias("licence"), F.min(_start(F.col("text"))).alias("start"), F.min(F.char_length("text")).alias("length")
+    )
+
+
+def _runs(lines: Column, lengths: dict[str, list[int]]) -> Column:
+    """Digests of the runs of lines that begin and are as long as a known text.
+
+    A text of n characters has fewer than n / 2 + 1 lines, so no longer run is joined.
+    """
+    by_start = F.from_json(F.lit(json.dumps(lengths)), "map<string, array<int>>")
+    most = max((n for known in lengths.values() for n in known), default=0) // 2 + 1
+
+    def digests(i: Column) -> Column:
+        run = F.array_join(F.slice(lines, i, F.lit(most)), "\n")
+        ends = F.filter(F.element_at(by_start, _start(F.get(lines, i - 1))), lambda n: F.substring(run, n + 1, F.lit(1)).isin("", "\n"))
+        return F.transform(ends, lambda n: F.sha2(F.translate(F.substring(run, F.lit(1), n), "\n", " "), 256))
+
+    places = F.filter(F.sequence(F.lit(1), F.size(lines)), lambda i: _start(F.get(lines, i - 1)).isin(list(lengths)))
+    return F.when(F.size(lines) > 0, F.array_distinct(F.flatten(F.transform(places, digests))))
 
 
 def find_licences(docs: DataFrame, known: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -87,12 +122,16 @@ def find_licences(docs: DataFrame, known: DataFrame, id_col: str = "doc_id", tex
 
     ``digest`` is that of the whole canonical text, ``licence`` the known
     licence it equals, or null; ``notices`` lists the licences whose text is one
-    of the document's lines, each once and sorted.  A null text counts as empty
-    and matches nothing.  ``known`` may be large; it is joined by digest.
+    of the document's lines or several in a row but not all, each once and
+    sorted.  The first line of a notice has two words at least.  A null text
+    counts as empty and matches nothing.  ``known`` is joined by digest; only
+    its different starts and lengths reach the driver.
     """
-    lines = docs.select(F.col(id_col).alias("id"), canonical_lines(F.coalesce(F.col(text_col), F.lit(""))).alias("lines"))
-    per_doc = lines.select("id", _digest(F.col("lines")).alias("digest"), F.array_distinct(F.transform(F.array_remove("lines", ""), lambda x: F.sha2(x, 256))).alias("parts"))
-    notices = per_doc.select("id", F.explode("parts").alias("digest")).join(known, "digest").groupBy("id").agg(F.array_sort(F.collect_set("licence")).alias("notices"))
+    lengths = {r.start: sorted(r.lengths) for r in known.groupBy("start").agg(F.collect_set("length").alias("lengths")).collect()}
+    lines = docs.select(F.col(id_col).alias("id"), F.array_remove(canonical_lines(F.coalesce(F.col(text_col), F.lit(""))), "").alias("lines"))
+    per_doc = lines.select("id", F.size("lines").alias("n"), _digest(F.col("lines")).alias("digest"), _runs(F.col("lines"), lengths).alias("parts"))
+    parts = per_doc.select("id", F.explode(F.when(F.col("n") > 1, F.array_remove("parts", F.col("digest"))).otherwise(F.col("parts"))).alias("digest"))
+    notices = parts.join(known, "digest").groupBy("id").agg(F.array_sort(F.collect_set("licence")).alias("notices"))
     whole = per_doc.select("id", "digest").join(known, "digest", "left")
     none = F.array().cast("array<string>")
     return whole.join(notices, "id", "left").select(F.col("id").alias(id_col), "digest", "licence", F.coalesce("notices", none).alias("notices"))
