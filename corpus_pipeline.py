@@ -20,9 +20,14 @@ from tallyrank.sources.tables import load_table, new_location
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop texts without a language: null, empty or without a letter."""
-    found = language.predict(F.col("text"), language.train(docs))
-    return docs.filter(found["label"] != language.UNDETERMINED)
+    """Drop texts without a language: null, empty or without a letter.
+
+    If no text has a label to learn languages from, all others are kept too.
+    """
+    model = language.train(docs)
+    if model is None:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    return docs.filter(language.predict(F.col("text"), model)["label"] != language.UNDETERMINED)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
