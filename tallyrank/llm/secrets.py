@@ -23,6 +23,8 @@ ACCESS = r"AKIA[A-Z0-9]{14,}"
 HEX = r"[0-9a-f]{16,}"
 SHORTEST = 20
 RANDOM = rf"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{{{SHORTEST},}}+"
+#: Characters beside a pattern's match that can still hold a part of a secret worth hiding.
+REST = 8
 KINDS = ["assign", "access", "hex", "random"]
 _SPAN = "struct<start: int, rank: int, end: int>"
 
@@ -99,14 +101,22 @@ def find_spans(docs: DataFrame, ratios: list[float], text_col: str = "text") ->
     """``docs`` with ``base_spans`` and ``spans``, in order; null texts have none.
 
     ``base_spans`` are those of the three patterns, ``spans`` also the random
-    runs that touch none of them.  Columns of these names are replaced.
+    runs, unless patterns cover a run but for a rest that is shorter than
+    ``REST`` or does not look random.  Columns of these names are replaced.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     long_value = lambda match: F.char_length(F.regexp_extract(match, ASSIGN, 1)) >= 12
     base = F.concat(_spans(text, ASSIGN, 0, long_value), _spans(text, ACCESS, 1), _spans(text, HEX, 2))
     found = docs.withColumn("base_spans", F.array_sort(base)).withColumn("spans", _spans(text, RANDOM, 3, _looks_random(ratios)))
-    touches = lambda s: F.exists("base_spans", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
-    return found.withColumn("spans", F.array_sort(F.concat("base_spans", F.filter("spans", lambda s: ~touches(s)))))
+    looks_random = _looks_random(ratios)
+
+    def counts(s: Column) -> Column:
+        touching = F.filter("base_spans", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
+        inside = F.transform(touching, lambda b: F.struct(F.greatest(b["start"] - s["start"], F.lit(0)).alias("start"), (b["end"] - s["start"]).alias("end")))
+        rest = redact(F.substring(text, s["start"] + 1, s["end"] - s["start"]), inside, "")
+        return F.when(F.size(touching) == 0, True).when(F.char_length(rest) < REST, False).otherwise(looks_random(rest))
+
+    return found.withColumn("spans", F.array_sort(F.concat("base_spans", F.filter("spans", counts))))
 
 
 def describe(spans: Column) -> Column:
