@@ -232,9 +232,10 @@ def convert(archives: DataFrame, path: str, sequence_header: str) -> DataFrame:
     ``sequence_header`` names the HTTP header that holds each record's whole
     number in the crawl, which decides on the stored copy.  Adds it to the
     columns of ``read_warc`` as ``sequence``, and as ``refers_to_sequence`` that
-    of the record that a revisit refers to.
+    of the record that a revisit refers to.  Records without a number keep null
+    and are stored copies only of payloads that no numbered record has.
     """
-    number = F.regexp_extract("http", rf"(?im)^{sequence_header}: *(-?\d+)", 1).cast("long")
+    number = F.regexp_extract("http", rf"(?im)^{sequence_header}: *(-?\d+)", 1).try_cast("long")
     write_warc(with_revisits(read_arc(archives).withColumn("sequence", number)), path)
     stored = read_warc(archives.sparkSession, path).withColumn("sequence", number)
     targets = stored.filter("type != 'revisit'").select(F.col("record_id").alias("refers_to"), F.col("sequence").alias("refers_to_sequence"))
