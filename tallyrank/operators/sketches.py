@@ -4,33 +4,21 @@ Distinct counts use Spark's HyperLogLog++ (``approx_count_distinct``) and
 quantiles its Greenwald-Khanna sketch (``percentile_approx``); both merge
 per-task sketches, so no task sees more than its own rows.
 
-Heavy hitters use mergeable Misra-Gries summaries (Agarwal et al., "Mergeable
-summaries", PODS 2012): every task counts its own tags and keeps at most
-``capacity`` counters, each lowered by the (capacity+1)-th largest count.  A
-counter never exceeds the true count and undershoots it by at most
-``T / (capacity + 1)`` over all tasks, where ``T`` is the number of
-occurrences.  Only ``capacity`` rows per task are shuffled, however long the
-tail of rare tags.
+Heavy hitters use its frequent-items sketch (``approx_top_k``).  An estimate is
+never below the true count and exceeds it by at most ``3.5 / tracked`` of all
+occurrences, and not at all while there are no more than ``tracked`` items.
 """
 
 from __future__ import annotations
 
 import math
-import sys
-from collections.abc import Iterator
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..sources.tables import ensure_checkpoint_dir
-
-# The per-task summariser below runs in Python workers; shipping this module by
-# value lets tasks run it even where the package is not installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 QUARTILES = [0.25, 0.5, 0.75, 0.99]
+#: Spark's own default for the items that a frequent-items sketch tracks.
+LEAST_TRACKED = 10_000
 
 
 def approx_distinct(df: DataFrame, column: str, alias: str, rsd: float = 0.01) -> DataFrame:
@@ -57,54 +45,25 @@ def approx_quantiles(df: DataFrame, column: str, qs: list[float], accuracy: int
     )
 
 
-def _misra_gries(capacity: int):
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: dict[str, int] = {}
-        total = 0
-        for batch in batches:
-            values = batch["item"]
-            total += len(values)
-            for item, n in values.value_counts(sort=False, dropna=False).items():
-                counts[item] = counts.get(item, 0) + int(n)
-                if len(counts) > 4 * capacity:
-                    counts = _reduce(counts, capacity)
-        counts = _reduce(counts, capacity)
-        rows = [(k, v, False) for k, v in counts.items()]
-        rows.append((None, total, True))
-        yield pd.DataFrame(rows, columns=["item", "n", "is_total"])
-
-    return summarise
-
-
-def _reduce(counts: dict[str, int], capacity: int) -> dict[str, int]:
-    """Keep at most ``capacity`` counters, each lowered by the next largest count."""
-    if len(counts) <= capacity:
-        return counts
-    cut = sorted(counts.values(), reverse=True)[capacity]
-    return {k: v - cut for k, v in counts.items() if v > cut}
-
-
 def heavy_hitters(
     items: DataFrame, column: str, min_share: float = 0.001, report_share: float = 0.00075
 ) -> DataFrame:
     """Items making up at least ``min_share`` of all occurrences, with estimates.
 
-    Every item with at least ``min_share * T`` occurrences is reported and no
-    item with fewer than ``report_share * T``; estimates never exceed the true
-    count and are low by less than ``(min_share - report_share) * T``.  The
-    summary capacity follows from that error bound.  The merged summaries (at
-    most ``capacity`` rows per task) are checkpointed, so the total and the
-    filter read them without recounting.
+    Every item with at least ``min_share * T`` of the ``T`` occurrences is
+    reported and no item with fewer than ``report_share * T``; estimates are never
+    below the true count and exceed it by at most ``(min_share - report_share) * T``.
+    The number of tracked items follows from that error bound.
     """
     if not 0 < report_share < min_share:
         raise ValueError("need 0 < report_share < min_share")
-    capacity = math.ceil(1.0 / (min_share - report_share))
-    summaries = items.select(F.col(column).alias("item")).mapInPandas(
-        _misra_gries(capacity), "item string, n long, is_total boolean"
+    # The sketch lists an item only if its count exceeds the error twice.
+    error = min(min_share - report_share, min_share / 3)
+    most = math.ceil(1 / report_share)
+    tracked = max(LEAST_TRACKED, most, math.ceil(3.5 / error))
+    found = items.select(F.col(column).alias("item")).agg(
+        F.expr(f"approx_top_k(item, {most}, {tracked})").alias("top"), F.count(F.lit(1)).alias("total")
     )
-    ensure_checkpoint_dir(items.sparkSession)
-    merged = summaries.groupBy("is_total", "item").agg(F.sum("n").alias("n")).checkpoint(eager=True)
-    total = merged.filter("is_total").agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    return merged.filter(~F.col("is_total") & (F.col("n") >= F.lit(report_share * total))).select(
+    return found.select("total", F.inline("top").alias("item", "n")).filter(F.col("n") >= min_share * F.col("total")).select(
         F.col("item").alias(column), F.col("n").cast("bigint").alias("n")
     )

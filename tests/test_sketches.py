@@ -46,6 +46,14 @@ def test_misra_gries_on_a_skewed_stream(spark):
     assert 3000 - 0.005 * 9100 <= got["hot"] <= 3000
 
 
+def test_heavy_hitters_stay_in_the_engine(spark):
+    df = spark.range(60000).selectExpr("if(id % 3 = 0, 'hot', concat('t', id)) AS item")
+    found = sketch_ops.heavy_hitters(df, "item", 0.01, 0.005)
+    assert "InPandas" not in found._jdf.queryExecution().toString()
+    (row,) = found.collect()
+    assert row.item == "hot" and 20000 <= row.n <= 20000 + 0.005 * 60000
+
+
 def test_tag_counts_estimate_never_below(spark, data_root):
     folder = f"{data_root}/sf0.01"
     est = {(r.code, r.tag): r.n for r in sketches.approx_tag_counts_by_country(spark, folder).collect()}
