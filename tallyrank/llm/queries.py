@@ -8,12 +8,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import load_table
-from . import byte_bpe, decontamination, language, licences, near_duplicates, near_vectors, repeated_passages, secrets, toxicity
+from . import byte_bpe, decontamination, language, licences, near_duplicates, near_vectors, repeated_passages, repetition, secrets, toxicity
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 #: Documents, on average, whose strings train the secret models.
 SECRET_SAMPLE = 5000
 TOXIC_FROM = 0.3
+#: Texts with fewer words are too short to train on.
+LEAST_WORDS = 50
 
 
 def vocabulary(spark: SparkSession, folder: str | None = None) -> list[tuple[bytes, int]]:
@@ -88,3 +90,15 @@ def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: token count and digests of its ids and of the text decoded from them."""
     docs = load_table(spark, tables_dir, "documents")
     return byte_bpe.token_digests(docs, vocabulary(spark))
+
+
+def document_repetition(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: its size, symbols and repetitions, and whether it is long and varied enough to keep.
+
+    A document fails at once if it has fewer than ``LEAST_WORDS`` words or if
+    more than half of them stand in repeated runs of three words.
+    """
+    docs = load_table(spark, tables_dir, "documents").select("doc_id", repetition.measure(F.col("text")).alias("found"))
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    failed = (F.col("found.n_words") < LEAST_WORDS) | (100 * F.col("found.n_repeat_words") > 50 * F.col("found.n_words"))
+    return docs.select("doc_id", *[f"found.{c}" for c in counts], failed.alias("base_failed"), (~failed & repetition.varied(F.col("found"))).alias("kept"))

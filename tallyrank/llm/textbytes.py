@@ -66,3 +66,17 @@ class StretchHasher:
 
     def stretches(self, prefix: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return mix((prefix[ends] - prefix[starts]) * self.down[starts])
+
+
+_SPACE = np.zeros(256, bool)
+_SPACE[[9, 10, 11, 12, 13, 32]] = True
+
+
+def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``row, start, end`` of the words: runs of bytes other than space and U+0009 to U+000D."""
+    word = ~_SPACE[data]
+    first = np.zeros(data.size + 1, bool)
+    first[offsets] = True
+    starts = np.flatnonzero(word & (first[:-1] | np.r_[True, ~word[:-1]][: data.size]))
+    ends = np.flatnonzero(word & (first[1:] | np.r_[~word[1:], True][: data.size])) + 1
+    return np.searchsorted(offsets, starts, "right") - 1, starts, ends
