@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import load_table
-from . import byte_bpe, decontamination, language, licences, near_duplicates, near_vectors, repeated_passages, repetition, secrets, toxicity
+from . import byte_bpe, decontamination, language, licences, near_duplicates, near_vectors, repeated_passages, repetition, secrets, toxicity, word_runs
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 #: Documents, on average, whose strings train the secret models.
@@ -102,3 +102,19 @@ def document_repetition(spark: SparkSession, tables_dir: str) -> DataFrame:
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     failed = (F.col("found.n_words") < LEAST_WORDS) | (100 * F.col("found.n_repeat_words") > 50 * F.col("found.n_words"))
     return docs.select("doc_id", *[f"found.{c}" for c in counts], failed.alias("base_failed"), (~failed & repetition.varied(F.col("found"))).alias("kept"))
+
+
+def document_runs(docs: DataFrame) -> DataFrame:
+    """Per document: its number of periodic runs, the longest of them, and digests of all runs and of the text without them.
+
+    The longest run is null without runs; ties go to the smallest start, then period.
+    """
+    found = docs.select("doc_id", word_runs.periodic_runs(F.col("text")).alias("found")).select("doc_id", "found.*")
+    best = F.array_min(F.transform("runs", lambda r: F.struct((-r["length"]).alias("below"), r["start"].alias("start"), r["period"].alias("period"))))
+    line = lambda r: F.concat_ws(",", r["start"].cast("string"), r["length"].cast("string"), (F.concat(r["period"].cast("string"), F.lit("\n"))))
+    chosen = found.withColumn("best", best).withColumn("length", -F.col("best.below"))
+    return chosen.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), F.col("best.start").alias("start"), "length", F.col("best.period").alias("period"),
+        F.floor(1000 * F.col("length") / F.col("best.period")).cast("long").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform("runs", line), ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
