@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import load_table
-from . import byte_bpe, decontamination, language, licences, near_duplicates, near_vectors, repeated_passages, repetition, secrets, toxicity, word_runs
+from . import byte_bpe, decontamination, language, licences, near_duplicates, near_vectors, repeated_passages, repetition, secrets, toxicity, whitening, word_runs
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 #: Documents, on average, whose strings train the secret models.
@@ -118,3 +118,8 @@ def document_runs(docs: DataFrame) -> DataFrame:
         F.floor(1000 * F.col("length") / F.col("best.period")).cast("long").alias("exponent_milli"),
         F.sha2(F.array_join(F.transform("runs", line), ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"),
     )
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per vector and leading component: the whitened coordinate."""
+    return whitening.whiten(load_table(spark, tables_dir, "embeddings"))
