@@ -65,13 +65,13 @@ def test_stopped_run_is_invisible_and_redone(spark, scratch):
 
 def test_purchase_validation(spark):
     lines = [
-        "4/9/13 11:05;Anvil;31.70;Visa;Ines;Lota;Chile",
-        "12/31/08 23:59;Lampe;5.00;Visa;Zara;M;Russie",
-        "13/2/09 6:17;Table;1.00;Visa;C;NY;E",
-        "2/30/09 6:17;Table;1.00;Visa;C;NY;E",
-        "4/9/13 11:05;Table;1.5;Visa;C;NY;E",
-        "4/9/13 11:05;Table;1.50;Visa;C;NY",
-        "4/9/13 11:05;Table;1.50;Visa;C;NY;E;extra",
+        "4/9/13 11:05;first;31.70;x;c;t;l",
+        "12/31/08 23:59;last minute;5.00;x;c;t;l",
+        "13/2/09 6:17;p;1.00;x;c;t;l",
+        "2/30/09 6:17;p;1.00;x;c;t;l",
+        "4/9/13 11:05;p;1.5;x;c;t;l",
+        "4/9/13 11:05;p;1.50;x;c;t",
+        "4/9/13 11:05;p;1.50;x;c;t;l;extra",
         "",
     ]
     log = spark.createDataFrame([("f", i + 1, r) for i, r in enumerate(lines)], "source_file string, line_no long, record string")

@@ -5,50 +5,39 @@ from __future__ import annotations
 from tallyrank.operators import sales
 from tallyrank.sources.sales import complete_sales, read_sales
 
-# (rows, product, client, country); made up for the test: a client who leads
-# by purchases in one country, one with several countries, and a shared product.
-FIXTURE = [
-    (1, "Anvil", "Ines", "Chile"),
-    (1, "Kettle", "Pavel", "Latvia"),
-    (1, "Rope", "Noor", "Malta"),
-    (1, "Tent", "Tariq", "Oman"),
-    (7, "Tent", "Yuki", "Japan"),
-    (8, "Tent", "Pavel", "Malta"),
-    (1, "Tent", "Yuki", "Ghana"),
-]
-
-
-def _log(spark, extra=()):
-    records = []
-    for rows, product, client, country in FIXTURE:
-        records += [f"4/9/13 11:05;{product};31.70;Visa;{client};NY;{country}"] * rows
-    # Put one Malta row of another product first, so the first product seen is not the answer.
-    records = ["4/9/13 11:05;Rope;1.00;Visa;Noor;NY;Malta"] + records
-    records += list(extra)
+
+def _log(spark, records):
     return spark.createDataFrame(
-        [("f.txt", i + 1, r) for i, r in enumerate(records)], "source_file string, line_no long, record string"
+        [("export.txt", i + 1, r) for i, r in enumerate(records)], "source_file string, line_no long, record string"
     )
 
 
-def test_top_client_and_products(spark):
-    log = _log(spark, extra=["", "a;b;c", "x;y;z;w;Short;c;"])
-    s = complete_sales(log)
-    leader = sales.top_client(s).collect()
-    assert [(r.client, r.n, r.countries) for r in leader] == [("Pavel", 9, ["Latvia", "Malta"])]
-    best = {r.country: (r.product, r.n) for r in sales.top_product_by_country(s).collect()}
-    assert best == {"Latvia": ("Kettle", 1), "Oman": ("Tent", 1), "Chile": ("Anvil", 1),
-                    "Malta": ("Tent", 8), "Ghana": ("Tent", 1), "Japan": ("Tent", 7)}
-    top = [(r.client, r.n, r.rank) for r in sales.top_clients(s, 2).orderBy("rank").collect()]
-    assert top == [("Pavel", 9, 1), ("Yuki", 8, 2)]
-
-
-def test_read_sales_fields(spark):
-    log = _log(spark, extra=["", "a;b;;"])
-    parsed = {r.line_no: r for r in read_sales(log).collect()}
-    empty = parsed[max(parsed) - 1]
-    assert empty.fields == 1 and empty.sold_at == "" and empty.product is None
-    short = parsed[max(parsed)]
-    assert short.fields == 2 and short.product == "b" and short.price is None
+def _bought(product, client, country):
+    """A complete purchase line made up for the test; only these three fields are counted."""
+    return f"6/30/11 8:15;{product};2.40;Cash;{client};Port;{country}"
+
+
+def test_leader_counts_records_of_all_countries(spark):
+    # Two countries with two records each beat one country with three.
+    log = _log(spark, [_bought("p", "local", "AA")] * 3 + [_bought("p", "roamer", "BB"), _bought("q", "roamer", "AA")] * 2)
+    assert [tuple(r) for r in sales.top_client(complete_sales(log)).collect()] == [("roamer", 4, ["AA", "BB"])]
+    ranked = sales.top_clients(complete_sales(log), 5).orderBy("rank").collect()
+    assert [tuple(r) for r in ranked] == [("roamer", 4, 1), ("local", 3, 2)]
+
+
+def test_product_is_chosen_within_its_country(spark):
+    # "wide" has most records overall, but leads in one country only.
+    log = _log(spark, [_bought("wide", "c", x) for x in ("AA", "BB", "CC", "CC")] + [_bought("own", "c", x) for x in ("AA", "AA", "BB", "BB")])
+    best = {r.country: (r.product, r.n) for r in sales.top_product_by_country(complete_sales(log)).collect()}
+    assert best == {"AA": ("own", 2), "BB": ("own", 2), "CC": ("wide", 2)}
+
+
+def test_short_records_do_not_count(spark):
+    # Six fields, six filled fields before an empty seventh, nothing at all, and one field too many.
+    log = _log(spark, ["a;b;c;d;short;f", "a;b;c;d;short;f;", "", ";;;;;;", _bought("p", "full", "AA") + ";more"])
+    assert [tuple(r) for r in complete_sales(log).collect()] == [("p", "full", "AA")]
+    fields = {r.line_no: (r.fields, r.sold_at, r.client, r.country) for r in read_sales(log).collect()}
+    assert fields == {1: (6, "a", "short", None), 2: (6, "a", "short", None), 3: (1, "", None, None), 4: (0, None, None, None), 5: (8, "6/30/11 8:15", "full", "AA")}
 
 
 def test_empty_input_gives_no_leader(spark):

@@ -12,8 +12,9 @@ from tallyrank.sources.lines import read_text_files
 from tallyrank.sources.reports import read_report, read_shards, write_report, write_sharded
 from tallyrank.sources.staging import stage_table
 
-# Made-up word counts for the tests.
-WORDS = [("", 6), ("Kelp", 3), ("Osprey", 4), ("tin\rcan", 1), ("moss", 2), ("été", 1), ("Zoo", 9)]
+# Keys whose byte order differs from other orders: no text, upper case before
+# lower, a carriage return, an accent, and two characters that UTF-16 would swap.
+WORDS = [(key, place) for place, key in enumerate(["b", "\U0001f600", "", "\uff5e", "B", "b\ra", "\u00e0", "ba"])]
 
 
 def _counts(spark, rows=WORDS):
@@ -107,13 +108,13 @@ def test_raw_photo_and_purchase_files(spark, scratch):
     with open(f"{scratch}/photos/dump.tsv", "w", encoding="utf-8") as handle:
         handle.write(full + "\r\n" + "1\t2\n")
     with open(f"{scratch}/sales/log.txt", "w", encoding="utf-8") as handle:
-        handle.write("1/2/09 6:17;Lampe;1.00;Visa;Zara;M;Russie\n\nshort;line\n")
+        handle.write("f0;f1;f2;f3;f4;f5;f6\n\nf0;f1\n")
     rows = sorted(read_photo_files(spark, f"{scratch}/photos").collect(), key=lambda r: r.line_no)
     assert [r.photo_id for r in rows] == ["v0", "1"]
     assert rows[0][PHOTO_FIELDS[-1]] == "v22" and rows[1].date_taken is None
     log = read_sales_files(spark, f"{scratch}/sales")
     assert log.count() == 3
-    assert [tuple(r) for r in complete_sales(log).collect()] == [("Lampe", "Zara", "Russie")]
+    assert [tuple(r) for r in complete_sales(log).collect()] == [("f1", "f4", "f6")]
 
 
 def test_staged_job_resumes_after_stage_one(spark, data_root, scratch):

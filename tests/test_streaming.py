@@ -52,7 +52,7 @@ def test_top_client_tracks_leader_changes(spark, scratch):
 
     def records(client, country, count, start):
         # Made-up purchase lines for the test.
-        return [("f", start + i, f"1/2/09 6:17;P;1.00;Visa;{client};C;{country}") for i in range(count)]
+        return [("f", start + i, f"5/6/12 7:08;P;1.00;card;{client};C;{country}") for i in range(count)]
 
     batches = [records("Zed", "B", 3, 0), records("Amy", "A", 2, 10) + [("f", 20, "short;line")],
                records("Amy", "C", 1, 30)]

@@ -36,30 +36,31 @@ def test_tokens_of_one_line(spark, line, tokens):
     assert [r.pos for r in rows] == list(range(len(tokens)))
 
 
-SAMPLE = ["hadoop", "word", "word"] + ["Mapper"] * 3 + ["Reducer"] * 4 + [""] * 6
+# Two words that differ in case only, over several lines, and more empty lines than words.
+SAMPLE = ["", "river River", "", "river", ""]
 
 
 def test_word_count_sample(spark):
     counts = {r.word: r.n for r in text.word_count(_lines(spark, SAMPLE)).collect()}
-    assert counts == {"": 6, "Mapper": 3, "Reducer": 4, "hadoop": 1, "word": 2}
+    assert counts == {"": 3, "river": 2, "River": 1}
 
 
 def test_word_count_nonempty_observes_skipped_lines(spark):
     observation = Observation("skipped")
     counts = text.word_count_nonempty(_lines(spark, SAMPLE + ["a  b"]), observation)
     rows = {r.word: r.n for r in counts.collect()}
-    assert rows == {"Mapper": 3, "Reducer": 4, "hadoop": 1, "word": 2, "a": 1, "b": 1, "": 1}
-    assert observation.get["empty_lines"] == 6
+    assert rows == {"river": 2, "River": 1, "a": 1, "b": 1, "": 1}
+    assert observation.get["empty_lines"] == 3
 
 
 def test_count_empty_lines(spark):
-    assert text.count_empty_lines(_lines(spark, SAMPLE + ["  ", "\t"])).first().empty_lines == 6
+    assert text.count_empty_lines(_lines(spark, SAMPLE + ["  ", "\t"])).first().empty_lines == 3
     assert text.count_empty_lines(_lines(spark, [])).first().empty_lines == 0
 
 
 def test_most_frequent_word_ties_and_empty_input(spark):
     top = text.most_frequent_word(_lines(spark, SAMPLE)).collect()
-    assert [(r.word, r.n) for r in top] == [("", 6)]
+    assert [(r.word, r.n) for r in top] == [("", 3)]
     tie = text.most_frequent_word(_lines(spark, ["b a", "a b"])).collect()
     assert [(r.word, r.n) for r in tie] == [("a", 2)]
     assert text.most_frequent_word(_lines(spark, [])).collect() == []
