@@ -8,13 +8,14 @@ error, as with Spark's default save mode.
 from __future__ import annotations
 
 import re
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .lines import number_lines
 from .staging import require_new
-from .tables import ensure_checkpoint_dir
+from .tables import ensure_checkpoint_dir, new_location
 
 
 def _text(col: Column | str) -> Column:
@@ -63,22 +64,29 @@ def write_sharded(
 ) -> None:
     """Write ``df`` as exactly ``shards`` text files, each key in one shard.
 
-    Rows are hash-partitioned on the key and each shard is sorted by key.
-    Shard ``i`` is the file whose name starts with ``part-0000i``; a shard that
-    receives no key is still written, as an empty file.
+    A key's hash picks its shard, and each shard is sorted by key.  The sort of
+    a shard runs in parallel over range partitions and is saved to the
+    checkpoint folder; its writer then only streams the ordered partitions into
+    the file.  Shard ``i`` is the file whose name starts with ``part-0000i``; a
+    shard that receives no key is still written, as an empty file.
     """
     if shards < 1:
         raise ValueError("shards must be positive")
-    require_new(df.sparkSession, path)
+    spark = df.sparkSession
+    require_new(spark, path)
+    ensure_checkpoint_dir(spark)
     key_col = _sort_key(key)
-    lines = df.select(key_col.alias("_k"), report_line(key, value).alias("value"))
-    (
-        lines.repartition(shards, "_k")
-        .sortWithinPartitions("_k")
-        .select("value")
-        .write.text(path)
+    lines = df.select(
+        F.pmod(F.xxhash64(key_col), F.lit(shards)).cast("int").alias("_shard"), key_col.alias("_k"), report_line(key, value).alias("value")
     )
-    _fill_missing_shards(df.sparkSession, path, shards)
+    folder = new_location(spark, "shards")
+    lines.write.partitionBy("_shard").parquet(folder)
+    dealt = spark.read.schema(lines.schema).parquet(folder)
+    # Spark would merge single partitions into one; the empty end keeps them apart.
+    written = [dealt.filter(F.col("_shard") == i).orderBy("_k").checkpoint(eager=True).select("value").coalesce(1) for i in range(shards)]
+    written.append(spark.range(0).select(F.col("id").cast("string").alias("value")))
+    reduce(DataFrame.union, written).write.text(path)
+    _fill_missing_shards(spark, path, shards)
 
 
 def _fill_missing_shards(spark: SparkSession, path: str, shards: int) -> None:

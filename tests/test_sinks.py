@@ -6,8 +6,10 @@ import os
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from tallyrank.plans import photos as photo_plans
+from tallyrank.plans import text as text_plans
 from tallyrank.sources.lines import read_text_files
 from tallyrank.sources.reports import read_report, read_shards, write_report, write_sharded
 from tallyrank.sources.staging import stage_table
@@ -63,6 +65,30 @@ def test_shards_write_empty_files_for_unused_shards(spark, scratch):
     assert read_shards(spark, path).count() == 1
 
 
+def test_large_shards_are_sorted_over_many_tasks(spark, scratch):
+    path = f"{scratch}/shards"
+    numbers = spark.range(20_000).select(F.concat(F.lit("k"), F.col("id") % 7_000).alias("word"), F.col("id").alias("n")).repartition(9)
+    write_sharded(numbers.groupBy("word").count(), path, "word", "count", shards=4)
+    shards = {}
+    for name in sorted(f for f in os.listdir(path) if f.startswith("part-")):
+        with open(f"{path}/{name}", encoding="utf-8") as handle:
+            shards[int(name[5:10])] = [line.split("\t")[0] for line in handle]
+    assert sorted(shards) == [0, 1, 2, 3]
+    assert all(len(words) > 1000 and words == sorted(words) for words in shards.values())
+    assert sorted(w for words in shards.values() for w in words) == sorted(f"k{i}" for i in range(7_000))
+
+
+def test_sharded_word_counts_are_read_back_with_their_shard(spark, scratch):
+    lines = [("a.txt", 1, "b a b"), ("a.txt", 2, ""), ("b.txt", 1, "a\tb c,"), ("b.txt", 2, "b")]
+    spark.createDataFrame(lines, "book string, line_no long, line string").write.parquet(f"{scratch}/tables/book_lines.parquet")
+    rows = text_plans.word_count_sharded_job(spark, f"{scratch}/tables", f"{scratch}/out", shards=2).collect()
+    assert {r.word: r.n for r in rows} == {"b": 3, "a": 1, "": 1, "a\tb": 1, "c": 1} and len(rows) == 5
+    for r in rows:
+        name = next(f for f in os.listdir(f"{scratch}/out") if f.startswith(f"part-0000{r.shard}"))
+        with open(f"{scratch}/out/{name}", encoding="utf-8") as handle:
+            assert f"{r.word}\t{r.n}\n" in handle.readlines()
+
+
 def test_text_files_are_numbered_in_file_order(spark, scratch):
     folder = f"{scratch}/books"
     os.makedirs(folder)
@@ -130,8 +156,6 @@ def test_staged_job_resumes_after_stage_one(spark, data_root, scratch):
 
 
 def test_nonempty_job_reports_skipped_lines(spark, data_root, scratch):
-    from tallyrank.plans import text as text_plans
-
     folder = f"{data_root}/sf0.01"
     result = text_plans.run_word_count_nonempty_job(spark, folder, f"{scratch}/nonempty")
     assert result.empty_lines == text_plans.count_empty_lines(spark, folder).first().empty_lines
@@ -140,8 +164,6 @@ def test_nonempty_job_reports_skipped_lines(spark, data_root, scratch):
 
 
 def test_word_count_over_text_files(spark, scratch):
-    from tallyrank.plans import text as text_plans
-
     os.makedirs(f"{scratch}/corpus")
     # Made-up book files for the test; one uses CRLF line ends.
     with open(f"{scratch}/corpus/a.txt", "w", encoding="utf-8", newline="") as handle:
