@@ -1,9 +1,10 @@
 """Command-line runner for the batch jobs.
 
-    spark-submit --py-files tallyrank.zip -m tallyrank.cli <job> <tables_dir> <output> [--k K]
+    spark-submit --py-files tallyrank.zip -m tallyrank.cli <job> <source> <output> [--k K] [--regions TABLE]
 
-or ``python -m tallyrank.cli ...`` with PySpark installed.  ``tables_dir``
-holds the input tables as ``<name>.parquet``.  Report jobs refuse an
+or ``python -m tallyrank.cli ...`` with PySpark installed.  ``source`` is the
+folder that holds the input tables as ``<name>.parquet``; for the ``-files`` jobs
+it names raw text files or their folder.  Report jobs refuse an
 existing ``output``; the ingest jobs and the staged top-tags job reuse their
 folder, so running them again loads only new files or resumes saved stages.
 The session's ``spark.checkpoint.dir`` must name a folder every executor can
@@ -21,23 +22,33 @@ from .plans import ingest, photos, sales, text
 
 JOBS = {
     "word-count": "one sorted word<TAB>count report of the corpus",
+    "word-count-files": "the same over plain text files",
+    "corpus-index": "for each word its books, lines and places, as a table for look-ups",
     "word-count-sharded": "word counts as three sorted shards",
     "word-count-nonempty": "word counts over non-empty lines; prints the skipped lines",
     "most-frequent-word": "the most frequent token and its count",
     "country-top-tags": "the K leading tags of every region, code<TAB>tag : n",
+    "country-top-tags-files": "the same over raw photo files; needs --regions",
     "country-top-tags-staged": "the same in two stages, resumable from the saved counts",
     "top-client": "the client with most purchases and their countries",
     "top-product": "the most sold product of every country",
+    "purchase-reports-files": "both of these reports from raw purchase files",
     "ingest-photo-dumps": "load new photo dump files into the photo table",
     "ingest-purchases": "validate purchase lines into a clean table and a quarantine",
 }
 
 
-def run(spark: SparkSession, job: str, tables_dir: str, output: str, k: int = 5) -> str:
+def run(spark: SparkSession, job: str, tables_dir: str, output: str, k: int = 5, regions: str | None = None) -> str:
     """Run one job and return a one-line summary."""
     if job == "word-count":
         rows = text.word_count_job(spark, tables_dir, output).count()
         return f"{rows} words written to {output}"
+    if job == "word-count-files":
+        rows = text.word_count_files_job(spark, tables_dir, output).count()
+        return f"{rows} words written to {output}"
+    if job == "corpus-index":
+        rows = text.corpus_index_job(spark, tables_dir, output).count()
+        return f"index of {rows} entries in {output}"
     if job == "word-count-sharded":
         rows = text.word_count_sharded_job(spark, tables_dir, output).count()
         return f"{rows} words written to 3 shards in {output}"
@@ -50,6 +61,9 @@ def run(spark: SparkSession, job: str, tables_dir: str, output: str, k: int = 5)
     if job == "country-top-tags":
         rows = photos.country_top_tags_job(spark, tables_dir, output, k=k).count()
         return f"{rows} ranked tags written to {output}"
+    if job == "country-top-tags-files":
+        rows = photos.country_top_tags_files_job(spark, tables_dir, regions, output, k=k).count()
+        return f"{rows} ranked tags written to {output}"
     if job == "country-top-tags-staged":
         rows = photos.country_top_tags_staged_job(spark, tables_dir, output, k=k).count()
         return f"{rows} ranked tags; stages and report in {output}"
@@ -59,6 +73,9 @@ def run(spark: SparkSession, job: str, tables_dir: str, output: str, k: int = 5)
     if job == "top-product":
         rows = sales.top_product_job(spark, tables_dir, output).count()
         return f"{rows} countries written to {output}"
+    if job == "purchase-reports-files":
+        rows = sales.purchase_reports_files_job(spark, tables_dir, output).count()
+        return f"{rows} lines written to {output}/client and {output}/product"
     if job == "ingest-photo-dumps":
         rows = ingest.photo_dump_ingest_job(spark, tables_dir, output).count()
         return f"photo table in {output} holds {rows} photos"
@@ -71,14 +88,17 @@ def run(spark: SparkSession, job: str, tables_dir: str, output: str, k: int = 5)
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="tallyrank", description="Run a tallyrank batch job.")
     parser.add_argument("job", choices=sorted(JOBS), help="; ".join(f"{k}: {v}" for k, v in JOBS.items()))
-    parser.add_argument("tables_dir")
+    parser.add_argument("source", help="folder of input tables, or raw text files for the -files jobs")
     parser.add_argument("output")
     parser.add_argument("--k", type=int, default=5, help="tags per region for the top-tags jobs")
+    parser.add_argument("--regions", help="Parquet table of region boxes, for country-top-tags-files")
     args = parser.parse_args(argv)
     if args.k <= 0:
         parser.error("--k must be positive")
+    if args.job == "country-top-tags-files" and not args.regions:
+        parser.error("country-top-tags-files needs --regions")
     spark = SparkSession.builder.appName(f"tallyrank {args.job}").getOrCreate()
-    print(run(spark, args.job, args.tables_dir, args.output, args.k))
+    print(run(spark, args.job, args.source, args.output, args.k, args.regions))
     return 0
 
 

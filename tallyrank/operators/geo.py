@@ -180,6 +180,16 @@ def assign_region(points: DataFrame, regions: DataFrame) -> DataFrame:
     )
 
 
+def locate(photos: DataFrame, regions: DataFrame, keep: list[str]) -> DataFrame:
+    """Every row's ``keep`` columns and the ``code`` of its region, null where it has none.
+
+    For tables of raw ``longitude`` and ``latitude`` texts; a row with a missing
+    or non-numeric coordinate has no region.
+    """
+    points = photos.select(*keep, parse_coordinate(F.col("longitude")).alias("lon"), parse_coordinate(F.col("latitude")).alias("lat"))
+    return _with_candidates(points, regions, "left").select(*keep, F.array_min("_hits")["code"].alias("code"))
+
+
 def unmatched_points(points: DataFrame, regions: DataFrame) -> DataFrame:
     """Points contained by no box (NaN and infinite points included)."""
     cands = _with_candidates(points, regions, "left")

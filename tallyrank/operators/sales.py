@@ -43,7 +43,11 @@ def top_product_by_country(sales: DataFrame) -> DataFrame:
 
     Ties go to the smallest product name.  Counted by records, not revenue.
     """
-    counts = product_counts_by_country(sales)
+    return leading_products(product_counts_by_country(sales))
+
+
+def leading_products(counts: DataFrame) -> DataFrame:
+    """``country, product, n``: each country's product with the largest ``n``, ties by name."""
     return top_one_per_group(counts, ["country"], F.struct(-F.col("n"), F.col("product")), ["product", "n"])
 
 
@@ -59,7 +63,11 @@ def top_client(sales: DataFrame) -> DataFrame:
     The leader is found from per-client counts alone; only the leader's
     country rows are then gathered.  Empty input gives no rows.
     """
-    per_country = client_country_counts(sales)
+    return leading_client(client_country_counts(sales))
+
+
+def leading_client(per_country: DataFrame) -> DataFrame:
+    """``client, n, countries`` of the client with the largest sum of ``n``, from ``client, country, n``."""
     totals = per_country.groupBy("client").agg(F.sum("n").cast("bigint").alias("n"))
     leader = top_k_overall(totals, [F.desc("n"), F.asc("client")], 1).select("client", "n")
     countries = per_country.join(F.broadcast(leader.select("client")), "client").groupBy("client").agg(

@@ -9,15 +9,15 @@ first.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import utc_date
 from ..functions.tags import machine_tag_list, photo_tags, tag_namespace
+from ..sources.tables import ensure_checkpoint_dir
 from .ranking import rank_all_within, rank_within, top_k_overall
 
 
-
 def tag_order() -> list:
     """Count descending, then tag in byte order: a total order within a group."""
     return [F.desc("n"), F.asc("tag")]
@@ -171,3 +171,19 @@ def top_tags_by_week(assigned: DataFrame, k: int = 5) -> DataFrame:
     )
     counts = tags_of(dated, ["code", "week"]).groupBy("code", "week", "tag").agg(F.count(F.lit(1)).alias("n"))
     return rank_within(counts, ["code", "week"], tag_order(), k).select("code", "week", "tag", "n", "rank")
+
+
+def distinctive_tags(counts: DataFrame, k: int = 5) -> DataFrame:
+    """``code, tag, n, score, rank``: tags that are frequent in a region but used in few others.
+
+    ``score`` is ``n * ln(R / r)`` for a tag used in ``r`` of the ``R`` regions
+    with tags; tags of all regions are left out.  Regions are ranked by the
+    score rounded to six decimals, then by tag.  ``counts`` is saved once; a
+    tag's rows are at most one per region.
+    """
+    ensure_checkpoint_dir(counts.sparkSession)
+    counts = counts.checkpoint(eager=True)
+    regions = counts.select("code").distinct().count()
+    used = counts.withColumn("r", F.count(F.lit(1)).over(Window.partitionBy("tag"))).filter(F.col("r") < regions)
+    scored = used.select("code", "tag", "n", (F.col("n") * F.log(F.lit(regions) / F.col("r"))).alias("score"))
+    return rank_within(scored, ["code"], [F.desc(F.round("score", 6)), F.asc("tag")], k)

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import geo, photos as photo_ops, tags
-from ..sources.photos import read_photos as split_photo_records
+from ..operators import geo, journeys, photos as photo_ops, tags
+from ..sources.photos import read_photos as split_photo_records, scan_photo_files
 from ..sources.reports import write_report
 from ..sources.staging import require_new, stage_table, staged_table_exists
 from ..sources.tables import load_table, new_location
@@ -172,6 +172,21 @@ def sample_photos_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     return photo_ops.sample_per_region(assigned, fraction=0.01).select("photo_id", "code")
 
 
+def distinctive_tags_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five tags that set each region apart from the others."""
+    return tags.distinctive_tags(tag_counts(spark, tables_dir), k=5)
+
+
+def travel_flows_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often photo owners move from one region to another."""
+    return journeys.travel_flows(assigned_photos(spark, tables_dir, keep=["user_id", "photo_id", "date_taken"]))
+
+
+def photo_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each owner's trips, with their photos and regions."""
+    return journeys.photo_trips(geo.locate(photos(spark, tables_dir), regions(spark, tables_dir), ["user_id", "photo_id", "date_taken"]))
+
+
 # ---------------------------------------------------------------- jobs
 
 
@@ -195,6 +210,22 @@ def country_top_tags_job(
     return staged
 
 
+def country_top_tags_files_job(spark: SparkSession, files: str, region_table: str, output: str, k: int = FLAGSHIP_K) -> DataFrame:
+    """The flagship job on raw photo files: tab-separated lines in, ``code<TAB>tag : n`` lines out.
+
+    ``files`` names the text files or their folder, ``region_table`` the Parquet
+    table of region boxes.  Lines without all fields up to the latitude are
+    skipped.  Returns the ranked rows; writing into an existing ``output`` fails
+    before anything is read.
+    """
+    require_new(spark, output)
+    points = geo.filter_geotagged(scan_photo_files(spark, files), keep=["user_tags", "machine_tags"])
+    ranked = tags.top_tags_by_country(geo.assign_region(points, spark.read.parquet(region_table)), k)
+    staged = stage_table(ranked, new_location(spark, "top-tags-ranked"))
+    write_report(staged, output, "code", tag_report_line(), order_by=["code", "rank"])
+    return staged
+
+
 def country_top_tags_staged_job(
     spark: SparkSession, tables_dir: str, work_dir: str | None = None, k: int = FLAGSHIP_K
 ) -> DataFrame:

@@ -236,3 +236,38 @@ TOP_TAGS_BY_COUNTRY_WEEK_SQL = (
     "SELECT code, week, tag, n, CAST(row_number() OVER (PARTITION BY code, week ORDER BY n DESC, tag) AS INTEGER) AS rank "
     "FROM weekly QUALIFY rank <= 5"
 )
+
+DISTINCTIVE_TAGS_BY_COUNTRY_SQL = "WITH" + _GEO + "," + _tags_from("assigned", "code") + """,
+counts AS (SELECT code, tag, count(*) AS n FROM tags_assigned GROUP BY code, tag),
+spread AS (SELECT tag, count(*) AS r FROM counts GROUP BY tag),
+scored AS (
+  SELECT code, tag, n, n * ln((SELECT count(DISTINCT code) FROM counts) / r) AS score
+  FROM counts JOIN spread USING (tag) WHERE r < (SELECT count(DISTINCT code) FROM counts)
+),
+ranked AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY code ORDER BY round(score, 6) DESC, tag) AS INTEGER) AS rank FROM scored
+)
+SELECT code, tag, n, score, rank FROM ranked WHERE rank <= 5"""
+
+# Rows with an existing time taken.
+_TAKEN = r"""
+taken AS (
+  SELECT *, TRY_CAST(left(date_taken, 19) AS TIMESTAMP) AS taken_at FROM {source}
+  WHERE regexp_full_match(date_taken, '\d{{4}}-\d\d-\d\d \d\d:\d\d:\d\d(\.0)?') AND TRY_CAST(left(date_taken, 19) AS TIMESTAMP) IS NOT NULL
+)"""
+
+TRAVEL_FLOWS_BY_COUNTRY_SQL = "WITH" + _GEO + "," + _TAKEN.format(source="assigned") + """,
+visits AS (SELECT DISTINCT user_id, taken_at, photo_id, code FROM taken),
+steps AS (SELECT user_id, code, lag(code) OVER (PARTITION BY user_id ORDER BY taken_at, photo_id, code) AS from_code FROM visits)
+SELECT from_code, code AS to_code, count(*) AS moves, count(DISTINCT user_id) AS users
+FROM steps WHERE from_code <> code GROUP BY from_code, code"""
+
+PHOTO_TRIPS_SQL = "WITH" + _GEO + """,
+located AS (SELECT n.*, a.code FROM numbered n LEFT JOIN assigned a USING (rid)),""" + _TAKEN.format(source="located") + """,
+breaks AS (
+  SELECT *, CASE WHEN taken_at <= lag(taken_at) OVER (PARTITION BY user_id ORDER BY taken_at) + INTERVAL 24 HOUR THEN 0 ELSE 1 END AS begins FROM taken
+),
+numbered_trips AS (SELECT *, sum(begins) OVER (PARTITION BY user_id ORDER BY taken_at) AS trip FROM breaks)
+SELECT user_id, min(taken_at) AS started_at, max(taken_at) AS ended_at, count(DISTINCT photo_id) AS photos,
+       coalesce(list_sort(list(DISTINCT code) FILTER (code IS NOT NULL)), []) AS codes
+FROM numbered_trips GROUP BY user_id, trip"""

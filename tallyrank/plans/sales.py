@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..operators import sales as ops
 from ..sources.reports import write_report
-from ..sources.sales import complete_sales, read_sales as split_sale_records
+from ..sources.sales import complete_sales, read_sales as split_sale_records, scan_sales_files
 from ..sources.staging import require_new, stage_table
 from ..sources.tables import load_table, new_location
 
@@ -86,6 +86,30 @@ def top_product_job(spark: SparkSession, tables_dir: str, output: str | None = N
     return best
 
 
+def purchase_reports_files_job(spark: SparkSession, files: str, output: str) -> DataFrame:
+    """Write both purchase reports from one read of raw purchase files.
+
+    ``<output>/client`` gets one line, the client with most records and their
+    countries; ``<output>/product`` the most sold product of each country, by
+    country.  Returns the lines as ``report, name, value``.  The files are read
+    once, into counts per client, country and product, from which both reports
+    follow.  Writing over either report fails before anything is read.
+    """
+    output = output.rstrip("/")
+    require_new(spark, f"{output}/client", f"{output}/product")
+    counts = scan_sales_files(spark, files).groupBy("client", "country", "product").agg(F.count(F.lit(1)).alias("n"))
+    counts = stage_table(counts, new_location(spark, "purchase-counts"))
+    total = F.sum("n").alias("n")
+    leader = ops.leading_client(counts.groupBy("client", "country").agg(total))
+    best = ops.leading_products(counts.groupBy("country", "product").agg(total))
+    lines = leader.select(F.lit("client").alias("report"), F.col("client").alias("name"), ops.countries_text(F.col("countries")).alias("value"))
+    lines = lines.unionByName(best.select(F.lit("product").alias("report"), F.col("country").alias("name"), F.col("product").alias("value")))
+    lines = stage_table(lines, new_location(spark, "purchase-report-lines"))
+    for report in ("client", "product"):
+        write_report(lines.filter(F.col("report") == report), f"{output}/{report}", "name", "value")
+    return lines
+
+
 def clean_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid, typed purchase rows (the ingest job's clean table, not written)."""
     from ..operators import ingest

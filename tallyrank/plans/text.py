@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import text as ops
+from ..operators import text_index
 from ..sources.lines import read_lines as normalise_lines
 from ..sources.lines import scan_text_files
 from ..sources.reports import read_report, read_shards, write_report, write_sharded
@@ -104,6 +105,12 @@ def word_count_job(spark: SparkSession, tables_dir: str, output: str | None = No
     return _report_rows(spark, output)
 
 
+def word_count_files_job(spark: SparkSession, files: str, output: str) -> DataFrame:
+    """As ``word_count_job``, for a corpus delivered as plain text files."""
+    write_report(word_count_files(spark, files), output, "word", "n")
+    return _report_rows(spark, output)
+
+
 def word_count_sharded_job(
     spark: SparkSession, tables_dir: str, output: str | None = None, shards: int = 3
 ) -> DataFrame:
@@ -158,6 +165,16 @@ def most_frequent_word_job(spark: SparkSession, tables_dir: str, output: str | N
     return _report_rows(spark, output)
 
 
+def corpus_index_job(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Save the corpus's word index and return it: ``word, book, line_no, positions``.
+
+    ``operators.text_index`` looks up words and phrases in it.
+    """
+    output = output or new_location(spark, "corpus-index")
+    text_index.write_index(lines(spark, tables_dir), output)
+    return text_index.read_index(spark, output)
+
+
 def write_report_query(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Write the corpus word counts as one report; return ``line_no, line`` read back."""
     output = output or new_location(spark, "report")

@@ -78,3 +78,8 @@ WORD_COUNT_REPORT_SQL = (
     "WITH" + _TOKENS + ",\nwc AS (SELECT word, count(*) AS n FROM tokens GROUP BY word)\n"
     "SELECT row_number() OVER (ORDER BY word) AS line_no, word || chr(9) || CAST(n AS VARCHAR) AS line FROM wc"
 )
+
+CORPUS_INDEX_SQL = (
+    "WITH" + _TOKENS + "\nSELECT word, book, line_no, list_sort(list(DISTINCT CAST(pos AS INTEGER))) AS positions "
+    "FROM tokens GROUP BY word, book, line_no"
+)

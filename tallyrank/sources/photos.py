@@ -56,6 +56,16 @@ def read_photos(dump_lines: DataFrame, record: str = "record") -> DataFrame:
     )
 
 
+def scan_photo_files(spark, path: str) -> DataFrame:
+    """The 23 fields of every line of tab-separated photo files, without positions.
+
+    Cheaper than ``read_photo_files`` where no line numbers are needed.  Missing
+    fields of short lines are null.
+    """
+    lines = spark.read.option("lineSep", "\n").text(path).select(F.col("value").alias("record"))
+    return read_photos(lines)
+
+
 def read_photo_files(spark, path: str) -> DataFrame:
     """Scan tab-separated photo files into ``file_name, line_no`` and the 23 fields.
 

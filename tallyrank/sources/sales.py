@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.strings import split_dropping_trailing
+from ..functions.strings import drop_one_trailing_cr, split_dropping_trailing
 
 # The seven fields of a purchase record, in file order.
 SALE_FIELDS = ["sold_at", "product", "price", "payment_type", "client", "city", "country"]
@@ -42,6 +42,15 @@ def complete_sales(purchase_log: DataFrame) -> DataFrame:
     return parsed.filter(F.col("fields") >= 7).select("product", "client", "country")
 
 
+def scan_sales_files(spark, path: str) -> DataFrame:
+    """``product, client, country`` of the complete lines of purchase files, without positions.
+
+    One trailing carriage return is removed from each line; short lines are skipped.
+    """
+    lines = spark.read.option("lineSep", "\n").text(path)
+    return complete_sales(lines.select(drop_one_trailing_cr(F.col("value")).alias("record")))
+
+
 def read_sales_files(spark, path: str) -> DataFrame:
     """Scan semicolon-separated purchase files into ``source_file, line_no, record``.
 

@@ -26,6 +26,7 @@ def _pairs():
         (text.word_count_job, text_sql.WORD_COUNT_SQL),
         (text.word_count_nonempty_job, text_sql.WORD_COUNT_NONEMPTY_SQL),
         (text.most_frequent_word_job, text_sql.MOST_FREQUENT_WORD_SQL),
+        (text.corpus_index_job, text_sql.CORPUS_INDEX_SQL),
         (text.write_report_query, text_sql.WORD_COUNT_REPORT_SQL),
         (photos.stage_tag_counts, photos_sql.TAG_COUNTS_SQL),
         (photos.country_top_tags_job, photos_sql.TOP_TAGS_BY_COUNTRY_SQL),
