@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import geo, journeys, photos as photo_ops, tags
+from ..operators import geo, journeys, nearby, photos as photo_ops, tag_links, tags
 from ..sources.photos import read_photos as split_photo_records, scan_photo_files
 from ..sources.reports import write_report
 from ..sources.staging import require_new, stage_table, staged_table_exists
@@ -187,6 +187,21 @@ def photo_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     return journeys.photo_trips(geo.locate(photos(spark, tables_dir), regions(spark, tables_dir), ["user_id", "photo_id", "date_taken"]))
 
 
+def nearest_photos(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each photo with a position, the five other photos taken nearest to it."""
+    return nearby.nearest_photos(photos(spark, tables_dir).select("photo_id", "longitude", "latitude"), k=5)
+
+
+def frequent_tag_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sets of two or more tags that many photos carry together, for tag suggestions."""
+    return tag_links.frequent_tag_sets(photos(spark, tables_dir))
+
+
+def tag_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How central each tag is among the tags that photographers use together."""
+    return tag_links.tag_importance(photos(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- jobs
 
 

@@ -271,3 +271,15 @@ numbered_trips AS (SELECT *, sum(begins) OVER (PARTITION BY user_id ORDER BY tak
 SELECT user_id, min(taken_at) AS started_at, max(taken_at) AS ended_at, count(DISTINCT photo_id) AS photos,
        coalesce(list_sort(list(DISTINCT code) FILTER (code IS NOT NULL)), []) AS codes
 FROM numbered_trips GROUP BY user_id, trip"""
+
+NEAREST_PHOTOS_SQL = "WITH" + _GEO + """,
+points AS (
+  SELECT photo_id, min({'x': lon, 'y': lat}) AS at_ FROM geo WHERE lon BETWEEN -180 AND 180 AND lat BETWEEN -90 AND 90 GROUP BY photo_id
+),
+pairs AS (
+  SELECT a.photo_id, b.photo_id AS neighbour_id,
+         sqrt((a.at_.x - b.at_.x) * (a.at_.x - b.at_.x) + (a.at_.y - b.at_.y) * (a.at_.y - b.at_.y)) AS distance
+  FROM points a JOIN points b ON a.photo_id <> b.photo_id
+)
+SELECT photo_id, CAST(row_number() OVER (PARTITION BY photo_id ORDER BY round(distance, 9), neighbour_id) AS INTEGER) AS rank, neighbour_id, distance
+FROM pairs QUALIFY rank <= 5"""

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import text as ops
-from ..operators import text_index
+from ..operators import spelling, text_index
 from ..sources.lines import read_lines as normalise_lines
 from ..sources.lines import scan_text_files
 from ..sources.reports import read_report, read_shards, write_report, write_sharded
@@ -90,6 +90,12 @@ def book_line_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.book_line_stats(lines(spark, tables_dir))
 
 
+def word_spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Likely misspellings: rare words one edit away from a much more frequent word."""
+    counts = stage_table(spelling.letter_words(lines(spark, tables_dir)), new_location(spark, "letter-words"))
+    return spelling.spelling_variants(counts)
+
+
 # ---------------------------------------------------------------- jobs
 
 

@@ -83,3 +83,14 @@ CORPUS_INDEX_SQL = (
     "WITH" + _TOKENS + "\nSELECT word, book, line_no, list_sort(list(DISTINCT CAST(pos AS INTEGER))) AS positions "
     "FROM tokens GROUP BY word, book, line_no"
 )
+
+WORD_SPELLING_VARIANTS_SQL = r"""
+WITH words AS (SELECT lower(unnest(regexp_extract_all(line, '[\p{L}\p{M}]+'))) AS word FROM book_lines),
+counts AS (SELECT word, count(*) AS n FROM words GROUP BY word)
+SELECT a.word, b.word AS variant, a.n, b.n AS variant_n
+FROM counts a JOIN counts b ON a.n >= 10 * b.n AND abs(length(a.word) - length(b.word)) <= 1
+WHERE damerau_levenshtein(a.word, b.word) <= 6  -- of bytes, so one character may count several times
+  AND len(list_filter(range(0, length(a.word) + 1), lambda i: left(a.word, i) = left(b.word, i) AND (
+    a.word[i+2:] = b.word[i+2:] OR a.word[i+2:] = b.word[i+1:] OR a.word[i+1:] = b.word[i+2:]
+    OR (a.word[i+1] = b.word[i+2] AND a.word[i+2] = b.word[i+1] AND a.word[i+3:] = b.word[i+3:])))) > 0
+"""
