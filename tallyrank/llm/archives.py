@@ -27,9 +27,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.joins import join_per_key
+from ..sources.tables import ensure_checkpoint_dir
 
 REVISIT_BYTES = 1000
 ARCHIVE_BYTES = 8 << 20
+#: Stored copies of this many shared payloads (about 250 bytes each, without payload) may be sent to every executor.
+BROADCAST_COPIES = 200_000
 #: A gzip member without content; it ends in a zero byte, which closes each file.
 _END = b"\x1f\x8b\x08\x00\x00\x00\x00\x00\x00\xff\x03\x00" + bytes(8)
 RECORDS = "record_id string, uri string, date string, content_type string, http string, payload binary, digest string, size long"
@@ -125,10 +128,15 @@ def with_revisits(records: DataFrame) -> DataFrame:
     ``records`` has a column ``sequence``; of equal payloads the record with the
     largest one is kept.
     """
+    ensure_checkpoint_dir(records.sparkSession)
     large = records.filter(F.col("size") >= REVISIT_BYTES)
     kept = large.groupBy("digest", "size").agg(F.max(F.struct("sequence", "record_id", "uri", "date")).alias("kept"), F.count(F.lit(1)).alias("n"))
     other = F.col("kept.record_id") != F.col("record_id")
-    joined = join_per_key(records, kept.filter("n > 1").drop("n"), ["digest", "size"], "left")
+    kept = kept.filter("n > 1").drop("n").checkpoint(eager=True)
+    if kept.count() <= BROADCAST_COPIES:  # then the payloads need not move
+        joined = records.join(F.broadcast(kept), ["digest", "size"], "left")
+    else:
+        joined = join_per_key(records, kept, ["digest", "size"], "left")
     return joined.select(
         *records.columns, *[F.when(other, F.col(f"kept.{c}")).alias(f"refers_to{s}") for c, s in [("record_id", ""), ("uri", "_uri"), ("date", "_date")]]
     )
