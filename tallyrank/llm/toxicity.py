@@ -142,7 +142,9 @@ def train(docs: DataFrame, labels: DataFrame, key_col: str = "doc_id", text_col:
     """
     known = labels.select(F.col(key_col).alias("key"), F.col(label_col).cast("int").alias("label")).filter("label IN (0, 1)")
     texts = docs.select(F.col(key_col).alias("key"), F.col(text_col).alias("text")).filter(F.char_length("text") <= max_chars)
-    rows = labelled_sample(texts.join(known, "key"), "label", "key", sample_rows).select("text", "label").collect()
+    # The sample is drawn from keys and labels; only its own texts are then fetched.
+    sample = labelled_sample(texts.select("key").join(known, "key"), "label", "key", sample_rows).distinct()
+    rows = texts.join(F.broadcast(sample), "key").select("text", "label").collect()
     return fit([r.text for r in rows], [r.label for r in rows])
 
 
