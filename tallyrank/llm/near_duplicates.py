@@ -34,9 +34,11 @@ from ..operators.joins import join_per_key, keep_ids
 from ..sources.staging import stage_table
 from ..sources.tables import ensure_checkpoint_dir, new_location
 from . import shingles
-from .textbytes import StretchHasher, chunks
+from .textbytes import StretchHasher, byte_view, chunks
 
 PERCENT = 75
+#: Bytes of texts whose sets a task compares at once; their shingles take ten times as much memory.
+COMPARED_BYTES = 1 << 22
 #: Bits in which sketches of linked sets differ: 32 expected at 0.75, deviation 5.3.
 MAX_BITS_APART = 68
 _WORDS = [f"bits{i}" for i in range(shingles.BINS // 64)]
@@ -64,19 +66,30 @@ def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _similar(pairs: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    """Whether the sets of two texts are similar enough; pairs are taken a few megabytes at a time."""
     hasher = StretchHasher(fold=True)
     for sides in pairs:
-        parts, sizes = [], []
-        for texts in sides:
-            own = [(first, *shingles.shingle_sets(data, offsets, hasher)) for first, _, data, offsets in chunks(texts)]
-            parts += [(row + first, value) for first, row, value in own]
-            sizes.append(sum(np.bincount(row + first, minlength=len(texts)) for first, row, _ in own))
-        row, value = (np.concatenate(p) for p in zip(*parts))
-        order = np.lexsort((value, row))
-        row, value = row[order], value[order]
-        shared = row[1:][(row[1:] == row[:-1]) & (value[1:] == value[:-1])]  # a set holds a shingle once
-        both = np.bincount(shared, minlength=len(sides[0]))
-        yield pa.array(100 * both >= PERCENT * (sizes[0] + sizes[1] - both))
+        reach = sum(offsets[1:] - offsets[0] for _, offsets in map(byte_view, sides))
+        found, first = [np.zeros(0, bool)], 0
+        while first < len(reach):
+            end = max(first + 1, int(np.searchsorted(reach, (reach[first - 1] if first else 0) + COMPARED_BYTES, "right")))
+            found.append(_similar_rows([side.slice(first, end - first) for side in sides], hasher))
+            first = end
+        yield pa.array(np.concatenate(found))
+
+
+def _similar_rows(sides: list[pa.Array], hasher: StretchHasher) -> np.ndarray:
+    parts, sizes = [], []
+    for texts in sides:
+        own = [(first, *shingles.shingle_sets(data, offsets, hasher)) for first, _, data, offsets in chunks(texts)]
+        parts += [(row + first, value) for first, row, value in own]
+        sizes.append(sum(np.bincount(row + first, minlength=len(texts)) for first, row, _ in own))
+    row, value = (np.concatenate(p) for p in zip(*parts))
+    order = np.lexsort((value, row))
+    row, value = row[order], value[order]
+    shared = row[1:][(row[1:] == row[:-1]) & (value[1:] == value[:-1])]  # a set holds a shingle once
+    both = np.bincount(shared, minlength=len(sides[0]))
+    return 100 * both >= PERCENT * (sizes[0] + sizes[1] - both)
 
 
 def _bits_apart(a: str, b: str):
