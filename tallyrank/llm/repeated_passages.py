@@ -178,13 +178,13 @@ def _held_earlier(contexts: pa.Table) -> pa.RecordBatch:
     joined[inside] = data[offsets[0] : offsets[-1]].astype(np.int64) + 1
     order = suffix_array(joined)
     order = order[sizes[row[order]] - place[order] >= SPAN]
+    if not order.size:
+        return pa.record_batch([pa.array([], pa.int64()), pa.array([], pa.int32()), pa.array([], pa.int32())], names=["id", "start", "stop"])
     text = np.lib.stride_tricks.sliding_window_view(joined.astype(np.uint16), SPAN)[order]
     new = np.r_[True, (text[1:] != text[:-1]).any(axis=1)][: order.size]
     owner = ids[row[order]]
-    found = np.zeros(0, np.int64)
-    if order.size:
-        first = np.minimum.reduceat(owner, np.flatnonzero(new))[np.cumsum(new) - 1]
-        found = order[owner > first]
+    first = np.minimum.reduceat(owner, np.flatnonzero(new))[np.cumsum(new) - 1]
+    found = order[owner > first]
     start = (starts[row[found]] + place[found]).astype(np.int32)
     return pa.record_batch([pa.array(ids[row[found]]), pa.array(start), pa.array(start + np.int32(SPAN))], names=["id", "start", "stop"])
 

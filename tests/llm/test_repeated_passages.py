@@ -6,6 +6,7 @@ import hashlib
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tallyrank.llm import repeated_passages
@@ -46,3 +47,22 @@ def test_removal_matches_brute_force(spark, monkeypatch, large):
     got = repeated_passages.remove_repeated(docs).collect()
     assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in got} == _expected(texts)
     assert repeated_passages.remove_repeated(docs.limit(0)).count() == 0
+
+
+def test_contexts_that_share_only_their_anchor_hold_nothing_twice():
+    anchor = b"sixteen bytes---"
+    rows = [(i, 7, 0, 34, side * 34 + anchor + side * 34) for i, side in enumerate([b"a", b"b"])]
+    names = ["id", "gram", "start", "anchor", "bytes"]
+    batch = pa.record_batch([pa.array(c) for c in zip(*rows)], names=names)
+    assert sum(found.num_rows for found in repeated_passages._group_suffixes(iter([batch]))) == 0
+
+
+def test_passages_with_a_common_middle(spark):
+    rng = random.Random(2)
+    text = lambda n: "".join(rng.choices("abcdefgh", k=n))
+    for _ in range(6):  # in some tries, the common bytes become the anchor
+        middle = text(16)
+        texts = [f"{text(40)}{middle}{text(40)}" for _ in range(2)] * 2
+        docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+        got = repeated_passages.remove_repeated(docs).collect()
+        assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in got} == _expected(texts)
