@@ -13,6 +13,8 @@ from . import byte_bpe, decontamination, language, licences, near_duplicates, ne
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 #: Documents, on average, whose strings train the secret models.
 SECRET_SAMPLE = 5000
+#: Evidence that a string is random, for each pair of its characters.
+SECRET_MARGIN = 1.0
 TOXIC_FROM = 0.3
 #: Texts with fewer words are too short to train on.
 LEAST_WORDS = 50
@@ -37,7 +39,7 @@ def secret_ratios(docs: DataFrame, documents: int = SECRET_SAMPLE) -> list[float
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: counts of pattern matches, their digest, and all spans found."""
     docs = load_table(spark, tables_dir, "documents").select("doc_id", "text")
-    found = secrets.find_spans(docs, secret_ratios(docs))
+    found = secrets.find_spans(docs, secret_ratios(docs), margin=SECRET_MARGIN)
     count = lambda rank: F.size(F.filter("base_spans", lambda s: s["rank"] == rank)).cast("long")
     return found.select(
         "doc_id", count(0).alias("n_assign"), count(1).alias("n_access"), count(2).alias("n_hex"),
