@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyrank.llm import byte_bpe, decontamination, language, near_duplicates, secrets
-from tallyrank.llm.queries import secret_ratios, vocabulary
+from tallyrank.llm.queries import SECRET_MARGIN, secret_ratios, vocabulary
 from tallyrank.operators.joins import keep_ids
 from tallyrank.sources.staging import stage_table
 from tallyrank.sources.tables import load_table, new_location
@@ -43,7 +43,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Replace each secret in the texts by a mark; ``n_chars`` follows the text."""
-    found = secrets.find_spans(docs.select("doc_id", "text", F.struct("*").alias("row")), secret_ratios(docs))
+    found = secrets.find_spans(docs.select("doc_id", "text", F.struct("*").alias("row")), secret_ratios(docs), margin=SECRET_MARGIN)
     clean = found.select("row", F.size("spans").alias("n"), secrets.redact(F.col("text"), F.col("spans")).alias("clean"))
     new = {"text": F.col("clean")}
     if "n_chars" in docs.columns:
