@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.dates import utc_date
-from .ranking import top_k_overall, top_one_per_group
+from ..sources.tables import ensure_checkpoint_dir
+from .ranking import rank_all_within, top_k_overall, top_one_per_group
 
 
 def client_country_counts(sales: DataFrame) -> DataFrame:
@@ -116,3 +117,26 @@ def client_retention(clean: DataFrame) -> DataFrame:
     pairs = months.select(F.array_min("months").alias("first_month"), F.explode("months").alias("month"))
     later = (F.year("month") - F.year("first_month")) * 12 + F.month("month") - F.month("first_month")
     return pairs.groupBy("first_month", later.cast("int").alias("months_later")).agg(F.count(F.lit(1)).alias("clients"))
+
+
+def client_value_segments(clean: DataFrame) -> DataFrame:
+    """``client, last_sold_at, purchases, revenue`` with scores ``recency, frequency, money`` from 1 to 5.
+
+    A score is one more than the whole fifths of all clients that have a smaller
+    value, so 5 is best and equal values score alike.  It follows from the four
+    values at the fifths' ends, which are read off a ranking spread over tasks.
+    """
+    ensure_checkpoint_dir(clean.sparkSession)
+    clients = clean.groupBy("client").agg(
+        F.max("sold_at").alias("last_sold_at"), F.count(F.lit(1)).alias("purchases"), F.sum("price").cast("decimal(22,2)").alias("revenue")
+    ).checkpoint(eager=True)
+    n = clients.count()
+    ends = sorted({-(-i * n // 5) for i in range(1, 5)})
+    scored = clients
+    for score, value in [("recency", F.unix_seconds("last_sold_at")), ("frequency", F.col("purchases")), ("money", F.col("revenue"))]:
+        ranked = rank_all_within(clients.select(value.alias("value")), [], [F.asc("value")])
+        limits = {r["rank"]: r["value"] for r in ranked.filter(F.col("rank").isin(ends)).collect()}
+        # A client is above the i-th fifth if the last client of that fifth has less.
+        above = [(value > F.lit(limits[-(-i * n // 5)])).cast("int") for i in range(1, 5)] if n else []
+        scored = scored.withColumn(score, sum(above, F.lit(1)))
+    return scored

@@ -135,3 +135,8 @@ def repeat_clients_by_country(spark: SparkSession, tables_dir: str) -> DataFrame
 def client_retention_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Of the clients new in a month, how many bought again in each later month."""
     return ops.client_retention(clean_purchases(spark, tables_dir))
+
+
+def client_value_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every client scored from 1 to 5 on how recently, how often and for how much they bought."""
+    return ops.client_value_segments(clean_purchases(spark, tables_dir))

@@ -109,3 +109,13 @@ f AS (SELECT client, min(month) AS first_month FROM m GROUP BY client)
 SELECT first_month, CAST(date_diff('month', first_month, month) AS INT) AS months_later, count(*) AS clients
 FROM m JOIN f USING (client) GROUP BY 1, 2"""
 )
+
+CLIENT_VALUE_SEGMENTS_SQL = "WITH" + _CLEAN + """,
+clients AS (SELECT client, max(sold_at) AS last_sold_at, count(*) AS purchases, sum(price) AS revenue FROM clean GROUP BY client),
+below AS (
+  SELECT *, count(*) OVER () AS clients, rank() OVER (ORDER BY last_sold_at) - 1 AS older,
+         rank() OVER (ORDER BY purchases) - 1 AS fewer, rank() OVER (ORDER BY revenue) - 1 AS less FROM clients
+)
+SELECT client, last_sold_at, purchases, CAST(revenue AS DECIMAL(22,2)) AS revenue, CAST(1 + 5 * older // clients AS INTEGER) AS recency,
+       CAST(1 + 5 * fewer // clients AS INTEGER) AS frequency, CAST(1 + 5 * less // clients AS INTEGER) AS money
+FROM below"""

@@ -56,3 +56,15 @@ def test_ties_go_to_the_smallest_name(spark):
     assert [(r.client, r.n) for r in sales.top_client(tie).collect()] == [("Bob", 2)]
     best = {r.country: r.product for r in sales.top_product_by_country(s).collect()}
     assert best == {"X": "P1", "Y": "P1", "Z": " Abe"}
+
+
+def test_scores_count_clients_with_less(spark):
+    # Eleven clients; their revenue and purchases rise with ties, and the last one bought first.
+    amounts = [1, 1, 1, 2, 2, 3, 4, 5, 6, 6, 7]
+    rows = [(f"c{i:02}", f"2013-01-{20 - i:02} 10:00:00", str(a)) for i, a in enumerate(amounts) for _ in range(2 if i == 5 else 1)]
+    clean = spark.createDataFrame(rows, "client string, at string, price string").selectExpr("client", "cast(at as timestamp) as sold_at", "cast(price as decimal(12,2)) as price")
+    got = {r.client: (r.recency, r.frequency, r.money) for r in sales.client_value_segments(clean).collect()}
+    revenue = [a * (2 if i == 5 else 1) for i, a in enumerate(amounts)]
+    score = lambda value, values: 1 + 5 * sum(v < value for v in values) // len(values)
+    assert got == {f"c{i:02}": (score(-i, [-j for j in range(11)]), 5 if i == 5 else 1, score(revenue[i], revenue)) for i in range(11)}
+    assert sales.client_value_segments(clean.limit(0)).collect() == []
