@@ -12,7 +12,8 @@ linked; a group is what links connect.
    largest of these is compared with the most similar of that group's spokesmen,
    a random member from each bucket.
 4. Buckets that are still split then compare the members outside the largest
-   group with all members of other groups.
+   group with all members of other groups.  A bitmap of each set bounds what two
+   sets can share, which rules out nearly all such pairs without their texts.
 
 A pair of similarity 0.75 shares no band with a probability of about 1e-6.
 Before a comparison, set sizes and the sketches' low bits rule out hopeless
@@ -42,6 +43,9 @@ COMPARED_BYTES = 1 << 22
 #: Bits in which sketches of linked sets differ: 32 expected at 0.75, deviation 5.3.
 MAX_BITS_APART = 68
 _WORDS = [f"bits{i}" for i in range(shingles.BINS // 64)]
+#: Bits of the map that marks which shingles a set holds; it rules out most for sets far smaller than this.
+MAP_BITS = 4096
+_MAP = [f"map{i}" for i in range(MAP_BITS // 64)]
 _PROFILE = "id long, n_shingles long, set1 long, set2 long, " + ", ".join(f"{w} long" for w in _WORDS) + ", bands array<long>"
 
 
@@ -65,6 +69,19 @@ def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
+def _maps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``id``, the bitmap of each text's shingles, and how many shingles found their bit taken."""
+    hasher = StretchHasher(fold=True)
+    for batch in batches:
+        for first, end, data, offsets in chunks(batch.column(1)):
+            row, value = shingles.shingle_sets(data, offsets, hasher)
+            marks = np.zeros((end - first, MAP_BITS), bool)
+            marks[row, (value % np.uint64(MAP_BITS)).astype(np.int64)] = True
+            taken = np.bincount(row, minlength=end - first) - marks.sum(axis=1)
+            words = np.packbits(marks, axis=1).view(np.int64)
+            yield pa.record_batch([batch.column(0).slice(first, end - first), pa.array(taken), *map(pa.array, words.T.copy())], names=["id", "taken", *_MAP])
+
+
 def _similar(pairs: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
     """Whether the sets of two texts are similar enough; pairs are taken a few megabytes at a time."""
     hasher = StretchHasher(fold=True)
@@ -101,6 +118,13 @@ def _plausible(a: str, b: str):
     return sizes & (_bits_apart(a, b) <= MAX_BITS_APART)
 
 
+def _can_share_enough(a: str, b: str):
+    """False only if the sets have too little in common: shared shingles share a bit, or found it taken."""
+    bits = sum((F.bit_count(F.col(f"{a}.{w}").bitwiseAND(F.col(f"{b}.{w}"))) for w in _MAP), F.lit(0))
+    shared = bits + F.least(f"{a}.taken", f"{b}.taken")
+    return (100 + PERCENT) * shared >= PERCENT * (F.col(f"{a}.n_shingles") + F.col(f"{b}.n_shingles"))
+
+
 def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs ``a, b`` whose full shingle sets are similar enough."""
     wanted = keep_ids(texts, pairs.select(F.explode(F.array("a", "b")).alias("id")))
@@ -158,11 +182,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     links = links.unionByName(_confirmed(closest.select("a", "b").checkpoint(eager=True), texts))
     groups = component_leaders(links)
 
-    rest = _split_buckets(members, groups).drop("spokesman").join(sketches, "id").checkpoint(eager=True)
+    split = _split_buckets(members, groups).drop("spokesman").checkpoint(eager=True)
+    maps = keep_ids(texts, split.select("id")).mapInArrow(_maps, "id long, taken long, " + ", ".join(f"{w} long" for w in _MAP))
+    rest = split.join(sketches, "id").join(maps, "id").checkpoint(eager=True)
     # Members of a bucket's largest group need no comparison with each other.
     x, y = rest.filter("component != main").alias("x"), rest.alias("y")
     more = (
-        x.join(y, (F.col("x.band") == F.col("y.band")) & (F.col("x.component") != F.col("y.component")) & _plausible("x", "y"))
+        x.join(y, (F.col("x.band") == F.col("y.band")) & (F.col("x.component") != F.col("y.component")) & _plausible("x", "y") & _can_share_enough("x", "y"))
         .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"))
         .distinct()
         .checkpoint(eager=True)
