@@ -20,14 +20,20 @@ from tallyrank.sources.tables import load_table, new_location
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop texts without a language: null, empty or without a letter.
+    """Drop texts without a language, and fill in missing values of ``lang``.
 
-    If no text has a label to learn languages from, all others are kept too.
+    Null and empty texts and those without a letter go.  The others keep their
+    ``lang``; where it is null they get the predicted one, or stay null if no
+    text has a label to learn languages from.
     """
     model = language.train(docs)
     if model is None:
         return docs.filter(F.col("text").rlike(r"\p{L}"))
-    return docs.filter(language.predict(F.col("text"), model)["label"] != language.UNDETERMINED)
+    # As a generator's output the languages are predicted once, not at every use.
+    found = F.struct(F.struct("*").alias("row"), language.predict(F.col("text"), model)["label"].alias("label"))
+    known = docs.select(F.inline(F.array(found))).filter(F.col("label") != language.UNDETERMINED)
+    new = {"lang": F.coalesce("row.lang", "label")}
+    return known.select(*[new.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
