@@ -48,14 +48,14 @@ def _committed_part(spark: SparkSession, work_dir: str, part: str) -> DataFrame
     """Rows of ``part`` from committed attempts only.
 
     The run list holds one row per completed run (it grows with job runs, not
-    with data) and is broadcast to filter the data without a shuffle.
+    with data); while it is small, Spark broadcasts it and the data stay in place.
     """
     committed = _committed(spark, work_dir)
     if committed is None or not _exists(spark, f"{work_dir}/{part}"):
         return None
     data = spark.read.option("basePath", f"{work_dir}/{part}").parquet(f"{work_dir}/{part}")
     runs = committed.select("run", "attempt").distinct()
-    return data.join(F.broadcast(runs), ["run", "attempt"], "left_semi")
+    return data.join(runs, ["run", "attempt"], "left_semi")
 
 
 def ingest_photo_dumps(spark: SparkSession, dumps: DataFrame, work_dir: str) -> int:
@@ -115,7 +115,7 @@ def ingested_photos(spark: SparkSession, work_dir: str, with_provenance: bool =
         return spark.createDataFrame([], schema)
     if snapshot is not None:
         path, runs = snapshot
-        newer = changes.join(F.broadcast(runs), ["run", "attempt"], "left_anti").drop("run", "attempt")
+        newer = changes.join(runs, ["run", "attempt"], "left_anti").drop("run", "attempt")
         changes = spark.read.parquet(f"{path}/table").unionByName(newer.select(*PHOTO_FIELDS, *ops.PROVENANCE))
     else:
         changes = changes.drop("run", "attempt")
