@@ -1,29 +1,37 @@
 """Predicting a photo's region from its tags with multinomial naive Bayes.
 
 Training counts tags per region over geocoded photos; the model is two tables,
-``(tag, code, gain)`` and ``(code, base, miss)``, joined to photos on the tag,
-so it scales with the vocabulary instead of being broadcast.  For a photo with
+``(tag, code, gain)`` and ``(code, log_prior, log_miss)``.  For a photo with
 ``L`` known tag occurrences the score of region ``c`` is
 
     log prior(c) + L * log(alpha / (N_c + alpha V)) + sum of gain(t, c)
 
 with ``gain(t, c) = log(n_tc + alpha) - log(alpha)`` over its tags seen in
-``c``.  Gains are positive, so the best region is either one sharing a tag with
-the photo or the best region on the first two terms alone; both are found
-without scoring every region for every photo.
+``c``.  The ``WIDESPREAD`` tags seen in most regions go to all tasks as a matrix of
+gains, whose rows are added up in place.  Other tags, however many, are joined to
+the photos with the few regions that each was seen in.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.tags import photo_tags
 from ..sources.tables import ensure_checkpoint_dir
 from .joins import join_per_key
 
+#: Tags whose gains are sent to all tasks, 8 bytes for each region.
+WIDESPREAD = 10_000
+#: Tag lists scored at a time.
+SCORED_LISTS = 500
+
 
 @dataclass
 class TagModel:
@@ -31,9 +39,9 @@ class TagModel:
     regions: DataFrame  # code, log_prior, log_miss
 
 
-def _tags(photos: DataFrame, keep: list[str]) -> DataFrame:
-    exploded = photos.select(*keep, F.explode(photo_tags(F.col("user_tags"), F.col("machine_tags"))).alias("tag"))
-    return exploded.filter(F.col("tag") != "")
+def _tags() -> Column:
+    tags = F.filter(photo_tags(F.col("user_tags"), F.col("machine_tags")), lambda t: t != "")
+    return F.coalesce(tags, F.array().cast("array<string>"))
 
 
 def train(assigned: DataFrame, alpha: float = 1.0) -> TagModel:
@@ -44,8 +52,7 @@ def train(assigned: DataFrame, alpha: float = 1.0) -> TagModel:
     tables are derived from them.
     """
     ensure_checkpoint_dir(assigned.sparkSession)
-    tags = F.filter(F.coalesce(photo_tags(F.col("user_tags"), F.col("machine_tags")), F.array()), lambda t: t != "")
-    with_marker = F.concat(F.array(F.lit(None).cast("string")), tags)
+    with_marker = F.concat(F.array(F.lit(None).cast("string")), _tags())
     counts = (
         assigned.select("code", F.explode(with_marker).alias("tag"))
         .groupBy("code", "tag")
@@ -68,6 +75,33 @@ def train(assigned: DataFrame, alpha: float = 1.0) -> TagModel:
     return TagModel(gains=gains, regions=regions)
 
 
+def _score(model):
+    """Adds ``code, score`` to batches of ``user_tags, machine_tags, tags, others``; lists without a known tag are dropped."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names, gains, codes, log_prior, log_miss = model.value
+        for whole in batches:
+            for first in range(0, whole.num_rows, SCORED_LISTS):
+                batch = whole.slice(first, SCORED_LISTS)
+                of_list = pc.list_parent_indices(batch["tags"]).to_numpy()
+                tag = pc.fill_null(pc.index_in(batch["tags"].flatten(), value_set=names), -1).to_numpy()
+                of_list, tag = of_list[tag >= 0], tag[tag >= 0]
+                known = np.bincount(of_list, minlength=batch.num_rows)
+                total = np.zeros((batch.num_rows, len(codes)))
+                if tag.size:
+                    starts = np.flatnonzero(np.r_[True, of_list[1:] != of_list[:-1]])
+                    total[of_list[starts]] = np.add.reduceat(gains[tag], starts, axis=0)
+                for i, other in enumerate(batch["others"].to_pylist()):
+                    for seen in other or ():
+                        known[i] += 1
+                        for region in seen:
+                            total[i, region["region"]] += region["gain"]
+                total += log_prior + known[:, None] * log_miss
+                best = total.argmax(axis=1)  # the first of equal ones
+                columns = [batch["user_tags"], batch["machine_tags"], codes.take(pa.array(best)), pa.array(total[np.arange(best.size), best])]
+                yield pa.record_batch(columns, names=["user_tags", "machine_tags", "code", "score"]).filter(pa.array(known > 0))
+    return run
+
+
 def predict(model: TagModel, photos: DataFrame, key: str = "photo_id") -> DataFrame:
     """``key, code, score``: the best region for each distinct (key, tags) row.
 
@@ -75,48 +109,38 @@ def predict(model: TagModel, photos: DataFrame, key: str = "photo_id") -> DataFr
     smallest code.  Each distinct tag list is scored once, so lists repeated
     across many photos (one owner's habitual tags) cost one evaluation.
     """
-    # One row per region, bounded by the region table: carried as a literal
-    # array so the best region without a shared tag is found per tag count.
-    region_rows = model.regions.orderBy("code").collect()
-    region_array = F.array(*[
-        F.struct(F.lit(-i).alias("rank"), F.lit(r.code).alias("code"),
-                 F.lit(r.log_prior).alias("log_prior"), F.lit(r.log_miss).alias("log_miss"))
-        for i, r in enumerate(region_rows)
-    ])
-    ranks = model.regions.sparkSession.createDataFrame(
-        [(r.code, -i, r.log_prior, r.log_miss) for i, r in enumerate(region_rows)],
-        "code string, rank int, log_prior double, log_miss double",
+    spark = photos.sparkSession
+    ensure_checkpoint_dir(spark)
+    regions = model.regions.orderBy("code").collect()  # bounded by the region table
+    places = spark.createDataFrame([(r.code, i) for i, r in enumerate(regions)], "code string, region int")
+    per_tag = (
+        model.gains.join(F.broadcast(places), "code")
+        .groupBy("tag").agg(F.collect_list(F.struct("region", "gain")).alias("seen"))  # a region each at most
+        .checkpoint(eager=True)
     )
+    widespread = per_tag.orderBy(F.desc(F.size("seen")), "tag").limit(WIDESPREAD).toArrow().combine_chunks()
+    names, seen = (widespread[c].combine_chunks() for c in ("tag", "seen"))
+    gains = np.zeros((len(names), len(regions)))
+    region, gain = seen.flatten().flatten()
+    gains[pc.list_parent_indices(seen).to_numpy(), region.to_numpy()] = gain.to_numpy()
+    terms = [np.array([r[c] for r in regions]) for c in ("log_prior", "log_miss")]
+    shared = spark.sparkContext.broadcast((names, gains, pa.array([r.code for r in regions], pa.string()), *terms))
 
-    ensure_checkpoint_dir(photos.sparkSession)
     rows = photos.select(
         key, F.coalesce("user_tags", F.lit("")).alias("user_tags"), F.coalesce("machine_tags", F.lit("")).alias("machine_tags")
     ).distinct()
-    # Every distinct tag list gets an id, fixed by the checkpoint so that all
-    # later uses see the same numbering.
-    lists = (
-        rows.select("user_tags", "machine_tags").distinct()
-        .withColumn("_list", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
-    )
-    per_tag = model.gains.groupBy("tag").agg(F.collect_list(F.struct("code", "gain")).alias("_gains"))  # a region each at most
-    known = join_per_key(_tags(lists, ["_list"]), per_tag, ["tag"])
-    lengths = known.groupBy("_list").agg(F.count(F.lit(1)).alias("L"))
-    matched = known.select("_list", F.inline("_gains")).groupBy("_list", "code").agg(F.sum("gain").alias("gains"))
-    scored = matched.join(lengths, "_list").join(F.broadcast(ranks), "code").select(
-        "_list",
-        F.struct(
-            (F.col("log_prior") + F.col("L") * F.col("log_miss") + F.col("gains")).alias("score"),
-            "rank", "code",
-        ).alias("_c"),
-    )
-    best_without_shared = lengths.select("L").distinct().select(
-        "L",
-        F.array_max(F.transform(region_array, lambda r: F.struct(
-            (r["log_prior"] + F.col("L") * r["log_miss"]).alias("score"), r["rank"].alias("rank"), r["code"].alias("code")
-        ))).alias("_c"),
+    lists = rows.select("user_tags", "machine_tags").distinct().withColumn("tags", _tags())
+    if len(names) < WIDESPREAD:
+        lists = lists.withColumn("others", F.lit(None).cast("array<array<struct<region:int,gain:double>>>"))
+    else:
+        # Every distinct tag list gets an id, fixed by the checkpoint so that
+        # both uses see the same numbering.
+        lists = lists.withColumn("_list", F.monotonically_increasing_id()).checkpoint(eager=True)
+        sent = F.broadcast(spark.createDataFrame(pa.table({"tag": names})))
+        occurrences = lists.select("_list", F.explode("tags").alias("tag")).join(sent, "tag", "left_anti")
+        others = join_per_key(occurrences, per_tag.join(sent, "tag", "left_anti"), ["tag"]).groupBy("_list").agg(F.collect_list("seen").alias("others"))
+        lists = lists.join(others, "_list", "left")
+    scored = lists.select("user_tags", "machine_tags", "tags", "others").mapInArrow(
+        _score(shared), "user_tags string, machine_tags string, code string, score double"
     )
-    fallback = lengths.join(best_without_shared, "L").select("_list", "_c")
-    best = scored.unionByName(fallback).groupBy("_list").agg(F.max("_c").alias("_b"))
-    keyed = rows.join(lists, ["user_tags", "machine_tags"])
-    return keyed.join(best, "_list").select(key, F.col("_b.code").alias("code"), F.col("_b.score").alias("score"))
+    return rows.join(scored, ["user_tags", "machine_tags"]).select(key, "code", "score")

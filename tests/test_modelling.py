@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import math
 import random
+from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from tallyrank.operators import classify, clustering, graph
@@ -74,3 +77,25 @@ def test_classifier_beats_majority_on_held_out_rows(spark):
     accuracy = pred.filter("code = truth").count() / test.count()
     majority = test.filter("code = 'AA'").count() / test.count()
     assert accuracy > majority + 0.2
+
+
+@pytest.mark.parametrize("widespread", [3, 10_000])
+def test_predictions_equal_the_formula(spark, monkeypatch, widespread):
+    monkeypatch.setattr(classify, "WIDESPREAD", widespread)
+    rng = random.Random(4)
+    rows = [(str(i), rng.choice("ABC"), ",".join(rng.choices("abcdefgh", k=rng.randrange(4))), "") for i in range(60)]
+    new = [(str(i), ",".join(rng.choices("abcdefghxy", k=rng.randrange(5))), None) for i in range(80)]
+    model = classify.train(spark.createDataFrame(rows, "photo_id string, code string, user_tags string, machine_tags string"))
+    got = {r.photo_id: (r.code, r.score) for r in classify.predict(model, spark.createDataFrame(new, "photo_id string, user_tags string, machine_tags string")).collect()}
+
+    seen = {c: Counter(t for _, code, tags, _ in rows if code == c for t in tags.split(",") if t) for c in "ABC"}
+    vocabulary = set().union(*seen.values())
+    expected = {}
+    for photo, tags, _ in new:
+        known = [t for t in tags.split(",") if t in vocabulary]
+        prior = {c: math.log(sum(r[1] == c for r in rows) / len(rows)) for c in "ABC"}
+        score = {c: prior[c] + sum(math.log((seen[c][t] + 1) / (seen[c].total() + len(vocabulary))) for t in known) for c in "ABC"}
+        if known:
+            expected[photo] = max(score.values())
+            assert score[got[photo][0]] == pytest.approx(expected[photo])
+    assert {p: s for p, (_, s) in got.items()} == pytest.approx(expected)
