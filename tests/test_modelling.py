@@ -79,6 +79,19 @@ def test_classifier_beats_majority_on_held_out_rows(spark):
     assert accuracy > majority + 0.2
 
 
+def test_hotspot_steps_leave_the_points_where_they_are(spark):
+    # As with large tables, Spark does not choose to broadcast by itself.
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    points = spark.createDataFrame([("R", 1.0, 2.0, 3)], "code string, lon double, lat double, w long").checkpoint()
+    centres = spark.createDataFrame([("R", 1, 0.0, 0.0)], "code string, cluster int, c_lon double, c_lat double").checkpoint()
+    try:
+        plan = clustering._step(points, centres)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 @pytest.mark.parametrize("widespread", [3, 10_000])
 def test_predictions_equal_the_formula(spark, monkeypatch, widespread):
     monkeypatch.setattr(classify, "WIDESPREAD", widespread)
