@@ -11,9 +11,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.tokens import line_pieces
 from .text import tokenize
 
 PARTS = 64
+#: Tokens that one task sorts, about 100 bytes each, so that sorting stays in memory.
+TASK_TOKENS = 1_000_000
 
 
 def _part(word: Column) -> Column:
@@ -25,10 +28,13 @@ def word_positions(lines: DataFrame) -> DataFrame:
 
     The tokens are range-partitioned by all of the key, so a word that makes up
     a tenth of the corpus spreads over many tasks, and grouping needs no second
-    shuffle.  Repeated rows of a line change nothing.
+    shuffle.  Tokens compress well, so tasks are sized by their number and not
+    by the bytes shuffled.  Repeated rows of a line change nothing.
     """
     key = ["part", "word", "book", "line_no"]
-    tokens = tokenize(lines).withColumn("part", _part(F.col("word"))).repartitionByRange(*key)
+    count = lines.agg(F.sum(F.size(line_pieces(F.col("line"))))).first()[0] or 0
+    tasks = max(PARTS, -(-count // TASK_TOKENS))
+    tokens = tokenize(lines).withColumn("part", _part(F.col("word"))).repartitionByRange(tasks, *key)
     return tokens.groupBy(*key).agg(F.array_sort(F.collect_set("pos")).alias("positions"))
 
 

@@ -27,6 +27,12 @@ def test_building_shuffles_the_tokens_once(spark):
     assert _plan(text_index.word_positions(_lines(spark, [("a", 1, "x y")]))).count("Exchange") == 1
 
 
+def test_tasks_grow_in_number_not_in_size(spark, monkeypatch):
+    monkeypatch.setattr(text_index, "TASK_TOKENS", 20)
+    rows = [("a", i, " ".join(f"w{i}-{j}" for j in range(20))) for i in range(100)]
+    assert text_index.word_positions(_lines(spark, rows)).rdd.getNumPartitions() == 100
+
+
 def test_looking_up_a_word_reads_one_part(spark, scratch):
     rng = random.Random(1)
     rows = [("a", i, " ".join(f"w{rng.randrange(400)}" for _ in range(20))) for i in range(300)]
