@@ -20,6 +20,15 @@ def test_suffix_array_equals_sorting():
         assert suffix_array(np.array(text, int)).tolist() == sorted(range(len(text)), key=lambda i: text[i:])
 
 
+def test_suffix_array_to_a_depth():
+    rng = random.Random(4)
+    for depth in (1, 3, 50):
+        text = [rng.randrange(3) for _ in range(2000)]
+        order = suffix_array(np.array(text), depth).tolist()
+        heads = [text[i : i + depth] for i in order]
+        assert sorted(order) == list(range(2000)) and heads == sorted(heads)
+
+
 def _expected(texts):
     seen, rows = set(), {}
     for i, text in enumerate(texts):
@@ -57,6 +66,25 @@ def test_contexts_that_share_only_their_anchor_hold_nothing_twice():
     assert sum(found.num_rows for found in repeated_passages._group_suffixes(iter([batch]))) == 0
 
 
+def test_a_shared_passage_is_one_span():
+    anchor, side = b"sixteen bytes---", bytes(range(65, 99))
+    contexts = [side + anchor + side, side + anchor + side[:26] + b"-" * 8]
+    batch = pa.record_batch([pa.array(c) for c in ([1, 2], [7, 7], [0, 100], [34, 34], contexts)], names=["id", "gram", "start", "anchor", "bytes"])
+    found = [row for part in repeated_passages._group_suffixes(iter([batch])) for row in part.to_pylist()]
+    assert found == [{"id": 2, "start": 100, "stop": 176}]
+
+
+def test_only_anchors_of_unlike_contexts_need_their_text(spark):
+    rng = random.Random(4)
+    text = lambda n: "".join(rng.choices("abcdefgh", k=n))
+    texts = [text(3000) for _ in range(5)] * 3 + [text(3000) for _ in range(5)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "id long, text string")
+    dealt = docs.mapInArrow(repeated_passages._packed_anchors, "part int, anchors binary").repartition(1).sortWithinPartitions("part")
+    places = dealt.mapInArrow(repeated_passages._sorted_out(500), "id long, start int, stop int, anchor int, gram long, edge boolean, large boolean")
+    assert {r.id for r in places.select("id").distinct().collect()} == set(range(5, 15))
+    assert places.filter("edge").count() == 0
+
+
 def test_passages_with_a_common_middle(spark):
     rng = random.Random(2)
     text = lambda n: "".join(rng.choices("abcdefgh", k=n))
