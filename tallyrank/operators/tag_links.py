@@ -18,6 +18,8 @@ PASSED_ON = 0.85
 PRECISION = 2e-4
 #: Tags of this number (a name and a few numbers each) may be sent to every executor.
 BROADCAST_TAGS = 1_000_000
+#: Tag pairs that one task compares, about 200 bytes each, so that they stay in memory.
+TASK_PAIRS = 500_000
 
 
 def tag_lists(photos: DataFrame, keep: list[str]) -> DataFrame:
@@ -44,15 +46,25 @@ def frequent_tag_sets(photos: DataFrame) -> DataFrame:
     return found.filter(F.size("items") > 1).select(F.array_sort("items").alias("tags"), F.col("freq").alias("n"))
 
 
-def tag_pairs(photos: DataFrame) -> DataFrame:
-    """``a, b, w``: the owners ``w`` who used both tags on one photo, in both directions.
+def owner_pairs(photos: DataFrame) -> DataFrame:
+    """``user_id, a, b``: each pair of tags, in byte order, that an owner used on one photo.
 
     An owner's repeated tag lists are folded first, so pairs come from different lists only.
+    A list has far more pairs than tags, so tasks are sized by the number of pairs
+    and not by the bytes of the lists.
     """
-    lists = tag_lists(photos, ["user_id"]).filter(F.size("tags") > 1).distinct()
-    firsts = lists.select("user_id", "tags", F.posexplode("tags").alias("i", "a"))
+    ensure_checkpoint_dir(photos.sparkSession)
+    lists = tag_lists(photos, ["user_id"]).filter(F.size("tags") > 1).distinct().checkpoint(eager=True)
+    size = F.size("tags").cast("long")
+    tasks = -(-(lists.agg(F.sum(size * (size - 1))).first()[0] or 2) // (2 * TASK_PAIRS))
+    firsts = lists.repartition(tasks, "user_id", "tags").select("user_id", "tags", F.posexplode("tags").alias("i", "a"))
     pairs = firsts.select("user_id", "a", F.explode(F.slice("tags", F.col("i") + 2, F.size("tags"))).alias("b"))
-    weights = pairs.distinct().groupBy("a", "b").agg(F.count(F.lit(1)).alias("w"))
+    return pairs.repartition(tasks, "user_id", "a", "b").distinct()
+
+
+def tag_pairs(photos: DataFrame) -> DataFrame:
+    """``a, b, w``: the owners ``w`` who used both tags on one photo, in both directions."""
+    weights = owner_pairs(photos).groupBy("a", "b").agg(F.count(F.lit(1)).alias("w"))
     both = F.array(F.struct(F.col("a"), F.col("b")), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
     return weights.select(F.explode(both).alias("pair"), "w").select("pair.a", "pair.b", "w")
 

@@ -63,3 +63,11 @@ def test_importance_solves_the_equations(spark):
     assert sorted(got) == names and sum(got.values()) == pytest.approx(1, abs=1e-4)
     assert max(abs(got[t] / x - 1) for t, x in zip(names, exact)) < 1e-3
     assert tag_links.tag_importance(_photos(spark, [("u", "single", "")])).collect() == []
+
+
+def test_tasks_are_sized_by_their_pairs(spark, monkeypatch):
+    monkeypatch.setattr(tag_links, "TASK_PAIRS", 10)
+    rows = [(f"u{i}", "a,b,c,d,e", "") for i in range(6)] * 2  # ten pairs for each owner
+    pairs = tag_links.owner_pairs(_photos(spark, rows))
+    assert pairs.rdd.getNumPartitions() == 6 and pairs.count() == 60
+    assert tag_links.owner_pairs(_photos(spark, [("u", "a", "")])).count() == 0
