@@ -94,3 +94,25 @@ def test_passages_with_a_common_middle(spark):
         docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
         got = repeated_passages.remove_repeated(docs).collect()
         assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in got} == _expected(texts)
+
+
+@pytest.mark.parametrize("large", [2, 500])
+def test_texts_under_one_id_or_none(spark, monkeypatch, large):
+    monkeypatch.setattr(repeated_passages, "LARGE", large)
+    rng = random.Random(6)
+    text = lambda n: "".join(rng.choices("abcdefgh", k=n))
+    line, copied = text(70), text(200)
+    rows = [(i // 3, text(rng.randrange(60)) + rng.choice([line, copied, text(90)]) + text(rng.randrange(60))) for i in range(60)]
+    rows += [(2**60 + 1, copied), (2**60 + 1, copied), (2**60 + 1, None), (None, copied), (None, text(80)), (None, None)]
+    seen, expected = {}, []
+    for i, t in rows:
+        for j in range(len(t or "") - 49):
+            if i is not None:
+                seen[t[j : j + 50]] = min(i, seen.get(t[j : j + 50], i))
+    for i, t in rows:
+        t = t or ""
+        cut = {k for j in range(len(t) - 49) if i is not None and seen[t[j : j + 50]] < i for k in range(j, j + 50)}
+        kept = "".join(c for k, c in enumerate(t) if k not in cut)
+        expected.append((str(i), len(t), len(cut), sum(k - 1 not in cut for k in cut), kept))
+    got = repeated_passages.remove_repeated(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((str(r.doc_id), r.n_bytes, r.n_removed, r.n_spans, r.kept.decode()) for r in got) == sorted(expected)
