@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tallyrank.llm import byte_bpe, decontamination, language, near_duplicates, secrets
 from tallyrank.llm.queries import SECRET_MARGIN, secret_ratios, vocabulary
 from tallyrank.operators.joins import keep_ids
-from tallyrank.sources.staging import stage_table
+from tallyrank.sources.staging import small_batches, stage_table
 from tallyrank.sources.tables import load_table, new_location
 
 
@@ -77,6 +77,7 @@ STAGES = [
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` table and return the last one's result."""
     docs = load_table(spark, tables_dir, "documents")
-    for _, stage in STAGES:
-        docs = stage_table(stage(spark, docs, tables_dir), new_location(spark, "corpus-stage"))
+    with small_batches(spark):
+        for _, stage in STAGES:
+            docs = stage_table(stage(spark, docs, tables_dir), new_location(spark, "corpus-stage"))
     return docs
