nearest_photos: answer photos where their neighbours are found

Symptom: Finding the photos nearby shuffled several times as much data as the photo table holds.
Evidence: On 510,000 photo rows the query shuffled 391 MB; most of it was pairs of near places, sent once to measure the search radius, once to look up photo ids and again to rank them and to reach their photos.
Fix: Places carry their few smallest photo ids into their block, which finds the ranked list and the radius in one pass. Only places at the edge of a block or with more photos than the list needs are merged and joined with the photos.
Effect: at 1 GB of input CPU 715 -> 567 s, shuffle 4.07 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 411 -> 118 MB; at 6 GB of input CPU 2590 -> 1856 s, shuffle 25.18 -> 3.91 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.47 GB, longest task 21 -> 10 s, peak JVM execution memory of a task 445 -> 344 MB; with hot keys, at 1 GB of input CPU 714 -> 554 s, shuffle 4.07 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 411 -> 118 MB.

@@ -20,7 +20,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.coords import parse_coordinate
@@ -131,63 +132,78 @@ def _within(block: pa.Table, lon: np.ndarray, lat: np.ndarray, radius: np.ndarra
         begin = stop
 
 
-def _found(block: pa.Table, lon: np.ndarray, lat: np.ndarray, pairs: list) -> pa.Table:
-    q, p, far = (np.concatenate(x) for x in zip(*pairs)) if pairs else (np.zeros(0, np.int64),) * 3
-    near = block.select(["lon", "lat"]).take(pa.array(p))
-    return pa.table({"lon": lon[q], "lat": lat[q], "near_lon": near["lon"], "near_lat": near["lat"], "distance": far.astype(float)})
+def _photos_near(block: pa.Table, query: np.ndarray, place: np.ndarray, far: np.ndarray, queries: int) -> pa.Array:
+    """For each query a list of the photos at its places, from pairs sorted by query."""
+    ids = block["ids"].combine_chunks().take(pa.array(place))
+    pair = pc.list_parent_indices(ids).to_numpy()
+    photos = pa.StructArray.from_arrays([pa.array(far[pair]), ids.flatten()], ["distance", "neighbour_id"])
+    return pa.ListArray.from_arrays(pa.array(np.searchsorted(query[pair], np.arange(queries + 1)), pa.int32()), photos)
+
+
+def _other_blocks(begins: np.ndarray, lon: np.ndarray, lat: np.ndarray, radius: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``place, at``: the blocks, besides its own, that the circle around each place reaches."""
+    place, low, high = _squares(lon, lat, np.minimum(radius, 1000.0) + 10.0**-DECIMALS)
+    first, last = np.searchsorted(begins, low, "right") - 1, np.searchsorted(begins, high - 1, "right") - 1
+    first = np.maximum(first, 0)
+    size = np.maximum(last - first + 1, 0)
+    at = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size) + np.repeat(first, size)
+    place, at = np.unique(np.stack([np.repeat(place, size), at]), axis=1)
+    own_block = np.searchsorted(begins, _spread(_grid(lon, lat)[0]) | (_spread(_grid(lon, lat)[1]) << 1), "right") - 1
+    away = at != own_block[place]
+    return place[away], at[away]
 
 
 def nearest_places(places: DataFrame, wanted: int) -> DataFrame:
-    """``lon, lat, near_lon, near_lat, distance``: for each place the nearest ones, itself included.
+    """``lon, lat, photos, ids, near, complete``: each place with the ``wanted`` photos nearest to it, its own included.
 
-    ``places`` has ``lon, lat, photos``, each place once.  A place gets as many
-    others as hold ``wanted`` photos together, and those as far as the last.
+    ``places`` has ``lon, lat, photos, ids``, each place once.  ``near`` lists
+    ``rounded, neighbour_id, distance`` in order.  A place near the edge of its
+    block has a row from every block it reaches, none of them ``complete``: the
+    nearest photos are the first of all these lists together.
     """
     ensure_checkpoint_dir(places.sparkSession)
-    placed = places.select("lon", "lat", "photos", _curve(F.col("lon"), F.col("lat")).alias("curve")).checkpoint(eager=True)
+    placed = places.select("lon", "lat", "photos", "ids", _curve(F.col("lon"), F.col("lat")).alias("curve")).checkpoint(eager=True)
     blocks = max(1, -(-placed.count() // BLOCK_PLACES))
     dealt = placed.repartitionByRange(blocks, "curve").withColumn("block", F.spark_partition_id()).checkpoint(eager=True)
     # One row per block, that is per BLOCK_PLACES places.
     begins = dealt.groupBy("block").agg(F.min("curve").alias("begin")).orderBy("begin").toArrow()
     numbers, begins = begins["block"].to_numpy(), begins["begin"].to_numpy()
-    schema = "lon double, lat double, near_lon double, near_lat double, distance double"
-
-    def own(table: pa.Table) -> pa.Table:
-        table = table.sort_by("curve").combine_chunks()
-        lon, lat, photos = (table[c].to_numpy() for c in ("lon", "lat", "photos"))
-        return _found(table, lon, lat, list(_within(table, lon, lat, _bound(lon, lat, photos, wanted), wanted)))
-
-    within = dealt.groupBy("block").applyInArrow(own, schema).checkpoint(eager=True)
+    found = "near array<struct<distance: double, neighbour_id: string>>"
+    in_order = F.transform("near", lambda x: F.struct(F.round(x["distance"], DECIMALS).alias("rounded"), x["neighbour_id"], x["distance"]))
+    nearest = F.slice(F.sort_array(in_order), 1, wanted).alias("near")
+
+    def own(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = list(batches)  # a partition is a block
+        if not rows:
+            return
+        block = pa.Table.from_batches(rows).sort_by("curve").combine_chunks()
+        lon, lat, photos = (block[c].to_numpy() for c in ("lon", "lat", "photos"))
+        query, place, far = (np.concatenate(x) for x in zip(*_within(block, lon, lat, _bound(lon, lat, photos, wanted), wanted)))
+        # The last distance needed; infinity if the block has too few photos.  Every place finds itself at least.
+        last = far[np.r_[query[1:] != query[:-1], True]]
+        radius = np.where(np.bincount(query, photos[place]) >= wanted, last, np.inf)
+        visitor, at = _other_blocks(begins, lon, lat, radius)
+        visits = pa.ListArray.from_arrays(pa.array(np.searchsorted(visitor, np.arange(lon.size + 1)), pa.int32()), pa.array(numbers[at]))
+        near = _photos_near(block, query, place, far, lon.size)
+        out = block.select(["lon", "lat", "photos", "ids"]).append_column("radius", pa.array(radius))
+        yield from out.append_column("visits", visits).append_column("near", near).to_batches()
+
+    within = dealt.mapInArrow(own, f"lon double, lat double, photos long, ids array<string>, radius double, visits array<int>, {found}")
+    within = within.withColumn("near", nearest).checkpoint(eager=True)
+    visitors = within.select("lon", "lat", "radius", F.explode("visits").alias("block"))
+    within = within.select("lon", "lat", "photos", "ids", "near", (F.size("visits") == 0).alias("complete"))
     if numbers.size < 2:
         return within
-    # The last distance needed; infinity if the block has too few photos.
-    held = join_per_key(within, places.select(F.col("lon").alias("near_lon"), F.col("lat").alias("near_lat"), "photos"), ["near_lon", "near_lat"])
-    radius = held.groupBy("lon", "lat").agg(F.when(F.sum("photos") >= wanted, F.max("distance")).otherwise(F.lit(float("inf"))).alias("radius"))
-
-    def visits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lon, lat, reach = (c.to_numpy() for c in batch.columns)
-            place, low, high = _squares(lon, lat, np.minimum(reach, 1000.0) + 10.0**-DECIMALS)
-            first, last = np.searchsorted(begins, low, "right") - 1, np.searchsorted(begins, high - 1, "right") - 1
-            first = np.maximum(first, 0)
-            size = np.maximum(last - first + 1, 0)
-            at = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size) + np.repeat(first, size)
-            place, at = np.unique(np.stack([np.repeat(place, size), at]), axis=1)
-            own_block = np.searchsorted(begins, _spread(_grid(lon, lat)[0]) | (_spread(_grid(lon, lat)[1]) << 1), "right") - 1
-            away = at != own_block[place]
-            place, at = place[away], at[away]
-            yield pa.record_batch([pa.array(lon[place]), pa.array(lat[place]), pa.array(reach[place]), pa.array(numbers[at])], names=["lon", "lat", "radius", "block"])
-
-    visitors = radius.select("lon", "lat", "radius").mapInArrow(visits, "lon double, lat double, radius double, block int")
 
     def other(table: pa.Table, guests: pa.Table) -> pa.Table:
         table = table.sort_by("curve").combine_chunks()
         lon, lat, reach = (guests[c].to_numpy() for c in ("lon", "lat", "radius"))
         pairs = list(_within(table, lon, lat, np.minimum(reach, 1000.0), wanted)) if len(table) and len(guests) else []
-        return _found(table, lon, lat, pairs)
+        query, place, far = (np.concatenate(x) for x in zip(*pairs)) if pairs else (np.zeros(0, np.int64),) * 3
+        return guests.select(["lon", "lat"]).append_column("near", _photos_near(table, query, place, far.astype(float), lon.size))
 
-    beyond = dealt.groupBy("block").cogroup(visitors.groupBy("block")).applyInArrow(other, schema)
-    return within.unionByName(beyond)
+    beyond = dealt.groupBy("block").cogroup(visitors.groupBy("block")).applyInArrow(other, f"lon double, lat double, {found}")
+    return within.unionByName(beyond.select("lon", "lat", nearest, F.lit(False).alias("complete")), allowMissingColumns=True)
 
 
 def nearest_photos(photos: DataFrame, k: int = 5) -> DataFrame:
@@ -202,14 +218,20 @@ def nearest_photos(photos: DataFrame, k: int = 5) -> DataFrame:
     points = points.filter(F.col("lon").between(-180, 180) & F.col("lat").between(-90, 90))
     points = points.groupBy("photo_id").agg(F.min(F.struct("lon", "lat")).alias("at")).select("photo_id", "at.lon", "at.lat").checkpoint(eager=True)
     # No photo needs more than k others and itself from one place.
-    firsts = rank_within(points, ["lon", "lat"], [F.asc("photo_id")], k + 1).drop("rank").checkpoint(eager=True)
-    places = firsts.groupBy("lon", "lat").agg(F.count(F.lit(1)).alias("photos"), F.collect_list("photo_id").alias("ids")).checkpoint(eager=True)
-    near = nearest_places(places.drop("ids"), k + 1)
-    ids = places.select(F.col("lon").alias("near_lon"), F.col("lat").alias("near_lat"), "ids")
-    listed = join_per_key(near, ids, ["near_lon", "near_lat"]).select("lon", "lat", "distance", F.explode("ids").alias("neighbour_id"))
-    best = rank_within(listed, ["lon", "lat"], [F.round("distance", DECIMALS), F.asc("neighbour_id")], k + 1)
-    best = best.groupBy("lon", "lat").agg(F.array_sort(F.collect_list(F.struct("rank", "neighbour_id", "distance"))).alias("best"))
-    others = join_per_key(points, best, ["lon", "lat"]).select(
-        "photo_id", F.posexplode(F.slice(F.filter("best", lambda b: b["neighbour_id"] != F.col("photo_id")), 1, k)).alias("at", "found")
-    )
-    return others.select("photo_id", (F.col("at") + 1).cast("int").alias("rank"), "found.neighbour_id", "found.distance")
+    firsts = rank_within(points, ["lon", "lat"], [F.asc("photo_id")], k + 1)
+    # Gathered by the same window, as they already stand together.
+    place = Window.partitionBy("lon", "lat")
+    gathered = firsts.withColumns({"photos": F.count(F.lit(1)).over(place), "ids": F.collect_list("photo_id").over(place)})
+    places = gathered.filter("rank = 1").drop("photo_id", "rank")
+    near = nearest_places(places, k + 1)
+    # Most places know all their photos and have a complete list.  Only the others
+    # merge their lists and look up their photos, of which one place may have very many.
+    known = F.col("complete") & (F.col("photos") <= k)
+    here = near.filter(known).select(F.explode("ids").alias("photo_id"), "near")
+    listed = near.filter(~known).select("lon", "lat", F.inline("near"))
+    best = rank_within(listed, ["lon", "lat"], [F.asc("rounded"), F.asc("neighbour_id")], k + 1)
+    best = best.groupBy("lon", "lat").agg(F.sort_array(F.collect_list(F.struct("rounded", "neighbour_id", "distance"))).alias("near"))
+    found = here.unionByName(join_per_key(points, best, ["lon", "lat"]).select("photo_id", "near"))
+    others = F.slice(F.filter("near", lambda b: b["neighbour_id"] != F.col("photo_id")), 1, k)
+    found = found.select("photo_id", F.posexplode(others).alias("at", "found"))
+    return found.select("photo_id", (F.col("at") + 1).cast("int").alias("rank"), "found.neighbour_id", "found.distance")

@@ -49,3 +49,30 @@ def test_few_photos(spark):
     assert find([]) == [] and find([("1", "2", "3", "")]) == []
     assert find([("1", "0", "0", ""), ("2", " 3 ", "4", ""), ("3", "0", "0", "")]) == [
         ("1", 1, "3", 0.0), ("1", 2, "2", 5.0), ("2", 1, "1", 5.0), ("2", 2, "3", 5.0), ("3", 1, "1", 0.0), ("3", 2, "2", 5.0)]
+
+
+@pytest.mark.parametrize("block", [3, 20_000])
+def test_odd_rows(spark, monkeypatch, block):
+    monkeypatch.setattr(nearby, "BLOCK_PLACES", block)
+    rows = [(str(i), "1", "1", "") for i in range(9)] + [("a", "-0.0", "0", ""), ("b", "0", "-0.0", ""), ("", "1", "2", ""), ("c", None, "1", "")]
+    rows += [("d", str(10 + i / 4), "3", "") for i in range(2)] + [(f"e{i}", str(20 + i), "5", "") for i in range(8)]
+    photos = spark.createDataFrame(rows + rows, PHOTOS)
+    got = {(r.photo_id, r["rank"]): (r.neighbour_id, r.distance) for r in nearby.nearest_photos(photos).collect()}
+    assert got == _expected([r for r in rows if r[1] is not None])
+
+
+def test_a_photo_without_id_has_no_neighbours_and_is_none(spark):
+    rows = [(None, "0", "0", ""), ("1", "0", "0", ""), ("2", "0", "1", ""), ("3", "0", "3", "")]
+    got = nearby.nearest_photos(spark.createDataFrame(rows + rows[:1], PHOTOS)).collect()
+    assert {(r.photo_id, r["rank"]): (r.neighbour_id, r.distance) for r in got} == _expected(rows[1:]) and len(got) == 6
+
+
+def test_lists_of_neighbours_stay_where_they_were_found(spark):
+    """Only crowded places and those at the edge of a block send their lists through a shuffle."""
+    rows = [(str(i), str(i % 50), str(i // 50), "") for i in range(400)] + [(f"x{i}", "70", "70", "") for i in range(20)]
+    found = nearby.nearest_photos(spark.createDataFrame(rows, PHOTOS))
+    assert found.count() == 5 * len(rows)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "Union" in plan  # of the photos answered in place and those looked up
+    here = plan.split("Union", 1)[1].split("Join", 1)[0]
+    assert "Generate explode(ids" in here and "Window" not in here
