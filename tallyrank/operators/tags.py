@@ -17,6 +17,9 @@ from ..functions.tags import machine_tag_list, photo_tags, tag_namespace
 from ..sources.tables import ensure_checkpoint_dir
 from .ranking import rank_all_within, rank_within, top_k_overall
 
+#: Pairs of tags that one task counts.
+TASK_PAIRS = 300_000
+
 
 def tag_order() -> list:
     """Count descending, then tag in byte order: a total order within a group."""
@@ -109,22 +112,38 @@ def tag_photo_counts(assigned: DataFrame) -> DataFrame:
     )
 
 
+def _count_pairs(sets: DataFrame) -> DataFrame:
+    """``code, tag_a, tag_b, n`` over rows of ``code, part, tags``; equal rows are expanded into pairs once."""
+    weighted = sets.groupBy("code", "part", "tags").agg(F.count(F.lit(1)).alias("rows"))
+    firsts = weighted.select("code", "rows", "tags", F.posexplode("tags").alias("_i", "tag_a"))
+    pairs = firsts.select(
+        "code", "rows", "tag_a", F.explode(F.slice("tags", F.col("_i") + 2, F.size("tags"))).alias("tag_b")
+    )
+    return pairs.groupBy("code", "tag_a", "tag_b").agg(F.sum("rows").cast("bigint").alias("n"))
+
+
 def tag_cooccurrence(assigned: DataFrame) -> DataFrame:
     """``code, tag_a, tag_b, n``: matched photo rows carrying both tags (a < b).
 
-    Each row's distinct tags are sorted; identical (region, tag set) rows are
-    counted first, so a tag list repeated by a prolific owner is expanded into
-    pairs once, not once per row.
+    Tag lists are brought together by region, as they are much smaller than
+    their pairs.  A region of at most ``TASK_PAIRS`` pairs is then counted
+    where it is.  A larger one is dealt out evenly over as many parts as it
+    needs, and only the counts of those parts are shuffled and added up.
     """
+    ensure_checkpoint_dir(assigned.sparkSession)
     sets = assigned.select(
         "code", F.array_sort(F.array_distinct(photo_tags(F.col("user_tags"), F.col("machine_tags")))).alias("tags")
-    ).filter(F.size("tags") >= 2)
-    weighted = sets.groupBy("code", "tags").agg(F.count(F.lit(1)).alias("rows"))
-    firsts = weighted.select("code", "rows", "tags", F.posexplode("tags").alias("_i", "tag_a"))
-    pairs = firsts.select(
-        "code", "rows", "tag_a", F.explode(F.slice("tags", F.col("_i") + 2, F.size("tags"))).alias("tag_b")
-    )
-    return pairs.groupBy("code", "tag_a", "tag_b").agg(F.sum("rows").cast("bigint").alias("n"))
+    ).filter(F.size("tags") >= 2).checkpoint(eager=True)
+    size = F.size("tags").cast("bigint")
+    share = (F.sum(size * (size - 1) / 2) / TASK_PAIRS).alias("share")
+    # One row per region, however many photos there are.
+    regions = sets.groupBy(F.col("code").alias("region")).agg(share).withColumn("parts", F.ceil("share")).checkpoint(eager=True)
+    # Regions differ in size, so twice as many tasks as would do if all were full.
+    tasks = 1 + int(2 * (regions.agg(F.sum("share")).first()[0] or 0))
+    placed = sets.join(F.broadcast(regions), F.col("code").eqNullSafe(F.col("region"))).drop("region", "share")
+    whole = placed.filter("parts = 1").withColumn("part", F.lit(0)).repartition(tasks, "code")
+    split = placed.filter("parts > 1").withColumn("part", F.monotonically_increasing_id() % F.col("parts"))
+    return _count_pairs(whole).unionByName(_count_pairs(split.repartition(tasks, "code", "part")))
 
 
 def machine_tag_namespaces(photos: DataFrame) -> DataFrame:

@@ -151,3 +151,25 @@ def test_index_size_bound_is_exact(spark, data_root):
         regions = photo_plans.regions(spark, f"{data_root}/{tables}")
         built = geo.region_index(regions).agg(F.sum(F.size("boxes"))).first()[0]
         assert geo.index_entries(regions) == built
+
+
+@pytest.mark.parametrize("task_pairs", [3, 300_000])
+def test_tag_pairs_of_small_and_divided_regions(spark, monkeypatch, task_pairs):
+    monkeypatch.setattr(tags, "TASK_PAIRS", task_pairs)
+    rows = [("AA", "b,a,a,c", "")] * 5 + [("AA", "a,b", "m"), ("BB", "x,y", ""), (None, "x,y", ""), (None, "x,y", "")]
+    rows += [("BB", "single", ""), ("BB", "", "m%3Ak"), ("BB", None, None), ("CC", "%zz,a", "b"), ("CC", "", "")]
+    assigned = spark.createDataFrame(rows, "code string, user_tags string, machine_tags string").repartition(3)
+    got = tags.tag_cooccurrence(assigned)
+    assert sorted(map(tuple, got.collect()), key=str) == sorted([
+        ("AA", "a", "b", 6), ("AA", "a", "c", 5), ("AA", "b", "c", 5), ("AA", "a", "m", 1), ("AA", "b", "m", 1),
+        ("BB", "x", "y", 1), ("BB", "", "m:k", 1), (None, "x", "y", 2),
+    ], key=str)
+    assert tags.tag_cooccurrence(assigned.limit(0)).collect() == []
+
+
+def test_tag_pairs_of_a_small_region_are_not_shuffled(spark, monkeypatch):
+    monkeypatch.setattr(tags, "TASK_PAIRS", 1)
+    assigned = spark.createDataFrame([("AA", "a,b", "")], "code string, user_tags string, machine_tags string")
+    plan = tags.tag_cooccurrence(assigned)._jdf.queryExecution().executedPlan().toString()
+    counts, shuffles = (sum(what in line and "tag_b" in line for line in plan.splitlines()) for what in ("functions=[sum(rows", "Exchange hashpartitioning"))
+    assert (counts, shuffles) == (2, 1)  # only divided regions add up counts of several tasks
