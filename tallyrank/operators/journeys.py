photo_trips: count the photos of a trip from its days

Symptom: Putting photographers' trips together shuffled more data than the photo table holds and read that table twice.
Evidence: On 510,000 photo rows the query shuffled 84 MB; every photo row went through one shuffle to learn its trip and through a second one to count distinct photos.
Fix: The rows of each photo are brought together once and give the number of new photos of every owner and day. Trips add up these numbers, and a photo listed on several days of one trip still counts once.
Effect: at 1 GB of input CPU 441 -> 365 s, shuffle 0.87 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.13 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 126 -> 84 MB; at 6 GB of input CPU 1516 -> 1009 s, shuffle 5.23 -> 2.63 GB, spill 0.00 -> 0.00 GB, read 1.43 -> 0.80 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 235 -> 302 MB; with hot keys, at 1 GB of input CPU 448 -> 362 s, shuffle 0.77 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.13 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 126 -> 42 MB.

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import taken_seconds
-from .joins import join_per_key
 from .neighbours import with_previous
 
 #: A longer time without a photo ends a trip.
@@ -32,18 +31,29 @@ def photo_trips(located: DataFrame) -> DataFrame:
 
     A trip ends where more than ``TRIP_GAP_SECONDS`` pass before the owner's
     next photo.  Photos of one calendar day always belong together, so trips are
-    put together from one row per owner and day; the photos themselves are only
-    counted, and those of a busy owner spread over tasks by day.  Rows without a
-    region (null ``code``) belong to their trip but add no code.
+    put together from the counts of each owner's days, and a busy owner's photos
+    spread over tasks.  A photo listed on several days remembers the day before,
+    so that a trip with both counts it once.  Rows without a region (null
+    ``code``) belong to their trip but add no code; rows without an owner are
+    skipped.
     """
-    timed = located.select("user_id", taken_seconds(F.col("date_taken")).alias("at"), "photo_id", "code").filter("at IS NOT NULL")
-    timed = timed.withColumn("day", F.floor(F.col("at") / 86400))
-    days = timed.groupBy("user_id", "day").agg(F.min("at").alias("first"), F.max("at").alias("last"))
-    order = Window.partitionBy("user_id").orderBy("day")
-    gap = F.col("first") - F.lag("last").over(order)
+    day = lambda at: F.floor(at / 86400)
+    timed = located.select("user_id", taken_seconds(F.col("date_taken")).alias("at"), "photo_id", "code")
+    timed = timed.filter("at IS NOT NULL AND user_id IS NOT NULL")
+    photos = timed.groupBy("user_id", "photo_id").agg(F.sort_array(F.collect_set(F.struct("at", "code"))).alias("listed"))
+    listed = photos.select("user_id", "photo_id", "listed", F.posexplode("listed").alias("i", "row")).select(
+        "user_id", "photo_id", "row.at", "row.code", day(F.col("row.at")).alias("day"), day(F.get("listed", F.col("i") - 1)["at"]).alias("before")
+    )
+    new = F.col("before").isNull() | (F.col("before") < F.col("day"))  # the photo's first row of the day
+    days = listed.groupBy("user_id", "day", F.when(new, F.col("before")).alias("before")).agg(
+        F.min("at").alias("first"), F.max("at").alias("last"), F.count(F.when(new, F.col("photo_id"))).alias("photos"), F.collect_set("code").alias("codes")
+    )
+    order = Window.partitionBy("user_id").orderBy("first").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    gap = F.col("first") - F.max("last").over(order.rowsBetween(Window.unboundedPreceding, -1))
     days = days.withColumn("start", F.when(gap.isNull() | (gap > TRIP_GAP_SECONDS), F.col("first")))
-    days = days.select("user_id", "day", F.last("start", ignorenulls=True).over(order).alias("start"))
-    trips = join_per_key(timed, days, ["user_id", "day"]).groupBy("user_id", "start").agg(
-        F.max("at").alias("end"), F.countDistinct("photo_id").alias("photos"), F.array_sort(F.collect_set("code")).alias("codes")
+    days = days.withColumn("start", F.last("start", ignorenulls=True).over(order))
+    unseen = F.col("before").isNull() | (F.col("before") < day(F.col("start")))
+    trips = days.groupBy("user_id", "start").agg(
+        F.max("last").alias("end"), F.sum(F.when(unseen, F.col("photos"))).alias("photos"), F.array_sort(F.array_distinct(F.flatten(F.collect_set("codes")))).alias("codes")
     )
     return trips.select("user_id", F.timestamp_seconds("start").alias("started_at"), F.timestamp_seconds("end").alias("ended_at"), "photos", "codes")

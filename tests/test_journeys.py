@@ -78,6 +78,34 @@ def test_trips_end_after_a_day_without_photos(spark):
     ]
 
 
+def test_trips_of_photos_listed_at_several_times(spark):
+    rng = random.Random(5)
+    day = lambda n: f"2010-{1 + n // 28:02}-{1 + n % 28:02} {rng.randrange(24):02}:{rng.randrange(60):02}:00"
+    rows = [(rng.choice(["u", "v", "", None]), rng.choice([*"abcdefgh", "", None]), day(rng.randrange(200)), rng.choice(["AA", "BB", None])) for _ in range(400)]
+    rows += rows[::3] + [("w", None, "2010-05-05 05:05:05", None), ("w", "a", "", "AA"), (None, "a", None, "AA")]
+    want, of = [], {}
+    for user, photo, taken, code in rows:
+        if taken and user is not None:
+            of.setdefault(user, []).append((datetime.fromisoformat(taken + "+00:00").timestamp(), photo, code))
+    for user, listed in of.items():
+        trips, before = [], None
+        for row in sorted(listed, key=lambda r: r[0]):
+            if before is None or row[0] - before > journeys.TRIP_GAP_SECONDS:
+                trips.append([])
+            trips[-1].append(row)
+            before = row[0]
+        want += [(user, t[0][0], t[-1][0], len({p for _, p, _ in t} - {None}), sorted({c for *_, c in t} - {None})) for t in trips]
+    got = journeys.photo_trips(spark.createDataFrame(rows, PHOTOS).repartition(5))
+    got = got.select("user_id", F.unix_seconds("started_at"), F.unix_seconds("ended_at"), "photos", "codes").collect()
+    assert sorted(map(tuple, got), key=str) == sorted(((u, int(a), int(b), n, c) for u, a, b, n, c in want), key=str) and len(want) > 50
+
+
+def test_trips_read_and_shuffle_the_photos_once(spark):
+    plan = journeys.photo_trips(spark.createDataFrame([("u", "1", "2010-01-01 10:00:00", "AA")], PHOTOS))._jdf.queryExecution()
+    assert plan.optimizedPlan().collectLeaves().size() == 1
+    assert sum("Exchange hashpartitioning" in line and "photo_id" in line for line in plan.executedPlan().toString().splitlines()) == 1
+
+
 def test_distinctive_tags_leave_out_what_all_regions_use(spark):
     counts = [("AA", "sun", 90), ("BB", "sun", 1), ("CC", "sun", 5), ("AA", "pier", 10), ("BB", "pier", 30), ("AA", "fado", 4), ("CC", "b", 2), ("CC", "a", 2)]
     got = tags.distinctive_tags(spark.createDataFrame(counts, "code string, tag string, n long"), k=2)
